@@ -451,3 +451,14 @@ def client_next_order(
         .alias("likelihood_score"),
         F.when(F.col("overdue_amount") > 0, "high").otherwise("low").alias("risk_level"),
     )
+
+
+def client_insert(requests: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add clients from create requests; a known client code (exact) is rejected.
+
+    Defaults: type mayorista, credit 0, terms 30, active.  Returns (new rows,
+    rejected requests with reason).
+    """
+    from stockroom.sources.loads import BUYER_DEFAULTS, insert_new
+
+    return insert_new(requests, stored, "client_code", BUYER_DEFAULTS)

@@ -188,3 +188,41 @@ def insight_summary(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFr
             "newest_active"
         ),
     )
+
+
+def insight_append(requests: DataFrame, stored: DataFrame, *, as_of=None) -> DataFrame:
+    """Append caller-supplied insights with generated ids and defaults.
+
+    ``requests`` carries ``tenant_code``, ``seq`` and any insight columns; the id is a
+    hash of (tenant, seq, as_of), so resubmitting the same batch yields the same ids.
+    Missing channels, payload, status, priority and confidence take their defaults
+    (dashboard, ``{}``, generated, medium, 0.50); expiry stays open.
+    """
+    from pyspark.sql import Window
+
+    stamp = clock.parse_as_of(as_of).strftime("%Y-%m-%d %H:%M:%S")
+    now = clock.ts(clock.parse_as_of(as_of))
+    key = F.concat_ws("|", F.col("tenant_code"), F.col("seq").cast("string"), F.lit(stamp))
+    defaults = {
+        "channels": F.array(F.lit("dashboard")),
+        "data": F.lit("{}"),
+        "status": F.lit("generated"),
+        "priority": F.lit("medium"),
+        "confidence": F.lit(0.5).cast("decimal(3,2)"),
+        "is_active": F.lit(True),
+        "created_at": now,
+        "updated_at": now,
+    }
+    for col in stored.columns:
+        if col not in requests.columns and col not in defaults and col not in ("id", "insight_id"):
+            requests = requests.withColumn(col, F.lit(None).cast(stored.schema[col].dataType))
+    req = requests.withColumns(
+        {c: F.coalesce(F.col(c), v) if c in requests.columns else v for c, v in defaults.items()}
+    ).withColumn("insight_id", F.concat(F.lit("ins_"), F.substring(F.sha2(key, 256), 1, 24)))
+    req = req.join(stored.select("tenant_code", "insight_id"), ["tenant_code", "insight_id"], "left_anti")
+    top = stored.groupBy("tenant_code").agg(F.max("id").alias("_max"))
+    w = Window.partitionBy("tenant_code").orderBy("seq")
+    req = req.join(top, "tenant_code", "left").withColumn(
+        "id", F.coalesce(F.col("_max"), F.lit(0)) + F.row_number().over(w)
+    )
+    return req.select(*stored.columns)

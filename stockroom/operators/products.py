@@ -169,3 +169,13 @@ def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("stock_value").cast("decimal(38,2)").alias("stock_value"),
         F.round(F.col("_avg_margin"), 2).alias("avg_margin"),
     )
+
+
+def product_insert(requests: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add products from create requests; a known SKU (exact) is rejected.
+
+    Returns (new product rows with ids and defaults, rejected requests with reason).
+    """
+    from stockroom.sources.loads import PRODUCT_DEFAULTS, insert_new
+
+    return insert_new(requests, stored, "sku", PRODUCT_DEFAULTS)

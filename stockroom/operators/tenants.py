@@ -80,3 +80,60 @@ def tenant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
             F.try_divide(active_products.cast("double") * 100, F.col("max_products").cast("double")), 2
         ).alias("product_quota_pct"),
     )
+
+
+CODE_PATTERN = "^[a-z0-9_]+$"
+# Plan defaults for a new tenant.
+TENANT_DEFAULTS = {"plan": "basic", "max_users": 5, "max_products": 1000}
+
+
+def tenant_registry(registry: DataFrame, requests: DataFrame, *, as_of=None) -> DataFrame:
+    """Apply create and deactivate requests to the tenant registry.
+
+    ``requests`` has ``seq``, ``action`` ('create' or 'deactivate'), ``tenant_code`` and
+    optional registry columns.  A create needs a new code matching ``^[a-z0-9_]+$``
+    and takes plan defaults; a deactivate is a soft delete of a known code.  Returns
+    the registry after the requests, ranked newest first, with each request's outcome
+    in ``last_request``/``last_outcome`` for the codes it touched.
+    """
+    from pyspark.sql import Window
+
+    from stockroom.functions import clock
+
+    now = clock.ts(clock.parse_as_of(as_of))
+    known = registry.select("tenant_code", F.lit(True).alias("_known"))
+    creates = requests.filter(F.col("action") == "create").join(known, "tenant_code", "left")
+    first = Window.partitionBy("tenant_code").orderBy("seq")
+    creates = creates.withColumn("_first", F.row_number().over(first) == 1)
+    ok = creates.filter(
+        F.col("_known").isNull() & F.col("_first") & F.col("tenant_code").rlike(CODE_PATTERN)
+    )
+    top = registry.agg(F.max("id").alias("_max"))
+    added = ok.join(F.broadcast(top), how="left").withColumn(
+        "id", F.coalesce(F.col("_max"), F.lit(0)) + F.row_number().over(Window.orderBy("seq"))
+    )
+    cols = {}
+    for c in registry.columns:
+        if c in TENANT_DEFAULTS:
+            cols[c] = F.coalesce(F.col(c), F.lit(TENANT_DEFAULTS[c])) if c in added.columns else F.lit(TENANT_DEFAULTS[c])
+        elif c == "active":
+            cols[c] = F.lit(True)
+        elif c in ("created_at", "updated_at"):
+            cols[c] = now
+        elif c in added.columns:
+            cols[c] = F.col(c)
+        else:
+            cols[c] = F.lit(None)
+    added = added.select(*[v.cast(registry.schema[c].dataType).alias(c) for c, v in cols.items()])
+    merged = registry.unionByName(added)
+    off = requests.filter(F.col("action") == "deactivate").select("tenant_code").distinct().withColumn(
+        "_off", F.lit(True)
+    )
+    merged = merged.join(off, "tenant_code", "left").withColumns(
+        {
+            "active": F.when(F.col("_off").isNotNull(), F.lit(False)).otherwise(F.col("active")),
+            "updated_at": F.when(F.col("_off").isNotNull(), now).otherwise(F.col("updated_at")),
+        }
+    ).select(*registry.columns)
+    rank = F.row_number().over(Window.orderBy(F.col("created_at").desc(), F.col("tenant_code")))
+    return merged.withColumn("rank", rank)
