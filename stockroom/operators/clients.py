@@ -462,3 +462,69 @@ def client_insert(requests: DataFrame, stored: DataFrame) -> tuple[DataFrame, Da
     from stockroom.sources.loads import BUYER_DEFAULTS, insert_new
 
     return insert_new(requests, stored, "client_code", BUYER_DEFAULTS)
+
+
+# DuckDB statement of client_sales_summary's result.
+CLIENT_SALES_SUMMARY_SQL = """
+SELECT b.tenant_code, b.id, b.business_name,
+  COUNT(i.id) AS total_sales,
+  COALESCE(SUM(i.total_amount), 0) AS total_revenue,
+  COALESCE(ROUND(SUM(i.total_amount) * 100 / NULLIF(COUNT(i.id), 0)) / 100, 0) AS avg_sale,
+  MAX(i.sale_date) AS last_sale_date,
+  COUNT(*) FILTER (WHERE i.payment_status = 'vencido') AS overdue_count,
+  COALESCE(SUM(i.total_amount) FILTER (WHERE i.payment_status = 'vencido'), 0) AS overdue_amount
+FROM buyers b
+LEFT JOIN invoices i ON i.tenant_code = b.tenant_code AND i.client_id = b.id
+WHERE b.tenant_code IN (SELECT tenant_code FROM tenants WHERE active)
+GROUP BY b.tenant_code, b.id, b.business_name
+"""
+
+# DuckDB statement of overdue_clients' result (as_of 2025-07-01, days_overdue 1).
+OVERDUE_CLIENTS_SQL = """
+WITH od AS (
+  SELECT b.tenant_code, b.id, b.business_name, b.payment_terms,
+         COUNT(*) AS overdue_count, SUM(i.total_amount) AS overdue_amount,
+         MIN(i.sale_date) AS oldest_sale_date,
+         ROUND(AVG(DATE '2025-07-01' - CAST(i.sale_date AS DATE)))::INT AS avg_days_overdue
+  FROM buyers b JOIN invoices i ON i.tenant_code = b.tenant_code AND i.client_id = b.id
+  WHERE b.active AND b.tenant_code IN (SELECT tenant_code FROM tenants WHERE active)
+    AND i.payment_status IN ('pendiente', 'parcial')
+    AND i.sale_date < DATE '2025-07-01' - (b.payment_terms + 1) * INTERVAL 1 DAY
+  GROUP BY ALL)
+SELECT *, ROW_NUMBER() OVER (PARTITION BY tenant_code ORDER BY overdue_amount DESC, id) AS rank
+FROM od
+"""
+
+# DuckDB statement of client_activity's result (as_of 2025-07-01, 90 days).
+CLIENT_ACTIVITY_SQL = """
+WITH w AS (SELECT * FROM invoices WHERE sale_date >= TIMESTAMP '2025-04-02 00:00:00')
+SELECT b.tenant_code, b.id,
+  COUNT(w.id) AS total_sales,
+  COALESCE(SUM(w.total_amount), 0) AS total_revenue,
+  COALESCE(ROUND(SUM(w.total_amount) * 100 / NULLIF(COUNT(w.id), 0)) / 100, 0) AS avg_sale,
+  MIN(w.sale_date) AS first_sale_date, MAX(w.sale_date) AS last_sale_date,
+  COUNT(*) FILTER (WHERE w.payment_status = 'pagado') AS paid_sales,
+  COUNT(*) FILTER (WHERE w.payment_status = 'pendiente') AS pending_sales,
+  COUNT(*) FILTER (WHERE w.payment_status = 'vencido') AS overdue_sales,
+  CASE WHEN COUNT(w.id) = 0 THEN 0 ELSE ROUND(
+    (COUNT(*) FILTER (WHERE w.payment_status = 'pagado'))::DOUBLE * 100 / COUNT(w.id))::INT END
+    AS payment_rate
+FROM buyers b LEFT JOIN w ON w.tenant_code = b.tenant_code AND w.client_id = b.id
+WHERE b.tenant_code IN (SELECT tenant_code FROM tenants WHERE active)
+GROUP BY b.tenant_code, b.id
+"""
+
+# DuckDB statement of client_stats' result.
+CLIENT_STATS_SQL = """
+SELECT t.tenant_code,
+  COUNT(b.id) AS total_clients,
+  COUNT(*) FILTER (WHERE b.active) AS active_clients,
+  COUNT(*) FILTER (WHERE b.client_type = 'mayorista') AS wholesale,
+  COUNT(*) FILTER (WHERE b.client_type = 'detallista') AS retail,
+  COUNT(*) FILTER (WHERE b.client_type = 'corporativo') AS corporate,
+  COUNT(DISTINCT b.city) AS cities, COUNT(DISTINCT b.state) AS states,
+  ROUND(AVG(b.credit_limit), 2) AS avg_credit_limit,
+  ROUND(AVG(b.payment_terms), 2) AS avg_payment_terms
+FROM tenants t LEFT JOIN buyers b ON b.tenant_code = t.tenant_code
+WHERE t.active GROUP BY t.tenant_code
+"""

@@ -226,3 +226,23 @@ def insight_append(requests: DataFrame, stored: DataFrame, *, as_of=None) -> Dat
         "id", F.coalesce(F.col("_max"), F.lit(0)) + F.row_number().over(w)
     )
     return req.select(*stored.columns)
+
+
+# DuckDB statement of insight_stats' result (as_of 2025-07-01).
+INSIGHT_STATS_SQL = """
+WITH w AS (SELECT * FROM insights WHERE created_at >= TIMESTAMP '2025-06-01 00:00:00')
+SELECT t.tenant_code,
+  COUNT(w.id) AS total,
+  COUNT(*) FILTER (WHERE w.id IS NOT NULL
+    AND (w.expires_at IS NULL OR w.expires_at > TIMESTAMP '2025-07-01')) AS unexpired,
+  COUNT(*) FILTER (WHERE w.priority = 'critical') AS critical,
+  COUNT(*) FILTER (WHERE w.priority = 'high') AS high,
+  COUNT(*) FILTER (WHERE w.type = 'alert') AS alerts,
+  COUNT(*) FILTER (WHERE w.type = 'opportunity') AS opportunities,
+  COUNT(*) FILTER (WHERE w.status = 'generated') AS generated,
+  COUNT(*) FILTER (WHERE w.status = 'read') AS read,
+  COUNT(*) FILTER (WHERE w.status = 'acted') AS acted,
+  ROUND(AVG(w.confidence), 3) AS avg_confidence
+FROM tenants t LEFT JOIN w ON w.tenant_code = t.tenant_code
+WHERE t.active GROUP BY t.tenant_code
+"""

@@ -689,3 +689,93 @@ def inventory_alert_summary(spark: SparkSession, data_dir: str, *, as_of=None) -
         "overstock_matches",
         "suspicious_matches",
     )
+
+
+# DuckDB statement of movement_stats' result (no date range).
+MOVEMENT_STATS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM inventory_movements)
+SELECT t.tenant_code,
+  COUNT(m.id) AS total_movements,
+  COUNT(*) FILTER (WHERE m.movement_type = 'entrada') AS entradas,
+  COUNT(*) FILTER (WHERE m.movement_type = 'salida') AS salidas,
+  COUNT(*) FILTER (WHERE m.movement_type = 'ajuste') AS ajustes,
+  COUNT(*) FILTER (WHERE m.movement_type = 'sincronizacion') AS sincronizaciones,
+  SUM(m.quantity) FILTER (WHERE m.movement_type = 'entrada') AS units_in,
+  SUM(ABS(m.quantity)) FILTER (WHERE m.movement_type = 'salida') AS units_out,
+  COUNT(DISTINCT m.product_id) AS products_moved,
+  ROUND(AVG(ABS(m.quantity)), 2) AS avg_abs_quantity
+FROM tenants t LEFT JOIN m ON m.tenant_code = t.tenant_code
+WHERE t.active GROUP BY t.tenant_code
+"""
+
+# DuckDB statement of stock_totals' result.
+STOCK_TOTALS_SQL = """
+SELECT t.tenant_code,
+  COUNT(p.id) AS product_count, SUM(p.current_stock) AS total_units,
+  SUM(p.current_stock * p.cost_price) AS total_value,
+  COUNT(*) FILTER (WHERE p.current_stock <= p.min_stock_threshold) AS low_stock,
+  COUNT(*) FILTER (WHERE p.current_stock = 0) AS zero_stock,
+  ROUND(AVG(p.current_stock), 2) AS avg_stock
+FROM tenants t LEFT JOIN products p ON p.tenant_code = t.tenant_code AND p.active
+WHERE t.active GROUP BY t.tenant_code
+"""
+
+# DuckDB statement of fifo_valuation's result: each layer covers what newer layers
+# leave uncovered; units beyond all layers are valued at the product's cost.
+FIFO_VALUATION_SQL = """
+WITH m AS (SELECT DISTINCT * FROM inventory_movements),
+p AS (SELECT * FROM products WHERE active
+      AND tenant_code IN (SELECT tenant_code FROM tenants WHERE active)),
+layers AS (
+  SELECT m.tenant_code, m.product_id, m.quantity, COALESCE(m.cost_per_unit, p.cost_price) AS cost,
+         COALESCE(SUM(m.quantity) OVER (PARTITION BY m.tenant_code, m.product_id
+           ORDER BY m.created_at DESC, m.id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS newer,
+         p.current_stock
+  FROM m JOIN p ON p.tenant_code = m.tenant_code AND p.id = m.product_id
+  WHERE m.movement_type = 'entrada' AND m.quantity > 0),
+per AS (
+  SELECT tenant_code, product_id, SUM(quantity) AS units,
+         SUM(LEAST(quantity, GREATEST(0, current_stock - newer)) * cost) AS layer_value
+  FROM layers GROUP BY ALL),
+v AS (
+  SELECT p.tenant_code, p.id, p.sku, p.name, p.current_stock, p.cost_price,
+    ROUND(CASE WHEN p.current_stock <= 0 THEN 0
+         WHEN per.units IS NULL THEN COALESCE(p.current_stock * p.cost_price, 0)
+         ELSE COALESCE(per.layer_value, 0)
+              + COALESCE(GREATEST(0, p.current_stock - per.units) * p.cost_price, 0) END, 2)
+      AS fifo_value,
+    ROUND(p.current_stock * p.cost_price, 2) AS current_cost_value,
+    ROUND(p.current_stock * p.selling_price, 2) AS selling_value
+  FROM p LEFT JOIN per ON per.tenant_code = p.tenant_code AND per.product_id = p.id)
+SELECT *, selling_value - fifo_value AS potential_profit,
+  ROW_NUMBER() OVER (PARTITION BY tenant_code ORDER BY fifo_value DESC NULLS LAST, id) AS rank
+FROM v
+"""
+
+# DuckDB statement of shortage_alerts' result.
+SHORTAGE_ALERTS_SQL = """
+WITH s AS (
+  SELECT tenant_code, id, sku, name, current_stock, min_stock_threshold,
+    min_stock_threshold - current_stock AS shortage_units,
+    CASE WHEN min_stock_threshold = 0 THEN NULL ELSE
+      ROUND((min_stock_threshold - current_stock)::DOUBLE * 100 / min_stock_threshold, 1) END
+      AS shortage_pct
+  FROM products WHERE active AND current_stock <= min_stock_threshold
+    AND tenant_code IN (SELECT tenant_code FROM tenants WHERE active))
+SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY tenant_code
+  ORDER BY shortage_pct DESC NULLS LAST, id) AS rank FROM s) WHERE rank <= 20
+"""
+
+# DuckDB statement of most_moved_products' result (no date range).
+MOST_MOVED_PRODUCTS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM inventory_movements),
+agg AS (
+  SELECT m.tenant_code, m.product_id, p.sku, p.name, p.active, COUNT(*) AS movement_count,
+    SUM(ABS(m.quantity)) AS units_moved, SUM(ABS(m.quantity * m.cost_per_unit)) AS value_moved
+  FROM m JOIN products p ON p.tenant_code = m.tenant_code AND p.id = m.product_id
+  WHERE m.tenant_code IN (SELECT tenant_code FROM tenants WHERE active)
+  GROUP BY ALL)
+SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY tenant_code
+  ORDER BY movement_count DESC, units_moved DESC, product_id) AS rank FROM agg) WHERE rank <= 10
+"""

@@ -179,3 +179,36 @@ def product_insert(requests: DataFrame, stored: DataFrame) -> tuple[DataFrame, D
     from stockroom.sources.loads import PRODUCT_DEFAULTS, insert_new
 
     return insert_new(requests, stored, "sku", PRODUCT_DEFAULTS)
+
+
+# DuckDB statement of product_stats' result.
+PRODUCT_STATS_SQL = """
+SELECT t.tenant_code,
+  COUNT(p.id) AS total_products,
+  COUNT(*) FILTER (WHERE p.active) AS active_products,
+  COUNT(*) FILTER (WHERE p.current_stock <= p.min_stock_threshold) AS low_stock,
+  COUNT(*) FILTER (WHERE p.current_stock = 0) AS zero_stock,
+  COUNT(DISTINCT p.category) AS categories,
+  COUNT(DISTINCT p.brand) AS brands,
+  ROUND(AVG(p.selling_price), 2) AS avg_price,
+  SUM(p.current_stock * p.cost_price) AS stock_value,
+  ROUND(AVG((p.selling_price - p.cost_price) * 100.0 / p.selling_price)
+        FILTER (WHERE p.selling_price > 0 AND p.cost_price IS NOT NULL), 2) AS avg_margin
+FROM tenants t LEFT JOIN products p ON p.tenant_code = t.tenant_code
+WHERE t.active
+GROUP BY t.tenant_code
+"""
+
+# DuckDB statement of product_low_stock's result.
+PRODUCT_LOW_STOCK_SQL = """
+WITH low AS (
+  SELECT tenant_code, id, sku, name, current_stock, min_stock_threshold,
+         min_stock_threshold - current_stock AS units_needed,
+         CASE WHEN min_stock_threshold = 0 THEN NULL
+              ELSE current_stock::DOUBLE / min_stock_threshold END AS stock_ratio
+  FROM products
+  WHERE active AND current_stock <= min_stock_threshold
+    AND tenant_code IN (SELECT tenant_code FROM tenants WHERE active))
+SELECT *, ROW_NUMBER() OVER (PARTITION BY tenant_code ORDER BY stock_ratio ASC NULLS LAST, id)
+  AS rank FROM low
+"""

@@ -433,3 +433,69 @@ def overdue_sales(
         "tenant_code", "id", "sale_number", "client_id", "business_name", "contact_person",
         "phone", "email", "due_date", "total_amount", "payment_status", "days_overdue", "rank",
     )
+
+
+# DuckDB statement of top_products' result over the stored tables (default parameters).
+TOP_PRODUCTS_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM invoice_lines),
+act AS (SELECT tenant_code FROM tenants WHERE active),
+agg AS (
+  SELECT l.tenant_code, l.product_id, p.sku, p.name,
+         SUM(l.quantity) AS units_sold, SUM(l.line_total) AS revenue,
+         COUNT(DISTINCT l.sale_id) AS sales_count,
+         ROUND(SUM(l.unit_price) * 100 / COUNT(l.unit_price)) / 100 AS avg_unit_price,
+         ROUND(SUM(l.line_total) * 100 / NULLIF(SUM(l.quantity), 0)) / 100 AS revenue_per_unit
+  FROM lines l
+  JOIN invoices i ON i.tenant_code = l.tenant_code AND i.id = l.sale_id
+  JOIN products p ON p.tenant_code = l.tenant_code AND p.id = l.product_id
+  WHERE l.tenant_code IN (SELECT tenant_code FROM act)
+  GROUP BY ALL)
+SELECT * FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY tenant_code ORDER BY units_sold DESC, product_id) AS rank
+  FROM agg) WHERE rank <= 20
+"""
+
+# DuckDB statement of sales_stats' result (no date range).
+SALES_STATS_SQL = """
+SELECT t.tenant_code,
+  COUNT(i.id) AS total_sales,
+  COUNT(*) FILTER (WHERE i.payment_status = 'pendiente') AS pending_count,
+  COUNT(*) FILTER (WHERE i.payment_status = 'parcial') AS partial_count,
+  COUNT(*) FILTER (WHERE i.payment_status = 'pagado') AS paid_count,
+  COUNT(*) FILTER (WHERE i.payment_status = 'vencido') AS overdue_count,
+  COUNT(*) FILTER (WHERE i.payment_status = 'cancelado') AS cancelled_count,
+  SUM(i.total_amount) AS total_revenue,
+  SUM(i.total_amount) FILTER (WHERE i.payment_status = 'pagado') AS paid_revenue,
+  SUM(i.total_amount) FILTER (WHERE i.payment_status IN ('pendiente', 'parcial')) AS pending_revenue,
+  ROUND(SUM(i.total_amount) * 100 / NULLIF(COUNT(i.id), 0)) / 100 AS avg_sale,
+  COUNT(DISTINCT i.client_id) AS unique_clients
+FROM tenants t LEFT JOIN invoices i ON i.tenant_code = t.tenant_code
+WHERE t.active
+GROUP BY t.tenant_code
+"""
+
+# DuckDB statement of top_clients' result (no date range).
+TOP_CLIENTS_SQL = """
+WITH agg AS (
+  SELECT i.tenant_code, i.client_id, b.business_name, b.client_type, b.city, b.state,
+         COUNT(*) AS sales_count, SUM(i.total_amount) AS total_spent,
+         ROUND(SUM(i.total_amount) * 100 / COUNT(*)) / 100 AS avg_sale
+  FROM invoices i JOIN buyers b ON b.tenant_code = i.tenant_code AND b.id = i.client_id
+  WHERE i.tenant_code IN (SELECT tenant_code FROM tenants WHERE active)
+  GROUP BY ALL)
+SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY tenant_code
+  ORDER BY total_spent DESC, client_id) AS rank FROM agg) WHERE rank <= 10
+"""
+
+# DuckDB statement of overdue_sales' result (as_of 2025-07-01, min_days 0).
+OVERDUE_SALES_SQL = """
+WITH od AS (
+  SELECT i.tenant_code, i.id, i.sale_number, i.client_id, b.business_name, b.contact_person,
+         b.phone, b.email, i.due_date, i.total_amount, i.payment_status,
+         DATE '2025-07-01' - i.due_date AS days_overdue
+  FROM invoices i LEFT JOIN buyers b ON b.tenant_code = i.tenant_code AND b.id = i.client_id
+  WHERE i.tenant_code IN (SELECT tenant_code FROM tenants WHERE active)
+    AND i.payment_status IN ('pendiente', 'parcial', 'vencido')
+    AND i.due_date < DATE '2025-07-01')
+SELECT *, ROW_NUMBER() OVER (PARTITION BY tenant_code ORDER BY due_date, id) AS rank FROM od
+"""

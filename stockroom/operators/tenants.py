@@ -137,3 +137,43 @@ def tenant_registry(registry: DataFrame, requests: DataFrame, *, as_of=None) ->
     ).select(*registry.columns)
     rank = F.row_number().over(Window.orderBy(F.col("created_at").desc(), F.col("tenant_code")))
     return merged.withColumn("rank", rank)
+
+
+# DuckDB statement of table_counts' result.
+TABLE_COUNTS_SQL = """
+WITH c AS (
+  SELECT tenant_code, 'products' AS table_name, COUNT(DISTINCT id) AS n FROM products GROUP BY 1
+  UNION ALL SELECT tenant_code, 'buyers', COUNT(DISTINCT id) FROM buyers GROUP BY 1
+  UNION ALL SELECT tenant_code, 'invoices', COUNT(DISTINCT id) FROM invoices GROUP BY 1
+  UNION ALL SELECT tenant_code, 'invoice_lines', COUNT(DISTINCT id) FROM invoice_lines GROUP BY 1
+  UNION ALL SELECT tenant_code, 'inventory_movements', COUNT(DISTINCT id)
+    FROM inventory_movements GROUP BY 1
+  UNION ALL SELECT tenant_code, 'insights', COUNT(DISTINCT id) FROM insights GROUP BY 1),
+grid AS (
+  SELECT t.tenant_code, x.table_name FROM tenants t,
+    (VALUES ('products'), ('buyers'), ('invoices'), ('invoice_lines'),
+            ('inventory_movements'), ('insights')) x(table_name)
+  WHERE t.active)
+SELECT g.tenant_code, g.table_name, COALESCE(c.n, 0) AS row_count
+FROM grid g LEFT JOIN c USING (tenant_code, table_name)
+"""
+
+# DuckDB statement of tenant_usage's result.
+TENANT_USAGE_SQL = """
+SELECT t.tenant_code,
+  (SELECT COUNT(*) FROM products p WHERE p.tenant_code = t.tenant_code AND p.active)
+    AS active_products,
+  (SELECT COUNT(*) FROM buyers b WHERE b.tenant_code = t.tenant_code AND b.active)
+    AS active_clients,
+  (SELECT COUNT(*) FROM insights i WHERE i.tenant_code = t.tenant_code AND i.is_active)
+    AS active_insights,
+  (SELECT COUNT(*) FROM invoices i WHERE i.tenant_code = t.tenant_code) AS total_sales,
+  COALESCE((SELECT SUM(p.current_stock * p.cost_price) FROM products p
+            WHERE p.tenant_code = t.tenant_code AND p.active), 0) AS inventory_value,
+  COALESCE((SELECT SUM(i.total_amount) FROM invoices i
+            WHERE i.tenant_code = t.tenant_code AND i.payment_status = 'pagado'), 0)
+    AS paid_revenue,
+  ROUND((SELECT COUNT(*) FROM products p WHERE p.tenant_code = t.tenant_code AND p.active)
+        * 100.0 / NULLIF(t.max_products, 0), 2) AS product_quota_pct
+FROM tenants t
+"""
