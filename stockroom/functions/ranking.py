@@ -1,10 +1,21 @@
 """Per-tenant ranking, top-k and paging.
 
-``top_k`` numbers rows with ``row_number`` inside a partition and keeps ranks up
-to a limit.  Spark plans that filter as a ``WindowGroupLimit``: each task keeps
-only its local top k before the shuffle, so a large tenant never sends all of
-its rows to one task.  Ties are always broken by a key column, so ranks are
-deterministic.
+Two strategies, both exact and deterministic (every order ends with a key, so
+there are no ties):
+
+* ``top_k`` with a limit numbers rows with ``row_number`` and keeps ranks up to
+  the limit.  Spark plans it as a ``WindowGroupLimit``: each task keeps only its
+  local top k before the shuffle, so a large tenant never sends all its rows to
+  one task.
+* Without a limit (full ranked lists), ``rank_all`` avoids a window over the
+  tenant alone, which would put a whole tenant in one task.  Rows are range
+  partitioned on (tenant, order) -- a large tenant spreads over many partitions
+  -- and sorted within each partition.  A row's position inside its partition
+  comes from ``monotonically_increasing_id`` (partition index in the upper bits,
+  row number below), and each (partition, tenant) run gets an offset equal to
+  the tenant's rows in earlier partitions.  The offsets table has at most
+  (partitions + tenants) rows, so broadcasting it is bounded by configuration,
+  not by data size.
 """
 
 from __future__ import annotations
@@ -15,6 +26,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def rank_all(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Number every row from 1 per ``by`` in ``order`` without a per-group window."""
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
+    )
+    runs = ranged.groupBy("_pid", *by).agg(
+        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    out = ranged.join(F.broadcast(runs), ["_pid", *by])
+    return out.withColumn(
+        name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
+    ).drop("_mid", "_pid", "_first", "_offset")
+
+
 def top_k(
     df: DataFrame,
     by: Sequence[str],
@@ -24,10 +57,11 @@ def top_k(
     name: str = "rank",
 ) -> DataFrame:
     """Number rows from 1 per ``by`` in ``order``; keep ranks offset+1..offset+limit."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    out = df.withColumn(name, F.row_number().over(w))
-    if limit is not None:
-        out = out.filter(F.col(name) <= offset + limit)
+    if limit is None:
+        out = rank_all(df, by, order, name)
+    else:
+        w = Window.partitionBy(*by).orderBy(*order)
+        out = df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= offset + limit)
     if offset:
         out = out.filter(F.col(name) > offset)
     return out

@@ -528,3 +528,64 @@ SELECT t.tenant_code,
 FROM tenants t LEFT JOIN buyers b ON b.tenant_code = t.tenant_code
 WHERE t.active GROUP BY t.tenant_code
 """
+
+
+def client_profile(spark: SparkSession, data_dir: str, *, as_of=None, days: int = 90) -> DataFrame:
+    """One nested record per client: master data, recent activity, loyalty, risk, top
+    products, monthly pattern and next-order prediction.
+
+    Every part is a per-client aggregate keyed by (tenant_code, id); nested lists are
+    built per client from at most k ranked rows (top products) or twelve months.
+    """
+    t = tables(spark, data_dir)
+    master = t.scoped("buyers").select(
+        "tenant_code", "id", "client_code", "business_name", "client_type", "city", "state",
+        "email", "phone", "credit_limit", "payment_terms", "active",
+    )
+    activity = client_activity(spark, data_dir, as_of=as_of, days=days)
+    loyalty = client_loyalty(spark, data_dir, as_of=as_of, days=days).select(
+        "tenant_code", "id", "loyalty_score"
+    )
+    risk = client_risk(spark, data_dir, as_of=as_of, days=days)
+    nxt = client_next_order(spark, data_dir, as_of=as_of, days=days).select(
+        "tenant_code", "id", "next_order_in_days", "likelihood_score",
+        F.col("risk_level").alias("payment_risk"),
+    )
+    top = client_top_products(spark, data_dir, as_of=as_of, days=days).groupBy(
+        "tenant_code", F.col("client_id").alias("id")
+    ).agg(
+        F.sort_array(
+            F.collect_list(F.struct("rank", "product_id", "name", "purchase_count",
+                                    "total_quantity", "total_spent"))
+        ).alias("top_products")
+    )
+    monthly = client_monthly_pattern(spark, data_dir, as_of=as_of).groupBy(
+        "tenant_code", F.col("client_id").alias("id")
+    ).agg(
+        F.sort_array(F.collect_list(F.struct("month", "sales_count", "monthly_revenue"))).alias(
+            "monthly_pattern"
+        )
+    )
+    df = (
+        master.join(activity, ["tenant_code", "id"], "left")
+        .join(loyalty, ["tenant_code", "id"], "left")
+        .join(risk, ["tenant_code", "id"], "left")
+        .join(nxt, ["tenant_code", "id"], "left")
+        .join(top, ["tenant_code", "id"], "left")
+        .join(monthly, ["tenant_code", "id"], "left")
+    )
+    top_type = top.schema["top_products"].dataType
+    month_type = monthly.schema["monthly_pattern"].dataType
+    return df.select(
+        "tenant_code",
+        "id",
+        F.struct("client_code", "business_name", "client_type", "city", "state", "email",
+                 "phone", "credit_limit", "payment_terms", "active").alias("client"),
+        F.struct("total_sales", "total_revenue", "avg_sale", "first_sale_date", "last_sale_date",
+                 "paid_sales", "pending_sales", "overdue_sales", "payment_rate").alias("sales_summary"),
+        "loyalty_score",
+        F.struct("risk_level", "risk_factors", "recommendation").alias("risk"),
+        F.struct("next_order_in_days", "likelihood_score", "payment_risk").alias("prediction"),
+        F.coalesce(F.col("top_products"), F.array().cast(top_type)).alias("top_products"),
+        F.coalesce(F.col("monthly_pattern"), F.array().cast(month_type)).alias("monthly_pattern"),
+    )
