@@ -65,3 +65,47 @@ def top_k(
     if offset:
         out = out.filter(F.col(name) > offset)
     return out
+
+
+def running_totals(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    totals: dict[str, tuple[Column, bool]],
+) -> DataFrame:
+    """Running sums per ``by`` in ``order`` that stay parallel for a hot key.
+
+    ``totals`` maps an output name to (value, inclusive): inclusive sums include the
+    row itself, exclusive ones only the rows before it.  Rows are range partitioned
+    on (by, order), so one key's rows may span several partitions; sums run inside
+    each (partition, key) run, and each run adds the totals of the same key's runs
+    in earlier partitions.  A window per key alone would send all of a hot key's
+    rows to one task.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_pid", F.spark_partition_id())
+    )
+    local_w = Window.partitionBy("_pid", *by).orderBy(*order)
+    before_w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    values = {name: value for name, (value, _) in totals.items()}
+    local = ranged
+    for name, (value, inclusive) in totals.items():
+        frame = local_w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        local = local.withColumn(f"_local_{name}", F.coalesce(F.sum(value).over(frame), F.lit(0)))
+    runs = ranged.groupBy("_pid", *by).agg(
+        *[F.sum(v).alias(f"_run_{name}") for name, v in values.items()]
+    )
+    runs = runs.select(
+        "_pid", *by,
+        *[F.coalesce(F.sum(f"_run_{name}").over(before_w), F.lit(0)).alias(f"_off_{name}")
+          for name in values],
+    )
+    out = local.join(runs, ["_pid", *by])
+    for name in values:
+        out = out.withColumn(name, F.col(f"_off_{name}") + F.col(f"_local_{name}"))
+    return out.drop("_pid", *[f"_local_{n}" for n in values], *[f"_off_{n}" for n in values])

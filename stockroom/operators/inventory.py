@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions import clock
 from stockroom.functions.exprs import MONEY, eq, money
-from stockroom.functions.ranking import top_k
+from stockroom.functions.ranking import running_totals, top_k
 from stockroom.sources import tables
 
 IN, OUT, ADJUST, SYNC = "entrada", "salida", "ajuste", "sincronizacion"
@@ -214,13 +214,16 @@ def fifo_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     products = _active_products(spark, data_dir)
     layers = receipt_layers(spark, data_dir, products)
-    newest_first = Window.partitionBy("tenant_code", "product_id").orderBy(
-        F.col("created_at").desc(), F.col("movement_id").desc()
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    newer = F.coalesce(F.sum("quantity").over(newest_first), F.lit(0))
+    # Units received by newer layers, per product (parallel even for a hot product).
+    layers = running_totals(
+        layers,
+        ["tenant_code", "product_id"],
+        [F.col("created_at").desc(), F.col("movement_id").desc()],
+        {"newer": (F.col("quantity").cast("bigint"), False)},
+    )
     covered = F.least(
         F.col("quantity").cast("bigint"),
-        F.greatest(F.lit(0).cast("bigint"), F.col("current_stock") - newer),
+        F.greatest(F.lit(0).cast("bigint"), F.col("current_stock") - F.col("newer")),
     )
     per_product = (
         layers.withColumn("covered", covered)
@@ -263,18 +266,19 @@ def cost_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt layers still holding stock, oldest kept first, per product."""
     products = tables(spark, data_dir).scoped("products")
     layers = receipt_layers(spark, data_dir, products)
-    oldest_first = Window.partitionBy("tenant_code", "product_id").orderBy(
-        F.col("created_at"), F.col("movement_id")
-    )
-    earlier = F.coalesce(
-        F.sum("quantity").over(oldest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    layers = running_totals(
+        layers,
+        ["tenant_code", "product_id"],
+        [F.col("created_at"), F.col("movement_id")],
+        {"earlier": (F.col("quantity").cast("bigint"), False),
+         "layer_no": (F.lit(1).cast("bigint"), True)},
     )
     df = layers.withColumns(
         {
-            "layer_no": F.row_number().over(oldest_first),
+            "layer_no": F.col("layer_no").cast("int"),
             "remaining": F.least(
                 F.col("quantity").cast("bigint"),
-                F.greatest(F.lit(0).cast("bigint"), F.col("current_stock") - earlier),
+                F.greatest(F.lit(0).cast("bigint"), F.col("current_stock") - F.col("earlier")),
             ).cast("int"),
         }
     ).filter(F.col("remaining") > 0)

@@ -36,3 +36,24 @@ def test_limited_rank_uses_group_limit(spark):
     df = spark.createDataFrame([("t", i) for i in range(50)], "tenant_code string, id bigint")
     plan = top_k(df, ["tenant_code"], [F.col("id")], limit=3)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_running_totals_equal_window_sums(spark):
+    from stockroom.functions.ranking import running_totals
+
+    rng = random.Random(5)
+    rows = [("hot" if rng.random() < 0.6 else rng.choice("abc"), i, rng.randint(-5, 9))
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, seq bigint, q int").repartition(4)
+    got = running_totals(df, ["k"], [F.col("seq").desc()],
+                         {"incl": (F.col("q"), True), "excl": (F.col("q"), False),
+                          "n": (F.lit(1), True)})
+    w = Window.partitionBy("k").orderBy(F.col("seq").desc())
+    want = df.withColumns({
+        "incl": F.sum("q").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+        "excl": F.coalesce(F.sum("q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "n": F.row_number().over(w),
+    })
+    key = lambda r: (r.k, r.seq)
+    assert {key(r): (r.incl, r.excl, r.n) for r in got.collect()} == {
+        key(r): (r.incl, r.excl, r.n) for r in want.collect()}
