@@ -290,7 +290,7 @@ def dashboard_alerts(spark: SparkSession, data_dir: str, *, as_of=None) -> DataF
             & (F.col("expires_at").isNull() | (F.col("expires_at") > now))
         ),
         ["tenant_code"],
-        [F.col("created_at").desc(), F.col("id").desc()],
+        [F.col("created_at").desc(), F.col("id")],
         10,
     ).select(
         "tenant_code", F.lit("critical").alias("severity"), F.lit("insight").alias("source"),

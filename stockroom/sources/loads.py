@@ -3,6 +3,8 @@ natural key, per-tenant JSON export and tenant purge."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,24 +14,26 @@ from stockroom.sources.sinks import RunFolder
 
 # Defaults for fields missing from loaded records.
 PRODUCT_DEFAULTS = {
-    "current_stock": F.lit(0),
-    "min_stock_threshold": F.lit(10),
-    "max_stock_threshold": F.lit(1000),
-    "unit_of_measure": F.lit("unidad"),
-    "cost_price": F.lit(0).cast("decimal(15,2)"),
-    "active": F.lit(True),
+    "current_stock": 0,
+    "min_stock_threshold": 10,
+    "max_stock_threshold": 1000,
+    "unit_of_measure": "unidad",
+    "cost_price": Decimal("0.00"),
+    "active": True,
 }
 BUYER_DEFAULTS = {
-    "client_type": F.lit("mayorista"),
-    "credit_limit": F.lit(0).cast("decimal(15,2)"),
-    "payment_terms": F.lit(30),
-    "active": F.lit(True),
+    "client_type": "mayorista",
+    "credit_limit": Decimal("0.00"),
+    "payment_terms": 30,
+    "active": True,
 }
 
 
 def with_defaults(df: DataFrame, defaults: dict) -> DataFrame:
     """Fill missing (NULL) fields with their defaults; 0, false and '' are kept."""
-    return df.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
+    return df.withColumns(
+        {c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in defaults.items()}
+    )
 
 
 def load_json_records(
@@ -53,9 +57,17 @@ def load_json_records(
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add ordered sale headers by natural key; a stored number or an earlier request wins."""
     t = tables(spark, data_dir)
-    stored = t.clean("invoices").select(
-        "tenant_code", "sale_number", F.lit("existing").alias("source"),
-        F.lit(None).cast("bigint").alias("seq"), "client_id", "sale_date",
+    # A number stored more than once (a broken unique rule) still gives one header:
+    # the row with the lowest id.
+    stored = (
+        t.clean("invoices")
+        .groupBy("tenant_code", "sale_number")
+        .agg(F.min_by(F.struct("client_id", "sale_date"), "id").alias("_s"))
+        .select(
+            "tenant_code", "sale_number", F.lit("existing").alias("source"),
+            F.lit(None).cast("bigint").alias("seq"), F.col("_s.client_id").alias("client_id"),
+            F.col("_s.sale_date").alias("sale_date"),
+        )
     )
     req = t.clean("order_requests").filter(F.col("sale_number").isNotNull())
     first = req.groupBy("tenant_code", "sale_number").agg(
