@@ -1,7 +1,6 @@
-"""Per-tenant ranking, top-k and paging.
+"""Per-tenant ranking, top-k, paging and running sums.
 
-Two strategies, both exact and deterministic (every order ends with a key, so
-there are no ties):
+Every order ends with a key, so ranks are exact and deterministic.
 
 * ``top_k`` with a limit numbers rows with ``row_number`` and keeps ranks up to
   the limit.  Spark plans it as a ``WindowGroupLimit``: each task keeps only its
@@ -10,12 +9,16 @@ there are no ties):
 * Without a limit (full ranked lists), ``rank_all`` avoids a window over the
   tenant alone, which would put a whole tenant in one task.  Rows are range
   partitioned on (tenant, order) -- a large tenant spreads over many partitions
-  -- and sorted within each partition.  A row's position inside its partition
-  comes from ``monotonically_increasing_id`` (partition index in the upper bits,
-  row number below), and each (partition, tenant) run gets an offset equal to
-  the tenant's rows in earlier partitions.  The offsets table has at most
+  -- sorted within each partition and numbered there with
+  ``monotonically_increasing_id`` (partition index in the upper bits, row number
+  below).  That numbered table is checkpointed, so the per-partition offsets and
+  the rows read the very same partitioning.  The offsets table has at most
   (partitions + tenants) rows, so broadcasting it is bounded by configuration,
   not by data size.
+* ``running_totals`` computes running sums per key in chunks defined by the data
+  (for example the day of a timestamp, or a block of sequence numbers), so a hot
+  key is spread over many window partitions and the result does not depend on
+  how any stage was partitioned.
 """
 
 from __future__ import annotations
@@ -26,12 +29,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder (a shared file system on
+    a cluster) and cut its lineage, so every later use reads the same rows."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        sc.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)
+
+
 def rank_all(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number every row from 1 per ``by`` in ``order`` without a per-group window."""
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
-    ranged = (
+    ranged = pinned(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -72,40 +87,44 @@ def running_totals(
     by: Sequence[str],
     order: Sequence[Column],
     totals: dict[str, tuple[Column, bool]],
+    chunk: Column,
 ) -> DataFrame:
     """Running sums per ``by`` in ``order`` that stay parallel for a hot key.
 
     ``totals`` maps an output name to (value, inclusive): inclusive sums include the
-    row itself, exclusive ones only the rows before it.  Rows are range partitioned
-    on (by, order), so one key's rows may span several partitions; sums run inside
-    each (partition, key) run, and each run adds the totals of the same key's runs
-    in earlier partitions.  A window per key alone would send all of a hot key's
-    rows to one task.
+    row itself, exclusive ones only the rows before it.  ``chunk`` is a column whose
+    ascending order agrees with ``order`` (rows of an earlier chunk come first).
+    Sums run inside each (key, chunk) and each chunk adds the totals of the key's
+    earlier chunks, so one key's rows are spread over as many tasks as it has
+    chunks instead of landing in one.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    local_w = Window.partitionBy("_pid", *by).orderBy(*order)
-    before_w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    values = {name: value for name, (value, _) in totals.items()}
-    local = ranged
+    data = df.withColumn("_chunk", chunk)
+    local_w = Window.partitionBy(*by, "_chunk").orderBy(*order)
+    before_w = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    local = data
     for name, (value, inclusive) in totals.items():
         frame = local_w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         local = local.withColumn(f"_local_{name}", F.coalesce(F.sum(value).over(frame), F.lit(0)))
-    runs = ranged.groupBy("_pid", *by).agg(
-        *[F.sum(v).alias(f"_run_{name}") for name, v in values.items()]
+    runs = data.groupBy(*by, "_chunk").agg(
+        *[F.sum(value).alias(f"_run_{name}") for name, (value, _) in totals.items()]
     )
     runs = runs.select(
-        "_pid", *by,
+        *by, "_chunk",
         *[F.coalesce(F.sum(f"_run_{name}").over(before_w), F.lit(0)).alias(f"_off_{name}")
-          for name in values],
+          for name in totals],
     )
-    out = local.join(runs, ["_pid", *by])
-    for name in values:
+    out = local.join(runs, [*by, "_chunk"])
+    for name in totals:
         out = out.withColumn(name, F.col(f"_off_{name}") + F.col(f"_local_{name}"))
-    return out.drop("_pid", *[f"_local_{n}" for n in values], *[f"_off_{n}" for n in values])
+    return out.drop("_chunk", *[f"_local_{n}" for n in totals], *[f"_off_{n}" for n in totals])
+
+
+def day_chunk(ts: Column, descending: bool = False) -> Column:
+    """Chunk rows by calendar day of a timestamp (negated for a descending order)."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
+    return -days if descending else days
+
+
+def block_chunk(seq: Column, size: int = 4096) -> Column:
+    """Chunk rows by blocks of ``size`` consecutive sequence numbers."""
+    return F.floor(seq / F.lit(size))

@@ -344,7 +344,7 @@ def client_top_products(
     invoices = t.scoped("invoices").filter(F.col("sale_date") >= clock.ts(start)).select(
         "tenant_code", F.col("id").alias("sale_id"), "client_id"
     )
-    lines = t.scoped("invoice_lines").join(invoices, ["tenant_code", "sale_id"])
+    lines = t.lines_of(invoices)
     agg = lines.groupBy("tenant_code", "client_id", "product_id").agg(
         F.count(F.lit(1)).alias("purchase_count"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions import clock
 from stockroom.functions.exprs import MONEY, eq, money
-from stockroom.functions.ranking import running_totals, top_k
+from stockroom.functions.ranking import day_chunk, running_totals, top_k
 from stockroom.sources import tables
 
 IN, OUT, ADJUST, SYNC = "entrada", "salida", "ajuste", "sincronizacion"
@@ -27,10 +27,12 @@ def _abs_value() -> Column:
     return F.abs(F.col("quantity").cast("decimal(10,0)") * F.col("cost_per_unit"))
 
 
-def _ledger(spark, data_dir, date_from=None, date_to=None) -> DataFrame:
-    return tables(spark, data_dir).scoped("inventory_movements").filter(
-        clock.day_range("created_at", date_from, date_to)
-    )
+def _ledger(spark, data_dir, date_from=None, date_to=None, since=None) -> DataFrame:
+    """Ledger rows of active tenants, each once, filtered before de-duplication."""
+    cond = clock.day_range("created_at", date_from, date_to)
+    if since is not None:
+        cond = cond & (F.col("created_at") >= clock.ts(since))
+    return tables(spark, data_dir).scoped("inventory_movements", where=cond)
 
 
 def _active_products(spark, data_dir) -> DataFrame:
@@ -62,13 +64,14 @@ def movement_list(
 
 def _movements(spark, data_dir, product_id=None, movement_type=None, reference_type=None,
                date_from=None, date_to=None, limit=None, offset=0) -> DataFrame:
-    df = _ledger(spark, data_dir, date_from, date_to)
+    cond = clock.day_range("created_at", date_from, date_to)
     if product_id is not None:
-        df = df.filter(F.col("product_id") == product_id)
+        cond = cond & (F.col("product_id") == product_id)
     if movement_type is not None:
-        df = df.filter(F.col("movement_type") == movement_type)
+        cond = cond & (F.col("movement_type") == movement_type)
     if reference_type is not None:
-        df = df.filter(F.col("reference_type") == reference_type)
+        cond = cond & (F.col("reference_type") == reference_type)
+    df = tables(spark, data_dir).scoped("inventory_movements", where=cond)
     products = tables(spark, data_dir).scoped("products").select(
         "tenant_code", F.col("id").alias("product_id"), "sku", "name"
     )
@@ -146,8 +149,7 @@ def summary_rows(spark, data_dir, as_of=None, category=None, brand=None,
     if brand is not None:
         df = df.filter(F.col("brand") == brand)
     recent = (
-        _ledger(spark, data_dir)
-        .filter(F.col("created_at") >= clock.ts(start))
+        _ledger(spark, data_dir, since=start)
         .groupBy("tenant_code", F.col("product_id").alias("id"))
         .agg(F.count(F.lit(1)).alias("movements_30d"))
     )
@@ -192,8 +194,8 @@ def receipt_layers(spark, data_dir, products: DataFrame) -> DataFrame:
     """Inbound layers (entrada, quantity > 0) of the given products, with layer cost."""
     layers = (
         tables(spark, data_dir)
-        .scoped("inventory_movements")
-        .filter((F.col("movement_type") == IN) & (F.col("quantity") > 0))
+        .scoped("inventory_movements",
+                where=(F.col("movement_type") == IN) & (F.col("quantity") > 0))
         .select("tenant_code", "product_id", F.col("id").alias("movement_id"), "quantity",
                 "cost_per_unit", "created_at")
     )
@@ -220,6 +222,7 @@ def fifo_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
         ["tenant_code", "product_id"],
         [F.col("created_at").desc(), F.col("movement_id").desc()],
         {"newer": (F.col("quantity").cast("bigint"), False)},
+        day_chunk(F.col("created_at"), descending=True),
     )
     covered = F.least(
         F.col("quantity").cast("bigint"),
@@ -272,6 +275,7 @@ def cost_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         [F.col("created_at"), F.col("movement_id")],
         {"earlier": (F.col("quantity").cast("bigint"), False),
          "layer_no": (F.lit(1).cast("bigint"), True)},
+        day_chunk(F.col("created_at")),
     )
     df = layers.withColumns(
         {
@@ -401,8 +405,7 @@ def high_movement_products(
     start = clock.days_before(as_of, days)
     q = F.col("quantity")
     agg = (
-        _ledger(spark, data_dir)
-        .filter(F.col("created_at") >= clock.ts(start))
+        _ledger(spark, data_dir, since=start)
         .groupBy("tenant_code", "product_id")
         .agg(
             F.count(F.lit(1)).alias("movement_count"),
@@ -489,8 +492,7 @@ def inventory_turnover(
     start = clock.days_before(as_of, days)
     mt = F.col("movement_type")
     agg = (
-        _ledger(spark, data_dir)
-        .filter(F.col("created_at") >= clock.ts(start))
+        _ledger(spark, data_dir, since=start)
         .groupBy("tenant_code", F.col("product_id").alias("id"))
         .agg(
             F.sum(F.when(eq(mt, OUT), F.abs(F.col("quantity")))).alias("_sold"),
@@ -633,8 +635,8 @@ def suspicious_matches(spark, data_dir, as_of=None) -> DataFrame:
     start = clock.days_before(as_of, 7)
     ratio = F.abs(F.col("quantity").cast("double") / F.col("previous_stock").cast("double"))
     df = (
-        _ledger(spark, data_dir)
-        .filter((F.col("created_at") >= clock.ts(start)) & (F.col("previous_stock") > 0))
+        _ledger(spark, data_dir, since=start)
+        .filter(F.col("previous_stock") > 0)
         .withColumn("change_ratio", ratio)
         .filter(F.col("change_ratio") > 0.5)
     )

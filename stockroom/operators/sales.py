@@ -18,10 +18,8 @@ def sold_lines(spark: SparkSession, data_dir: str, date_from=None, date_to=None)
     """
     t = tables(spark, data_dir)
     invoices = t.scoped("invoices").filter(clock.day_range("sale_date", date_from, date_to))
-    lines = t.scoped("invoice_lines")
-    return lines.join(
-        invoices.select("tenant_code", F.col("id").alias("sale_id"), "client_id", "sale_date"),
-        ["tenant_code", "sale_id"],
+    return t.lines_of(
+        invoices.select("tenant_code", F.col("id").alias("sale_id"), "client_id", "sale_date")
     )
 
 

@@ -43,12 +43,20 @@ class Tables:
         """Rows as stored, read with the declared schema."""
         return self.spark.read.schema(schemas.ddl(name)).parquet(self.path(name))
 
-    def clean(self, name: str) -> DataFrame:
+    def clean(self, name: str, where=None, before_dedupe=None) -> DataFrame:
         """Rows with each key once.
 
-        Rows equal in key are exact copies, so keeping any one of them is exact.
+        Rows equal in key are exact copies, so keeping any one of them is exact, and
+        a row filter (``where``) or a key-preserving semi-join (``before_dedupe``) may
+        run before the de-duplication.  That order matters at scale: a filter on a
+        non-key column cannot be pushed below the de-duplicating aggregate, so it
+        is applied first and reaches the Parquet scan.
         """
         df = self.raw(name)
+        if where is not None:
+            df = df.filter(where)
+        if before_dedupe is not None:
+            df = before_dedupe(df)
         if name in schemas.KEY_UNIQUE:
             return df
         return df.dropDuplicates(schemas.key_of(name))
@@ -60,9 +68,24 @@ class Tables:
     def tenants(self) -> DataFrame:
         return self.raw("tenants")
 
-    def scoped(self, name: str) -> DataFrame:
-        """``clean(name)`` for active tenants only."""
-        return only_active(self.clean(name), self)
+    def scoped(self, name: str, where=None, before_dedupe=None) -> DataFrame:
+        """``clean(name)`` for active tenants only (the tenant filter runs first too)."""
+        def narrow(df: DataFrame) -> DataFrame:
+            df = only_active(df, self)
+            return before_dedupe(df) if before_dedupe is not None else df
+
+        return self.clean(name, where, narrow)
+
+    def lines_of(self, invoices: DataFrame) -> DataFrame:
+        """Invoice lines (each key once) of the given invoices, joined to them.
+
+        ``invoices`` must carry ``tenant_code``, ``sale_id`` and any header columns
+        wanted on the lines.  The join runs before de-duplication, so only the
+        lines of the selected invoices are shuffled.
+        """
+        return self.clean(
+            "invoice_lines", before_dedupe=lambda df: df.join(invoices, ["tenant_code", "sale_id"])
+        )
 
 
 def only_active(df: DataFrame, t: Tables) -> DataFrame:

@@ -47,7 +47,7 @@ def test_running_totals_equal_window_sums(spark):
     df = spark.createDataFrame(rows, "k string, seq bigint, q int").repartition(4)
     got = running_totals(df, ["k"], [F.col("seq").desc()],
                          {"incl": (F.col("q"), True), "excl": (F.col("q"), False),
-                          "n": (F.lit(1), True)})
+                          "n": (F.lit(1), True)}, -F.floor(F.col("seq") / 64))
     w = Window.partitionBy("k").orderBy(F.col("seq").desc())
     want = df.withColumns({
         "incl": F.sum("q").over(w.rowsBetween(Window.unboundedPreceding, 0)),
