@@ -91,7 +91,8 @@ def ledger_state(key, batches, state):
     for row in pdf.itertuples(index=False):
         seq = int(row.seq)
         if balance is None:
-            balance = None if pd.isna(row.opening) else int(row.opening)
+            # A product without a stored balance starts from zero.
+            balance = 0 if pd.isna(row.opening) else int(row.opening)
         delta = None if pd.isna(row.delta) else int(row.delta)
         accepted, reason, prev, new = False, None, None, None
         if last_seq is not None and seq <= last_seq:
@@ -146,13 +147,16 @@ def recent_state(key, batches, state, buffer: int = 100):
             [kept, pdf[RECENT_COLUMNS]], ignore_index=True
         )
         both = both.drop_duplicates(subset=["id"], keep="first")
-        kept = both.sort_values(["created_at", "id"], ascending=[False, False]).head(buffer)
+        # Newest first; a missing time counts as oldest.
+        kept = both.sort_values(
+            ["created_at", "id"], ascending=[False, False], na_position="last"
+        ).head(buffer)
     if kept is None:
         return
     state.update(
         ([
-            (int(r.id), r.insight_id, r.priority, r.title, r.created_at.to_pydatetime()
-             if hasattr(r.created_at, "to_pydatetime") else r.created_at)
+            (int(r.id), r.insight_id, r.priority, r.title,
+             None if pd.isna(r.created_at) else pd.Timestamp(r.created_at).to_pydatetime())
             for r in kept.itertuples(index=False)
         ],)
     )

@@ -192,7 +192,8 @@ def stream_stock_ledger(
     base = _folder(spark, "stream_stock_ledger", state_dir)
     t = tables(spark, data_dir)
     opening = t.scoped("products").select(
-        "tenant_code", F.col("id").alias("product_id"), F.col("current_stock").alias("opening"),
+        "tenant_code", F.col("id").alias("product_id"),
+        F.coalesce(F.col("current_stock"), F.lit(0)).alias("opening"),
         F.lit(True).alias("found"),
     )
     mt, q = F.col("movement_type"), F.col("quantity")
