@@ -589,3 +589,33 @@ def client_profile(spark: SparkSession, data_dir: str, *, as_of=None, days: int
         F.coalesce(F.col("top_products"), F.array().cast(top_type)).alias("top_products"),
         F.coalesce(F.col("monthly_pattern"), F.array().cast(month_type)).alias("monthly_pattern"),
     )
+
+# DuckDB statement of client_lifetime's result (as_of 2025-07-01, 90 days).
+CLIENT_LIFETIME_SQL = """
+SELECT tenant_code, client_id, COUNT(*) AS total_orders, SUM(total_amount) AS total_spent,
+  ROUND(SUM(total_amount) * 100 / COUNT(*)) / 100 AS avg_order_value,
+  MIN(sale_date) AS first_order, MAX(sale_date) AS last_order,
+  FLOOR(EPOCH(MAX(sale_date) - MIN(sale_date)) / 86400)::INT AS lifetime_days,
+  COUNT(DISTINCT month(sale_date)) AS active_months,
+  ROUND(AVG(FLOOR(EPOCH(TIMESTAMP '2025-07-01' - sale_date) / 86400)))::INT AS avg_order_age_days
+FROM invoices
+WHERE sale_date >= TIMESTAMP '2025-04-02'
+  AND tenant_code IN (SELECT tenant_code FROM tenants WHERE active)
+GROUP BY tenant_code, client_id
+"""
+
+# DuckDB statement of client_top_products' result (as_of 2025-07-01, 90 days, k 5).
+CLIENT_TOP_PRODUCTS_SQL = """
+WITH l AS (
+  SELECT l.tenant_code, i.client_id, l.product_id, COUNT(*) AS purchase_count,
+         SUM(l.quantity) AS total_quantity, SUM(l.line_total) AS total_spent
+  FROM (SELECT DISTINCT * FROM invoice_lines) l
+  JOIN invoices i ON i.tenant_code = l.tenant_code AND i.id = l.sale_id
+  WHERE i.sale_date >= TIMESTAMP '2025-04-02'
+    AND l.tenant_code IN (SELECT tenant_code FROM tenants WHERE active)
+  GROUP BY ALL),
+j AS (SELECT l.*, p.name, p.category, p.brand FROM l
+      JOIN products p ON p.tenant_code = l.tenant_code AND p.id = l.product_id)
+SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY tenant_code, client_id
+  ORDER BY total_spent DESC, product_id) AS rank FROM j) WHERE rank <= 5
+"""

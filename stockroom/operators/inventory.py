@@ -785,3 +785,94 @@ agg AS (
 SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY tenant_code
   ORDER BY movement_count DESC, units_moved DESC, product_id) AS rank FROM agg) WHERE rank <= 10
 """
+
+# DuckDB statement of inventory_turnover's result (as_of 2025-07-01, 90 days).
+INVENTORY_TURNOVER_SQL = """
+WITH m AS (SELECT DISTINCT * FROM inventory_movements WHERE created_at >= TIMESTAMP '2025-04-02'),
+a AS (SELECT tenant_code, product_id,
+        SUM(ABS(quantity)) FILTER (WHERE movement_type = 'salida') AS sold,
+        SUM(ABS(quantity)) FILTER (WHERE movement_type = 'entrada') AS received
+      FROM m GROUP BY ALL),
+p AS (SELECT p.*, COALESCE(a.sold, 0) AS units_sold, COALESCE(a.received, 0) AS units_received
+      FROM products p LEFT JOIN a ON a.tenant_code = p.tenant_code AND a.product_id = p.id
+      WHERE p.active AND p.tenant_code IN (SELECT tenant_code FROM tenants WHERE active))
+SELECT tenant_code, id, sku, name, current_stock, units_sold, units_received,
+  CASE WHEN units_sold > 0 AND current_stock > 0
+       THEN ROUND(units_sold / (90 / 365.0) / current_stock, 2) ELSE 0 END AS turnover_ratio,
+  CASE WHEN units_sold <> 0 THEN ROUND(90.0 * current_stock / units_sold) END AS cover_days,
+  ROUND(current_stock * cost_price, 2) AS inventory_value,
+  CASE WHEN current_stock > 0 AND units_sold = 0 THEN 'no_movement'
+       WHEN current_stock = 0 THEN 'no_stock'
+       WHEN units_sold > 0 AND 90.0 * current_stock / units_sold < 30 THEN 'fast'
+       WHEN units_sold <> 0 AND 90.0 * current_stock / units_sold < 90 THEN 'normal'
+       ELSE 'slow' END AS turnover_class
+FROM p
+"""
+
+# DuckDB statement of dormant_alerts' result (as_of 2025-07-01, 60 idle days).
+DORMANT_ALERTS_SQL = """
+WITH last AS (SELECT tenant_code, product_id, MAX(created_at) AS l
+              FROM inventory_movements GROUP BY ALL),
+d AS (
+  SELECT p.tenant_code, p.id, p.sku, p.name, p.current_stock,
+         p.current_stock * p.cost_price AS tied_capital,
+         COALESCE(last.l, p.created_at) AS last_activity
+  FROM products p LEFT JOIN last ON last.tenant_code = p.tenant_code AND last.product_id = p.id
+  WHERE p.active AND p.current_stock > 0
+    AND p.tenant_code IN (SELECT tenant_code FROM tenants WHERE active)),
+k AS (SELECT *, (DATE '2025-07-01' - CAST(last_activity AS DATE))::INT AS days_idle FROM d
+      WHERE last_activity < TIMESTAMP '2025-05-02')
+SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY tenant_code
+  ORDER BY tied_capital DESC NULLS LAST, id) AS rank FROM k) WHERE rank <= 15
+"""
+
+# DuckDB statement of overstock_alerts' result.
+OVERSTOCK_ALERTS_SQL = """
+WITH o AS (
+  SELECT tenant_code, id, sku, name, current_stock, max_stock_threshold,
+    current_stock - max_stock_threshold AS excess_units,
+    CASE WHEN max_stock_threshold = 0 THEN NULL ELSE
+      ROUND((current_stock - max_stock_threshold)::DOUBLE * 100 / max_stock_threshold, 1) END
+      AS excess_pct,
+    (current_stock - max_stock_threshold) * cost_price AS excess_value
+  FROM products WHERE active AND current_stock > max_stock_threshold
+    AND tenant_code IN (SELECT tenant_code FROM tenants WHERE active))
+SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY tenant_code
+  ORDER BY excess_pct DESC NULLS LAST, id) AS rank FROM o) WHERE rank <= 15
+"""
+
+# DuckDB statement of cost_layers' result.
+COST_LAYERS_SQL = """
+WITH p AS (SELECT * FROM products WHERE tenant_code IN (SELECT tenant_code FROM tenants WHERE active)),
+l AS (
+  SELECT m.tenant_code, m.product_id, m.id AS movement_id, m.quantity, m.created_at,
+    COALESCE(m.cost_per_unit, p.cost_price) AS cost, p.current_stock,
+    ROW_NUMBER() OVER (PARTITION BY m.tenant_code, m.product_id ORDER BY m.created_at, m.id)
+      AS layer_no,
+    COALESCE(SUM(m.quantity) OVER (PARTITION BY m.tenant_code, m.product_id
+      ORDER BY m.created_at, m.id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+  FROM (SELECT DISTINCT * FROM inventory_movements) m
+  JOIN p ON p.tenant_code = m.tenant_code AND p.id = m.product_id
+  WHERE m.movement_type = 'entrada' AND m.quantity > 0),
+r AS (SELECT *, LEAST(quantity, GREATEST(0, current_stock - earlier)) AS remaining FROM l)
+SELECT tenant_code, product_id, layer_no, movement_id, remaining, cost,
+  remaining * cost AS value, created_at AS received_at
+FROM r WHERE remaining > 0
+"""
+
+# DuckDB statement of high_movement_products' result (as_of 2025-07-01, 30 days, 10).
+HIGH_MOVEMENT_PRODUCTS_SQL = """
+WITH a AS (
+  SELECT m.tenant_code, m.product_id, p.sku, p.name, COUNT(*) AS movement_count,
+    SUM(ABS(m.quantity)) AS units_moved,
+    COALESCE(SUM(m.quantity) FILTER (WHERE m.quantity > 0), 0) AS units_in,
+    COALESCE(SUM(-m.quantity) FILTER (WHERE m.quantity < 0), 0) AS units_out,
+    ROUND(AVG(ABS(m.quantity)), 2) AS avg_size, MAX(m.created_at) AS last_movement
+  FROM (SELECT DISTINCT * FROM inventory_movements) m
+  JOIN products p ON p.tenant_code = m.tenant_code AND p.id = m.product_id AND p.active
+  WHERE m.created_at >= TIMESTAMP '2025-06-01'
+    AND m.tenant_code IN (SELECT tenant_code FROM tenants WHERE active)
+  GROUP BY ALL)
+SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY tenant_code
+  ORDER BY movement_count DESC, units_moved DESC, product_id) AS rank FROM a) WHERE rank <= 10
+"""

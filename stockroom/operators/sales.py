@@ -497,3 +497,49 @@ WITH od AS (
     AND i.due_date < DATE '2025-07-01')
 SELECT *, ROW_NUMBER() OVER (PARTITION BY tenant_code ORDER BY due_date, id) AS rank FROM od
 """
+
+# DuckDB statement of sales_by_period's result (period day, no range, limit 50).
+SALES_BY_PERIOD_SQL = """
+WITH b AS (
+  SELECT tenant_code, date_trunc('day', sale_date) AS bucket_start,
+         strftime(date_trunc('day', sale_date), '%Y-%m-%d') AS label,
+         COUNT(*) AS sales_count, SUM(total_amount) AS revenue,
+         ROUND(SUM(total_amount) * 100 / COUNT(*)) / 100 AS avg_sale,
+         COUNT(DISTINCT client_id) AS unique_clients
+  FROM invoices WHERE tenant_code IN (SELECT tenant_code FROM tenants WHERE active)
+  GROUP BY ALL)
+SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY tenant_code ORDER BY bucket_start)
+  AS rank FROM b) WHERE rank <= 50
+"""
+
+# DuckDB statement of sales_trend's result (month, 12 periods, as_of 2025-07-01).
+SALES_TREND_SQL = """
+WITH i AS (SELECT * FROM invoices WHERE sale_date >= TIMESTAMP '2024-07-01'
+             AND tenant_code IN (SELECT tenant_code FROM tenants WHERE active)),
+u AS (SELECT tenant_code, sale_id, SUM(quantity) AS units
+      FROM (SELECT DISTINCT * FROM invoice_lines) GROUP BY ALL)
+SELECT i.tenant_code, strftime(i.sale_date, '%Y-%m') AS label, COUNT(*) AS sales_count,
+  SUM(i.total_amount) AS revenue, ROUND(SUM(i.total_amount) * 100 / COUNT(*)) / 100 AS avg_sale,
+  COUNT(DISTINCT i.client_id) AS unique_clients, COALESCE(SUM(u.units), 0) AS units_sold
+FROM i LEFT JOIN u ON u.tenant_code = i.tenant_code AND u.sale_id = i.id
+GROUP BY ALL
+"""
+
+# DuckDB statement of sales_collection_stats' result (no date range).
+SALES_COLLECTION_STATS_SQL = """
+SELECT t.tenant_code, COUNT(i.id) AS total_sales,
+  COUNT(*) FILTER (WHERE i.payment_status = 'pagado') AS paid_count,
+  COUNT(*) FILTER (WHERE i.payment_status = 'pendiente') AS pending_count,
+  COUNT(*) FILTER (WHERE i.payment_status = 'parcial') AS partial_count,
+  COUNT(*) FILTER (WHERE i.payment_status = 'vencido') AS overdue_count,
+  SUM(i.total_amount) AS total_amount, SUM(i.subtotal) AS total_subtotal,
+  SUM(i.tax_amount) AS total_tax,
+  SUM(i.total_amount) FILTER (WHERE i.payment_status = 'pagado') AS collected,
+  SUM(i.total_amount) FILTER (WHERE i.payment_status IS NOT NULL
+                                AND i.payment_status <> 'pagado') AS uncollected,
+  ROUND(SUM(i.total_amount) * 100 / NULLIF(COUNT(i.id), 0)) / 100 AS avg_sale,
+  MAX(i.total_amount) AS max_sale, MIN(i.total_amount) AS min_sale,
+  COUNT(DISTINCT i.client_id) AS unique_clients
+FROM tenants t LEFT JOIN invoices i ON i.tenant_code = t.tenant_code
+WHERE t.active GROUP BY t.tenant_code
+"""

@@ -33,6 +33,16 @@ CASES = {
     "table_counts": (tenants.table_counts, tenants.TABLE_COUNTS_SQL),
     "tenant_usage": (tenants.tenant_usage, tenants.TENANT_USAGE_SQL),
     "insight_stats": (insights.insight_stats, insights.INSIGHT_STATS_SQL),
+    "sales_by_period": (sales.sales_by_period, sales.SALES_BY_PERIOD_SQL),
+    "sales_trend": (sales.sales_trend, sales.SALES_TREND_SQL),
+    "sales_collection_stats": (sales.sales_collection_stats, sales.SALES_COLLECTION_STATS_SQL),
+    "client_lifetime": (clients.client_lifetime, clients.CLIENT_LIFETIME_SQL),
+    "client_top_products": (clients.client_top_products, clients.CLIENT_TOP_PRODUCTS_SQL),
+    "inventory_turnover": (inventory.inventory_turnover, inventory.INVENTORY_TURNOVER_SQL),
+    "dormant_alerts": (inventory.dormant_alerts, inventory.DORMANT_ALERTS_SQL),
+    "overstock_alerts": (inventory.overstock_alerts, inventory.OVERSTOCK_ALERTS_SQL),
+    "cost_layers": (inventory.cost_layers, inventory.COST_LAYERS_SQL),
+    "high_movement_products": (inventory.high_movement_products, inventory.HIGH_MOVEMENT_PRODUCTS_SQL),
 }
 
 
