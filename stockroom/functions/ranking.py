@@ -128,3 +128,31 @@ def day_chunk(ts: Column, descending: bool = False) -> Column:
 def block_chunk(seq: Column, size: int = 4096) -> Column:
     """Chunk rows by blocks of ``size`` consecutive sequence numbers."""
     return F.floor(seq / F.lit(size))
+
+
+def previous_value(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str, chunk: Column
+) -> DataFrame:
+    """The ``value`` of the previous row of the same key, ordered ascending by the
+    ``order`` columns (NULL for the first row).
+
+    Computed per (key, chunk), with each chunk's first row taking the last value
+    of the key's previous chunk, so a hot key is not one window partition.
+    ``chunk`` must ascend with ``order``.
+    """
+    data = df.withColumn("_chunk", chunk)
+    inner = Window.partitionBy(*by, "_chunk").orderBy(*order)
+    data = data.withColumn("_prev_in_chunk", F.lag(value).over(inner)).withColumn(
+        "_first_in_chunk", F.row_number().over(inner) == 1
+    )
+    lasts = data.groupBy(*by, "_chunk").agg(
+        F.max_by(F.col(value), F.struct(*order)).alias("_last")
+    )
+    lasts = lasts.withColumn(
+        "_prev_chunk_last", F.lag("_last").over(Window.partitionBy(*by).orderBy("_chunk"))
+    ).drop("_last")
+    out = data.join(lasts, [*by, "_chunk"])
+    return out.withColumn(
+        name,
+        F.when(F.col("_first_in_chunk"), F.col("_prev_chunk_last")).otherwise(F.col("_prev_in_chunk")),
+    ).drop("_chunk", "_prev_in_chunk", "_first_in_chunk", "_prev_chunk_last")

@@ -57,3 +57,16 @@ def test_running_totals_equal_window_sums(spark):
     key = lambda r: (r.k, r.seq)
     assert {key(r): (r.incl, r.excl, r.n) for r in got.collect()} == {
         key(r): (r.incl, r.excl, r.n) for r in want.collect()}
+
+
+def test_previous_value_across_chunks(spark):
+    from stockroom.functions.ranking import previous_value
+
+    rng = random.Random(11)
+    rows = [("hot" if rng.random() < 0.6 else "b", i, rng.randint(0, 99)) for i in range(1500)]
+    df = spark.createDataFrame(rows, "k string, seq bigint, v int")
+    got = previous_value(df, ["k"], ["seq"], "v", "prev", F.floor(F.col("seq") / 50))
+    w = Window.partitionBy("k").orderBy("seq")
+    want = df.withColumn("prev", F.lag("v").over(w))
+    assert {(r.k, r.seq): r.prev for r in got.collect()} == {
+        (r.k, r.seq): r.prev for r in want.collect()}
