@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions import clock
 from stockroom.functions.exprs import eq
-from stockroom.functions.ranking import top_k
+from stockroom.functions.ranking import rank_all, top_k
 from stockroom.sources import tables
 
 
@@ -219,10 +219,8 @@ def insight_append(requests: DataFrame, stored: DataFrame, *, as_of=None) -> Dat
     ).withColumn("insight_id", F.concat(F.lit("ins_"), F.substring(F.sha2(key, 256), 1, 24)))
     req = req.join(stored.select("tenant_code", "insight_id"), ["tenant_code", "insight_id"], "left_anti")
     top = stored.groupBy("tenant_code").agg(F.max("id").alias("_max"))
-    w = Window.partitionBy("tenant_code").orderBy("seq")
-    req = req.join(top, "tenant_code", "left").withColumn(
-        "id", F.coalesce(F.col("_max"), F.lit(0)) + F.row_number().over(w)
-    )
+    req = rank_all(req.join(top, "tenant_code", "left"), ["tenant_code"], [F.col("seq")], "_new")
+    req = req.withColumn("id", F.coalesce(F.col("_max"), F.lit(0)) + F.col("_new"))
     return req.select(*stored.columns)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions import clock
+from stockroom.functions.ranking import rank_all
 from stockroom.sources import schemas, tables
 from stockroom.sources.sinks import RunFolder
 
@@ -156,9 +157,7 @@ def insert_new(
     req = req.withColumn("reason", reason)
     ok = with_defaults(req.filter(F.col("reason").isNull()), defaults)
     top = stored.groupBy("tenant_code").agg(F.max("id").alias("_max"))
-    w = Window.partitionBy("tenant_code").orderBy(order)
-    ok = ok.join(top, "tenant_code", "left").withColumn(
-        "id", F.coalesce(F.col("_max"), F.lit(0)) + F.row_number().over(w)
-    )
+    ok = rank_all(ok.join(top, "tenant_code", "left"), ["tenant_code"], [F.col(order)], "_new")
+    ok = ok.withColumn("id", F.coalesce(F.col("_max"), F.lit(0)) + F.col("_new"))
     cols = [c for c in stored.columns if c in ok.columns]
     return ok.select(*cols), req.filter(F.col("reason").isNotNull())
