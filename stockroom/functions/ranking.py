@@ -49,18 +49,18 @@ def rank_all(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: st
     ranged = pinned(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
+        .withColumn("_rk_mid", F.monotonically_increasing_id())
+        .withColumn("_rk_pid", F.shiftright(F.col("_rk_mid"), 33))
     )
-    runs = ranged.groupBy("_pid", *by).agg(
-        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
+    runs = ranged.groupBy("_rk_pid", *by).agg(
+        F.min("_rk_mid").alias("_rk_first"), F.count(F.lit(1)).alias("_rk_n")
     )
-    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    out = ranged.join(F.broadcast(runs), ["_pid", *by])
+    before = Window.partitionBy(*by).orderBy("_rk_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_rk_offset", F.coalesce(F.sum("_rk_n").over(before), F.lit(0))).drop("_rk_n")
+    out = ranged.join(F.broadcast(runs), ["_rk_pid", *by])
     return out.withColumn(
-        name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
-    ).drop("_mid", "_pid", "_first", "_offset")
+        name, (F.col("_rk_offset") + F.col("_rk_mid") - F.col("_rk_first") + 1).cast("int")
+    ).drop("_rk_mid", "_rk_pid", "_rk_first", "_rk_offset")
 
 
 def top_k(

@@ -149,10 +149,10 @@ def insert_new(
     """
     known = stored.select("tenant_code", natural_key).distinct()
     w_key = Window.partitionBy("tenant_code", natural_key).orderBy(order)
-    req = requests.withColumn("_first", F.row_number().over(w_key) == 1)
+    req = requests.withColumn("_first_request", F.row_number().over(w_key) == 1)
     req = req.join(known.withColumn("_known", F.lit(True)), ["tenant_code", natural_key], "left")
     reason = F.when(F.col(natural_key).isNull(), "missing_field").when(
-        F.col("_known").isNotNull() | ~F.col("_first"), "duplicate_key"
+        F.col("_known").isNotNull() | ~F.col("_first_request"), "duplicate_key"
     )
     req = req.withColumn("reason", reason)
     ok = with_defaults(req.filter(F.col("reason").isNull()), defaults)
