@@ -114,3 +114,44 @@ def test_results_do_not_depend_on_partitioning(spark, make_tables):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def _sale(i, client, day, lines=()):
+    return dict(tenant_code="acme", id=i, client_id=client, sale_date=day,
+                total_amount=D("100.00")), [
+        dict(tenant_code="acme", id=i * 10 + k, sale_id=i, product_id=p, quantity=q,
+             unit_price=D("1.00"), line_total=D(q)) for k, (p, q) in enumerate(lines)]
+
+
+def test_growing_products_rule(spark, make_tables):
+    months = {"apr": datetime(2025, 4, 10), "may": datetime(2025, 5, 10), "jun": datetime(2025, 6, 10)}
+    plan = {1: {"apr": 10, "may": 10, "jun": 15}, 2: {"jun": 20}, 3: {"apr": 10, "may": 10, "jun": 12},
+            4: {"apr": 3, "may": 3}, 5: {"apr": 10, "may": 10}}
+    invoices, lines, i = [], [], 0
+    for p, per_month in plan.items():
+        for m, q in per_month.items():
+            i += 1
+            inv, ls = _sale(i, 1, months[m], [(p, q)])
+            invoices.append(inv)
+            lines += ls
+    products = [dict(tenant_code="acme", id=p, current_stock=43) for p in plan]
+    root = make_tables(products=products, invoices=invoices, invoice_lines=lines + lines[:2])
+    (row,) = rules.rule_growing_products(spark, root).collect()
+    assert row.total_matches == 1
+    (ev,) = row.evidence
+    assert (ev.product_id, ev.growth, ev.stock_weeks) == (1, 50.0, round(43 / ((35 / 3) / 4.3), 1))
+
+
+def test_churn_risk_rule(spark, make_tables):
+    buyers = [dict(tenant_code="acme", id=c) for c in (1, 2, 3)]
+    invoices = []
+    for i, (c, d) in enumerate([(1, datetime(2025, 2, 1)), (1, datetime(2025, 3, 1)),
+                                (1, datetime(2025, 4, 1)), (2, datetime(2025, 2, 1)),
+                                (2, datetime(2025, 3, 1)), (2, datetime(2025, 6, 1)),
+                                (3, datetime(2025, 2, 1)), (3, datetime(2025, 3, 1))]):
+        invoices.append(_sale(i + 1, c, d)[0])
+    root = make_tables(buyers=buyers, invoices=invoices)
+    (row,) = rules.rule_churn_risk(spark, root).collect()
+    (ev,) = row.evidence
+    assert (row.total_matches, ev.client_id, ev.idle_days, ev.risk, row.revenue_at_risk) == (
+        1, 1, 91, "medium", D("300.00"))
