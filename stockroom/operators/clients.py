@@ -6,8 +6,6 @@ aggregate of invoices per client, computed with a single partial aggregation.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

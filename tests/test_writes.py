@@ -6,8 +6,6 @@ import os
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from conftest import data_root
 from stockroom.operators import changes
 from stockroom.sources import loads, quality
