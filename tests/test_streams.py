@@ -58,3 +58,12 @@ def test_recent_equal_batch(spark):
     want = {(r.tenant_code, r.id): (r.rank, r.match_count)
             for r in ranked.join(counts, "tenant_code").collect()}
     assert got == want
+
+
+def test_stats_and_recent_resume_from_checkpoint(spark, tmp_path):
+    s1 = sorted(streams.stream_insight_stats(spark, _data(), state_dir=str(tmp_path / "s")).collect())
+    s2 = sorted(streams.stream_insight_stats(spark, _data(), state_dir=str(tmp_path / "s")).collect())
+    assert s1 == s2 and s1
+    r1 = sorted(streams.stream_recent_insights(spark, _data(), state_dir=str(tmp_path / "r")).collect())
+    r2 = sorted(streams.stream_recent_insights(spark, _data(), state_dir=str(tmp_path / "r")).collect())
+    assert r1 == r2 and r1
