@@ -32,12 +32,9 @@ from pyspark.sql import functions as F
 def pinned(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder (a shared file system on
     a cluster) and cut its lineage, so every later use reads the same rows."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        sc.setCheckpointDir(configured)
+    from stockroom.sources.sinks import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

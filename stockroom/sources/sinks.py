@@ -10,30 +10,40 @@ materialised decision and a lost executor only recomputes from that file.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, also registered with the SparkContext.
+
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``; it
+    must be set.  Only a ``local`` master without one gets a fresh folder of its
+    own under the system temporary directory.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        configured = tempfile.mkdtemp(prefix="run-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
+
+
 def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     if out_dir:
         return out_dir.rstrip("/")
     configured = spark.conf.get("spark.stockroom.output.dir", None)
     if configured:
         return configured.rstrip("/")
-    checkpoint = None
-    try:
-        checkpoint = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        checkpoint = None
-    checkpoint = checkpoint or spark.conf.get("spark.checkpoint.dir", None)
-    if not checkpoint:
-        raise RuntimeError(
-            "No output location: set spark.stockroom.output.dir or spark.checkpoint.dir, "
-            "or pass out_dir"
-        )
-    return checkpoint.rstrip("/") + "/stockroom"
+    return checkpoint_root(spark).rstrip("/") + "/stockroom"
 
 
 class RunFolder:
