@@ -155,3 +155,26 @@ def test_churn_risk_rule(spark, make_tables):
     (ev,) = row.evidence
     assert (row.total_matches, ev.client_id, ev.idle_days, ev.risk, row.revenue_at_risk) == (
         1, 1, 91, "medium", D("300.00"))
+
+
+def test_overview_equals_its_parts(spark):
+    import os
+
+    from conftest import data_root
+    from stockroom.functions import clock
+    from stockroom.operators import inventory
+
+    src = os.path.join(data_root(), "sf0.001")
+    overview = {r.tenant_code: r for r in dashboards.dashboard_overview(spark, src).collect()}
+    recent = {r.tenant_code: r for r in
+              sales.sales_stats(spark, src, date_from=clock.days_before(None, 30)).collect()}
+    low = {r.tenant_code: r["count"] for r in
+           products.product_low_stock(spark, src).groupBy("tenant_code").count().collect()}
+    overdue = {r.tenant_code: r["count"] for r in
+               clients.overdue_clients(spark, src).groupBy("tenant_code").count().collect()}
+    for code, row in overview.items():
+        assert row.sales_30d == recent[code].total_sales
+        assert row.low_stock_products == low.get(code, 0)
+        assert row.overdue_clients == overdue.get(code, 0)
+    totals = {r.tenant_code: r.total_alerts for r in inventory.inventory_alert_summary(spark, src).collect()}
+    assert set(totals) == set(overview)
