@@ -207,13 +207,19 @@ def receipt_layers(spark, data_dir, products: DataFrame) -> DataFrame:
     )
 
 
-def fifo_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def fifo_valuation(spark: SparkSession, data_dir: str, *, method: str = "fifo") -> DataFrame:
     """First-in-first-out value of each active product's stock.
 
     The stock on hand is taken to be the newest units received: walking receipt
     layers from newest, each covers what is still uncovered; units beyond all
     layers are valued at the product's cost price.
+
+    ``method='as_written'`` reproduces the source system's own valuation instead:
+    it keeps only layers whose running units (newest first, inclusive) exceed
+    total received minus stock, and values units beyond the layers at 0.
     """
+    if method not in ("fifo", "as_written"):
+        raise ValueError("method must be 'fifo' or 'as_written'")
     products = _active_products(spark, data_dir)
     layers = receipt_layers(spark, data_dir, products)
     # Units received by newer layers, per product (parallel even for a hot product).
@@ -228,6 +234,13 @@ def fifo_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("quantity").cast("bigint"),
         F.greatest(F.lit(0).cast("bigint"), F.col("current_stock") - F.col("newer")),
     )
+    if method == "as_written":
+        kept = (F.col("newer") + F.col("quantity")) > (F.col("_received") - F.col("current_stock"))
+        layers = layers.join(
+            layers.groupBy("tenant_code", "product_id").agg(F.sum("quantity").alias("_received")),
+            ["tenant_code", "product_id"],
+        )
+        covered = F.when(kept, covered).otherwise(F.lit(0).cast("bigint"))
     per_product = (
         layers.withColumn("covered", covered)
         .groupBy("tenant_code", "product_id")
@@ -240,6 +253,7 @@ def fifo_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     df = products.join(per_product, ["tenant_code", "id"], "left")
     stock = F.col("current_stock")
     beyond = F.greatest(F.lit(0).cast("bigint"), stock - F.col("_layer_units"))
+    beyond_value = F.coalesce(beyond.cast("decimal(20,0)") * F.col("cost_price"), F.lit(0))
     fifo = (
         F.when(stock <= 0, F.lit(0))
         .when(
@@ -248,7 +262,7 @@ def fifo_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .otherwise(
             F.coalesce(F.col("_layer_value"), F.lit(0))
-            + F.coalesce(beyond.cast("decimal(20,0)") * F.col("cost_price"), F.lit(0))
+            + (beyond_value if method == "fifo" else F.lit(0))
         )
     )
     df = df.withColumns(
@@ -265,18 +279,33 @@ def fifo_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cost_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipt layers still holding stock, oldest kept first, per product."""
+def cost_layers(spark: SparkSession, data_dir: str, *, keep: str = "oldest") -> DataFrame:
+    """Receipt layers still holding stock per product, numbered oldest first.
+
+    ``keep='oldest'`` fills the stock from the oldest layers (the source system's
+    own rule); ``keep='newest'`` fills it from the newest, as FIFO valuation does.
+    """
+    if keep not in ("oldest", "newest"):
+        raise ValueError("keep must be 'oldest' or 'newest'")
     products = tables(spark, data_dir).scoped("products")
     layers = receipt_layers(spark, data_dir, products)
+    oldest = [F.col("created_at"), F.col("movement_id")]
     layers = running_totals(
-        layers,
-        ["tenant_code", "product_id"],
-        [F.col("created_at"), F.col("movement_id")],
-        {"earlier": (F.col("quantity").cast("bigint"), False),
-         "layer_no": (F.lit(1).cast("bigint"), True)},
-        day_chunk(F.col("created_at")),
+        layers, ["tenant_code", "product_id"], oldest,
+        {"layer_no": (F.lit(1).cast("bigint"), True)}, day_chunk(F.col("created_at")),
     )
+    if keep == "oldest":
+        layers = running_totals(
+            layers, ["tenant_code", "product_id"], oldest,
+            {"earlier": (F.col("quantity").cast("bigint"), False)}, day_chunk(F.col("created_at")),
+        )
+    else:
+        layers = running_totals(
+            layers, ["tenant_code", "product_id"],
+            [F.col("created_at").desc(), F.col("movement_id").desc()],
+            {"earlier": (F.col("quantity").cast("bigint"), False)},
+            day_chunk(F.col("created_at"), descending=True),
+        )
     df = layers.withColumns(
         {
             "layer_no": F.col("layer_no").cast("int"),
@@ -298,9 +327,9 @@ def cost_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cost_layer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost layers rolled up per product and per tenant (grouping sets)."""
-    layers = cost_layers(spark, data_dir)
+def cost_layer_rollup(spark: SparkSession, data_dir: str, *, keep: str = "oldest") -> DataFrame:
+    """Cost layers rolled up per product and per tenant."""
+    layers = cost_layers(spark, data_dir, keep=keep)
     stock = tables(spark, data_dir).scoped("products").select(
         "tenant_code", F.col("id").alias("product_id"), "current_stock"
     )

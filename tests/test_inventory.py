@@ -67,3 +67,22 @@ def test_inventory_status_at_maximum(spark, make_tables):
     root = make_tables(products=products)
     (row,) = inventory.inventory_summary(spark, root).collect()
     assert row.stock_status == "sobrestockado"
+
+
+def test_fifo_as_written_and_newest_layers(spark, make_tables):
+    stocks = {1: 0, 2: 5, 3: 15, 4: 30, 5: 40}
+    products = [dict(tenant_code="acme", id=p, current_stock=s, cost_price=D("4.00"))
+                for p, s in stocks.items()]
+    products.append(dict(tenant_code="acme", id=6, current_stock=5, cost_price=D("4.00")))
+    moves = []
+    for p in stocks:
+        moves += _layers(p, p * 10)
+    root = make_tables(products=products, inventory_movements=moves)
+    got = {r.id: r.fifo_value for r in
+           inventory.fifo_valuation(spark, root, method="as_written").collect()}
+    assert got == {1: D("0.00"), 2: D("0.00"), 3: D("10.00"), 4: D("60.00"),
+                   5: D("60.00"), 6: D("20.00")}
+    newest = {(r.level, r.product_id): r.total_value
+              for r in inventory.cost_layer_rollup(spark, root, keep="newest").collect()}
+    assert newest[("product", 3)] == D("40.00")
+    assert newest[("product", 2)] == D("15.00")
