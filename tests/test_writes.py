@@ -123,3 +123,16 @@ def test_combined_change_job_matches_single_rules(spark, make_tables):
     got = {r.seq: (r.accepted, r.reason) for r in changes.change_requests_apply(spark, root).collect()}
     assert got == {1: (True, None), 2: (True, None), 3: (False, "not_found"), 4: (True, None),
                    5: (False, "unsupported")}
+
+
+def test_legacy_cancel_refuses_paid(spark, make_tables):
+    invoices = [dict(tenant_code="acme", id=1, payment_status="pagado"),
+                dict(tenant_code="acme", id=2, payment_status="pendiente")]
+    log = [_change(1, "sale", "cancel", 1, reason="r"), _change(2, "sale", "cancel", 2, reason="r")]
+    root = make_tables(invoices=invoices, change_requests=log,
+                       products=[dict(tenant_code="acme", id=1)])
+    live = {r.seq: r.reason for r in changes.sales_cancel(spark, root).collect()}
+    legacy = {r.seq: r.reason for r in changes.sales_cancel(spark, root, legacy=True,
+                                                            movement_cost="cost_price").collect()}
+    assert live == {1: None, 2: None}
+    assert legacy == {1: "paid", 2: None}
