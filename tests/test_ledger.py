@@ -125,3 +125,14 @@ def test_sales_post_vat_example(spark, make_tables):
     root = make_tables(products=products, buyers=buyers, order_requests=orders)
     (row,) = ledger.sales_post_vat(spark, root).collect()
     assert (row.subtotal, row.tax_amount, row.total_amount) == (D("25.00"), D("4.00"), D("29.00"))
+
+
+def test_legacy_movements(spark, make_tables):
+    products = [dict(tenant_code="acme", id=1, current_stock=10),
+                dict(tenant_code="acme", id=2, current_stock=10, active=False)]
+    reqs = [_mreq(1, 1, "ajuste", -3), _mreq(2, 2, "salida", 1), _mreq(3, 1, "salida", 4)]
+    root = make_tables(products=products, movement_requests=reqs)
+    got = {r.seq: (r.accepted, r.reason, r.new_stock)
+           for r in ledger.movement_decisions(spark, root, legacy=True).collect()}
+    assert got == {1: (False, "bad_type", None), 2: (False, "inactive_product", None),
+                   3: (True, None, 6)}
