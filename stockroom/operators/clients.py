@@ -109,14 +109,16 @@ def client_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_search(
-    spark: SparkSession, data_dir: str, *, term: str = "bodega", limit: int = 20
+    spark: SparkSession, data_dir: str, *, term: str = "bodega", limit: int = 20,
+    legacy: bool = False,
 ) -> DataFrame:
-    """Active clients matching a term (ILIKE) on name, code, contact, city or email."""
+    """Active clients matching a term (ILIKE) on name, code, contact, city or email
+    (``legacy=True``: state instead of email)."""
     pattern = f"%{term}%"
     df = tables(spark, data_dir).scoped("buyers").filter(F.col("active"))
     name_hit = F.coalesce(F.col("business_name").ilike(pattern), F.lit(False))
     hit = name_hit
-    for c in ("client_code", "contact_person", "city", "email"):
+    for c in ("client_code", "contact_person", "city", "state" if legacy else "email"):
         hit = hit | F.coalesce(F.col(c).ilike(pattern), F.lit(False))
     df = df.filter(hit).withColumn("hit_class", F.when(name_hit, 1).otherwise(2))
     df = top_k(
@@ -334,9 +336,16 @@ def client_risk(spark: SparkSession, data_dir: str, *, as_of=None, days: int = 9
 
 
 def client_top_products(
-    spark: SparkSession, data_dir: str, *, as_of=None, days: int = 90, k: int = 5
+    spark: SparkSession, data_dir: str, *, as_of=None, days: int = 90, k: int = 5,
+    legacy: bool = False,
 ) -> DataFrame:
-    """Per client the products it spent most on in the recent window."""
+    """Per client the products it spent most on in the recent window.
+
+    ``legacy=True`` gives the older report: the top 10, with distinct orders and
+    the mean unit price added.
+    """
+    if legacy and k == 5:
+        k = 10
     t = tables(spark, data_dir)
     start = clock.days_before(as_of, days)
     invoices = t.scoped("invoices").filter(F.col("sale_date") >= clock.ts(start)).select(
@@ -347,6 +356,8 @@ def client_top_products(
         F.count(F.lit(1)).alias("purchase_count"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("line_total").cast(MONEY).alias("total_spent"),
+        F.count_distinct("sale_id").alias("order_count"),
+        money(F.try_divide(F.sum("unit_price"), F.count("unit_price"))).alias("avg_unit_price"),
     )
     products = t.scoped("products").select(
         "tenant_code", F.col("id").alias("product_id"), "name", "category", "brand"
@@ -355,9 +366,10 @@ def client_top_products(
     df = top_k(
         df, ["tenant_code", "client_id"], [F.col("total_spent").desc(), F.col("product_id")], k
     )
+    extra = ["order_count", "avg_unit_price"] if legacy else []
     return df.select(
         "tenant_code", "client_id", "product_id", "name", "category", "brand",
-        "purchase_count", "total_quantity", "total_spent", "rank",
+        "purchase_count", "total_quantity", "total_spent", *extra, "rank",
     )
 
 
