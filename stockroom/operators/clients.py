@@ -130,8 +130,9 @@ def client_search(
     )
 
 
-def client_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per active tenant client counts by status and type, distinct places, mean terms."""
+def client_stats(spark: SparkSession, data_dir: str, *, legacy: bool = False) -> DataFrame:
+    """Per active tenant client counts by status and type, distinct places, mean terms
+    (``legacy=True``: mean payment terms rounded to whole days, as the older report)."""
     t = tables(spark, data_dir)
     agg = t.scoped("buyers").groupBy("tenant_code").agg(
         F.count(F.lit(1)).alias("total_clients"),
@@ -152,7 +153,7 @@ def client_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "tenant_code",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
         money(F.try_divide(F.col("_credit_sum"), F.col("_credit_n"))).alias("avg_credit_limit"),
-        F.round(F.col("_terms"), 2).alias("avg_payment_terms"),
+        F.round(F.col("_terms"), 0 if legacy else 2).alias("avg_payment_terms"),
     )
 
 
