@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stockroom.llm.texts import WordTable, map_texts, read_table
+from stockroom.llm.texts import WordTable, map_texts, read_table, small
 
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
@@ -72,9 +72,9 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add ``text``, decoded from ``ids``, to rows of encoded texts; NULL ids give an empty text."""
     def run(batches):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        for batch in batches:
+        for batch in small(batches):
             ids = batch.column(batch.schema.get_field_index("ids"))
-            texts = [pieces.decode(x.values.to_pylist()) if x.is_valid and len(x) else "" for x in ids]
+            texts = [pieces.decode(x.as_py()) if x.is_valid and len(x) else "" for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "text"])
 

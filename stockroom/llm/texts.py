@@ -15,7 +15,7 @@ from stockroom.sources.sinks import RunFolder
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Distinct words whose values a task keeps; further words are worked out each time.
-WORD_TABLE = 500_000
+WORD_TABLE = 300_000
 
 _ARROW = {
     T.LongType(): pa.int64(),
@@ -66,6 +66,13 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return RunFolder(df.sparkSession, job).write(df, "rows", partition_by=())
 
 
+def small(batches):
+    """Arrow batches cut to a few hundred rows, which bounds what a task holds of long texts."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, 500):
+            yield batch.slice(i, 500)
+
+
 def map_texts(documents: DataFrame, start, schema: str, binary: bool = False) -> DataFrame:
     """Apply a function to every whole text; returns ``doc_id`` and the function's values.
 
@@ -80,7 +87,7 @@ def map_texts(documents: DataFrame, start, schema: str, binary: bool = False) ->
 
     def run(batches):
         apply = start()
-        for batch in batches:
+        for batch in small(batches):
             texts = batch.column(1).cast(pa.binary()) if binary else batch.column(1)
             rows = [apply(t.as_py() or empty) for t in texts]
             columns = zip(*rows) if rows else ([] for _ in kinds)
