@@ -90,7 +90,8 @@ def running_totals(
 
     ``totals`` maps an output name to (value, inclusive): inclusive sums include the
     row itself, exclusive ones only the rows before it.  ``chunk`` is a column whose
-    ascending order agrees with ``order`` (rows of an earlier chunk come first).
+    ascending order agrees with ``order`` (rows of an earlier chunk come first); it
+    and the keys must not be NULL.
     Sums run inside each (key, chunk) and each chunk adds the totals of the key's
     earlier chunks, so one key's rows are spread over as many tasks as it has
     chunks instead of landing in one.
@@ -117,14 +118,17 @@ def running_totals(
 
 
 def day_chunk(ts: Column, descending: bool = False) -> Column:
-    """Chunk rows by calendar day of a timestamp (negated for a descending order)."""
-    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
+    """Chunk rows by calendar day of a timestamp (negated for a descending order).
+
+    Rows without a time form the oldest chunk, where the order of rows puts them too.
+    """
+    days = F.coalesce(F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")), F.lit(-10_000_000))
     return -days if descending else days
 
 
 def block_chunk(seq: Column, size: int = 4096) -> Column:
-    """Chunk rows by blocks of ``size`` consecutive sequence numbers."""
-    return F.floor(seq / F.lit(size))
+    """Chunk rows by blocks of ``size`` consecutive sequence numbers; NULL comes first."""
+    return F.coalesce(F.floor(seq / F.lit(size)), F.lit(-1))
 
 
 def previous_value(

@@ -290,7 +290,7 @@ def client_activity(spark: SparkSession, data_dir: str, *, as_of=None, days: int
     df = activity_figures(spark, data_dir, as_of, days)
     rate = F.when(
         F.col("total_sales") > 0,
-        whole(F.col("paid_sales").cast("double") / F.col("total_sales") * 100),
+        whole(F.col("paid_sales").cast("double") * 100 / F.col("total_sales")),
     ).otherwise(0)
     return df.withColumn("payment_rate", rate.cast("int"))
 
@@ -337,16 +337,16 @@ def client_risk(spark: SparkSession, data_dir: str, *, as_of=None, days: int = 9
 
 
 def client_top_products(
-    spark: SparkSession, data_dir: str, *, as_of=None, days: int = 90, k: int = 5,
+    spark: SparkSession, data_dir: str, *, as_of=None, days: int = 90, k: int | None = None,
     legacy: bool = False,
 ) -> DataFrame:
-    """Per client the products it spent most on in the recent window.
+    """Per client the ``k`` products (5 by default) it spent most on in the recent window.
 
-    ``legacy=True`` gives the older report: the top 10, with distinct orders and
-    the mean unit price added.
+    ``legacy=True`` gives the older report: the top 10 by default, with distinct orders
+    and the mean unit price added.
     """
-    if legacy and k == 5:
-        k = 10
+    if k is None:
+        k = 10 if legacy else 5
     t = tables(spark, data_dir)
     start = clock.days_before(as_of, days)
     invoices = t.scoped("invoices").filter(F.col("sale_date") >= clock.ts(start)).select(
@@ -472,7 +472,35 @@ def client_insert(requests: DataFrame, stored: DataFrame) -> tuple[DataFrame, Da
     """
     from stockroom.sources.loads import BUYER_DEFAULTS, insert_new
 
-    return insert_new(requests, stored, "client_code", BUYER_DEFAULTS)
+    return insert_new(requests, stored, "client_code", BUYER_DEFAULTS, required=("business_name",))
+
+
+def receivables_ageing(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFrame:
+    """Per client the open invoice amounts by how many days they are past due.
+
+    Open invoices are pending, part-paid or overdue; their totals count in full.  Clients
+    that are inactive or not on file are listed too, the latter without a name.
+    """
+    t = tables(spark, data_dir)
+    late = F.datediff(clock.dt(clock.today(as_of)), F.col("due_date"))
+    buckets = {
+        "not_due": late <= 0,
+        "late_1_30": late.between(1, 30),
+        "late_31_60": late.between(31, 60),
+        "late_61_90": late.between(61, 90),
+        "late_over_90": late > 90,
+        "no_due_date": F.col("due_date").isNull(),
+    }
+    amount = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
+    open_invoices = t.scoped("invoices", where=F.col("payment_status").isin("pendiente", "parcial", "vencido"))
+    sums = open_invoices.groupBy("tenant_code", "client_id").agg(
+        F.count("*").alias("open_invoices"), amount("total_amount").alias("total_open"),
+        *(amount(F.when(c, F.col("total_amount"))).alias(n) for n, c in buckets.items()),
+        F.min("due_date").alias("oldest_due_date"),
+    )
+    names = t.scoped("buyers").select("tenant_code", F.col("id").alias("client_id"), "business_name")
+    return sums.join(names, ["tenant_code", "client_id"], "left").select(
+        "tenant_code", "client_id", "business_name", "open_invoices", "total_open", *buckets, "oldest_due_date")
 
 
 # DuckDB statement of client_sales_summary's result.

@@ -216,7 +216,7 @@ def insight_append(requests: DataFrame, stored: DataFrame, *, as_of=None) -> Dat
             requests = requests.withColumn(col, F.lit(None).cast(stored.schema[col].dataType))
     req = requests.withColumns(
         {c: F.coalesce(F.col(c), v) if c in requests.columns else v for c, v in defaults.items()}
-    ).withColumn("insight_id", F.concat(F.lit("ins_"), F.substring(F.sha2(key, 256), 1, 24)))
+    ).withColumn("insight_id", F.concat(F.lit("ins_"), F.sha2(key, 256)))
     req = req.join(stored.select("tenant_code", "insight_id"), ["tenant_code", "insight_id"], "left_anti")
     top = stored.groupBy("tenant_code").agg(F.max("id").alias("_max"))
     req = rank_all(req.join(top, "tenant_code", "left"), ["tenant_code"], [F.col("seq")], "_new")

@@ -87,7 +87,8 @@ def _document_number(spark, data_dir, df: DataFrame) -> DataFrame:
         "tenant_code", F.col("id").alias("_sale_id"), F.col("sale_number").alias("_sale_number")
     )
     is_sale = F.col("reference_type") == "venta"
-    df = df.withColumn("_sale_id", F.when(is_sale, F.col("reference_id")))
+    # Other rows get a key that no invoice has, each its own, so that they spread over tasks.
+    df = df.withColumn("_sale_id", F.when(is_sale, F.col("reference_id")).otherwise(-1 - F.col("id")))
     df = df.join(invoices, ["tenant_code", "_sale_id"], "left")
     doc = F.when(is_sale, F.col("_sale_number")).when(
         (F.col("reference_type") == "compra") & F.col("reference_id").isNotNull(),
@@ -290,16 +291,13 @@ def cost_layers(spark: SparkSession, data_dir: str, *, keep: str = "oldest") ->
     products = tables(spark, data_dir).scoped("products")
     layers = receipt_layers(spark, data_dir, products)
     oldest = [F.col("created_at"), F.col("movement_id")]
+    totals = {"layer_no": (F.lit(1).cast("bigint"), True)}
+    if keep == "oldest":
+        totals["earlier"] = (F.col("quantity").cast("bigint"), False)
     layers = running_totals(
-        layers, ["tenant_code", "product_id"], oldest,
-        {"layer_no": (F.lit(1).cast("bigint"), True)}, day_chunk(F.col("created_at")),
+        layers, ["tenant_code", "product_id"], oldest, totals, day_chunk(F.col("created_at")),
     )
-    if keep == "oldest":
-        layers = running_totals(
-            layers, ["tenant_code", "product_id"], oldest,
-            {"earlier": (F.col("quantity").cast("bigint"), False)}, day_chunk(F.col("created_at")),
-        )
-    else:
+    if keep == "newest":
         layers = running_totals(
             layers, ["tenant_code", "product_id"],
             [F.col("created_at").desc(), F.col("movement_id").desc()],
@@ -591,11 +589,33 @@ def shortage_alerts(spark: SparkSession, data_dir: str, *, limit: int = 20) -> D
     )
 
 
+def stock_cover_forecast(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFrame:
+    """Days until each active product runs out at its mean daily outflow of 30 and 90 days.
+
+    Empty stock covers 0 days; stock without outflow has no end and gives NULL.
+    """
+    out = F.abs(F.col("quantity").cast("bigint"))
+    ledger = tables(spark, data_dir).scoped("inventory_movements", where=(F.col("movement_type") == OUT) & (
+        F.col("created_at") >= clock.ts(clock.days_before(as_of, 90))))
+    recent = F.col("created_at") >= clock.ts(clock.days_before(as_of, 30))
+    flows = ledger.groupBy("tenant_code", F.col("product_id").alias("id")).agg(
+        F.sum(F.when(recent, out)).alias("_30"), F.sum(out).alias("_90"))
+    df = _active_products(spark, data_dir).join(flows, ["tenant_code", "id"], "left").fillna(0, ["_30", "_90"])
+    # Whole numbers round exactly: a / b to the nearest is (2a + b) div 2b.
+    daily = lambda n: (F.expr(f"(200 * _{n} + {n}) div {2 * n}").cast("decimal(25,2)") / 100).cast("decimal(25,2)")
+    cover = lambda n: F.when(F.col("current_stock") <= 0, F.lit(0)).when(
+        F.col(f"_{n}") > 0, F.expr(f"(2L * current_stock * {n} + _{n}) div (2 * _{n})")).cast("bigint")
+    return df.select(
+        "tenant_code", "id", "sku", "name", "current_stock",
+        *(daily(n).alias(f"daily_outflow_{n}") for n in (30, 90)), *(cover(n).alias(f"cover_days_{n}") for n in (30, 90)))
+
+
 def dormant_matches(spark, data_dir, as_of=None, idle_days: int = 60) -> DataFrame:
     """Stocked active products with no movement since ``today - idle_days``."""
     today = clock.today(as_of)
+    # Copies of a row do not change the latest time, so the raw ledger serves.
     last = (
-        _ledger(spark, data_dir)
+        tables(spark, data_dir).raw("inventory_movements")
         .groupBy("tenant_code", F.col("product_id").alias("id"))
         .agg(F.max("created_at").alias("_last"))
     )

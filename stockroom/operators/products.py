@@ -178,7 +178,7 @@ def product_insert(requests: DataFrame, stored: DataFrame) -> tuple[DataFrame, D
     """
     from stockroom.sources.loads import PRODUCT_DEFAULTS, insert_new
 
-    return insert_new(requests, stored, "sku", PRODUCT_DEFAULTS)
+    return insert_new(requests, stored, "sku", PRODUCT_DEFAULTS, required=("name", "selling_price"))
 
 
 # DuckDB statement of product_stats' result.

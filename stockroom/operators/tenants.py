@@ -92,9 +92,9 @@ def tenant_registry(registry: DataFrame, requests: DataFrame, *, as_of=None) ->
 
     ``requests`` has ``seq``, ``action`` ('create' or 'deactivate'), ``tenant_code`` and
     optional registry columns.  A create needs a new code matching ``^[a-z0-9_]+$``
-    and takes plan defaults; a deactivate is a soft delete of a known code.  Returns
-    the registry after the requests, ranked newest first, with each request's outcome
-    in ``last_request``/``last_outcome`` for the codes it touched.
+    and takes plan defaults; a deactivate is a soft delete of a code
+    that is known when its turn comes: one before the code's creation has no effect.
+    Returns the registry after the requests, ranked newest first.
     """
     from pyspark.sql import Window
 
@@ -126,8 +126,13 @@ def tenant_registry(registry: DataFrame, requests: DataFrame, *, as_of=None) ->
             cols[c] = F.lit(None)
     added = added.select(*[v.cast(registry.schema[c].dataType).alias(c) for c, v in cols.items()])
     merged = registry.unionByName(added)
-    off = requests.filter(F.col("action") == "deactivate").select("tenant_code").distinct().withColumn(
-        "_off", F.lit(True)
+    since = known.select("tenant_code", F.lit(None).cast("bigint").alias("_since")).unionByName(
+        ok.select("tenant_code", F.col("seq").alias("_since"))
+    )
+    off = (
+        requests.filter(F.col("action") == "deactivate").join(since, "tenant_code")
+        .filter(F.col("_since").isNull() | (F.col("seq") > F.col("_since")))
+        .select("tenant_code").distinct().withColumn("_off", F.lit(True))
     )
     merged = merged.join(off, "tenant_code", "left").withColumns(
         {

@@ -8,6 +8,7 @@ with the same clock finds every id already stored and appends nothing.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
@@ -62,18 +63,26 @@ def rule_findings(spark: SparkSession, data_dir: str, as_of=None,
     for p in parts[1:]:
         out = out.unionByName(p)
     key = F.concat_ws("|", F.col("tenant_code"), F.col("rule"), F.lit(stamp))
-    return out.withColumn("insight_id", F.concat(F.lit("ins_"), F.substring(F.sha2(key, 256), 1, 24)))
+    return out.withColumn("insight_id", F.concat(F.lit("ins_"), F.sha2(key, 256)))
 
 
-def store_path(spark: SparkSession, out_dir: str | None = None) -> str:
-    return f"{output_root(spark, out_dir)}/insight_store"
+def store_path(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Folder of the findings appended for the tables of ``data_dir``.
+
+    It lies in ``out_dir``, else in ``spark.stockroom.output.dir``, else in the folder that
+    ``spark.checkpoint.dir`` names, so that later sessions find it.
+    """
+    root = out_dir or spark.conf.get("spark.stockroom.output.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None) or output_root(spark)
+    tables_id = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()
+    return f"{root.rstrip('/')}/insight_store/{tables_id}"
 
 
 def insight_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored insights plus every insight appended by earlier runs."""
     base = tables(spark, data_dir).clean("insights")
     try:
-        extra = spark.read.schema(schemas.ddl("insights")).parquet(store_path(spark, out_dir))
+        extra = spark.read.schema(schemas.ddl("insights")).parquet(store_path(spark, data_dir, out_dir))
         extra = extra.select(*base.columns)
     except AnalysisException:
         return base
@@ -91,16 +100,14 @@ def insights_generate_all(
 ) -> DataFrame:
     """Run the rules for every tenant and append new findings to the store."""
     fams = tuple(families) + (("legacy",) if legacy else ())
-    found = rule_findings(spark, data_dir, as_of, fams)
+    run = RunFolder(spark, "insights_generate_all", out_dir)
+    # Written first: the rules run once, and the ids are then compared with the store.
+    found = run.write(rule_findings(spark, data_dir, as_of, fams), "findings")
     store = insight_store(spark, data_dir, out_dir)
     known = store.select("tenant_code", "insight_id", F.lit(True).alias("_known")).distinct()
-    found = found.join(F.broadcast(known.join(found.select("tenant_code", "insight_id"),
-                                              ["tenant_code", "insight_id"], "left_semi")),
-                       ["tenant_code", "insight_id"], "left").withColumn(
-        "appended", F.col("_known").isNull()
-    ).drop("_known")
-    run = RunFolder(spark, "insights_generate_all", out_dir)
-    found = run.write(found, "findings")
+    found = found.join(known, ["tenant_code", "insight_id"], "left").withColumn(
+        "appended", F.col("_known").isNull()).drop("_known")
+    found = run.write(found, "compared")
     now = clock.ts(clock.parse_as_of(as_of))
     new = found.filter(F.col("appended"))
     top = store.groupBy("tenant_code").agg(F.max("id").alias("_max"))
@@ -116,7 +123,7 @@ def insights_generate_all(
         F.lit("generated").alias("status"), "data", "expires_at", F.lit(True).alias("is_active"),
         now.alias("created_at"), now.alias("updated_at"),
     )
-    rows.write.mode("append").partitionBy("tenant_code").parquet(store_path(spark, out_dir))
+    rows.write.mode("append").partitionBy("tenant_code").parquet(store_path(spark, data_dir, out_dir))
     return found.select(
         "tenant_code", "rule", "insight_id", "insight_type", "priority", "total_matches", "appended"
     )

@@ -140,22 +140,33 @@ def tenant_purge(
 
 
 def insert_new(
-    requests: DataFrame, stored: DataFrame, natural_key: str, defaults: dict, order: str = "seq"
+    requests: DataFrame, stored: DataFrame, natural_key: str, defaults: dict, order: str = "seq",
+    required: tuple[str, ...] = (), as_of=None,
 ) -> tuple[DataFrame, DataFrame]:
     """Insert requests whose natural key is unknown; (accepted rows, rejected requests).
 
-    New ids are the tenant's highest id plus the request's rank; among requests for
-    the same new key the first in ``order`` wins.
+    New ids are the tenant's highest id plus the request's rank; among complete requests
+    for the same new key the first in ``order`` wins.  A request is incomplete if its key or
+    a ``required`` field is missing or empty.  New rows are created at ``as_of`` unless the
+    request gives a time.
     """
+    missing = F.lit(False)
+    for field in (natural_key, *required):
+        value = F.col(field) if field in requests.columns else F.lit(None)
+        missing = missing | F.coalesce(F.trim(value.cast("string")) == "", F.lit(True))
+    requests = requests.withColumn("_missing", missing)
     known = stored.select("tenant_code", natural_key).distinct()
-    w_key = Window.partitionBy("tenant_code", natural_key).orderBy(order)
+    w_key = Window.partitionBy("tenant_code", natural_key, "_missing").orderBy(order)
     req = requests.withColumn("_first_request", F.row_number().over(w_key) == 1)
     req = req.join(known.withColumn("_known", F.lit(True)), ["tenant_code", natural_key], "left")
-    reason = F.when(F.col(natural_key).isNull(), "missing_field").when(
+    reason = F.when(F.col("_missing"), "missing_field").when(
         F.col("_known").isNotNull() | ~F.col("_first_request"), "duplicate_key"
     )
     req = req.withColumn("reason", reason)
     ok = with_defaults(req.filter(F.col("reason").isNull()), defaults)
+    now = clock.ts(clock.parse_as_of(as_of))
+    for stamp in {"created_at", "updated_at"} & set(stored.columns):
+        ok = ok.withColumn(stamp, F.coalesce(F.col(stamp), now) if stamp in ok.columns else now)
     top = stored.groupBy("tenant_code").agg(F.max("id").alias("_max"))
     ok = rank_all(ok.join(top, "tenant_code", "left"), ["tenant_code"], [F.col(order)], "_new")
     ok = ok.withColumn("id", F.coalesce(F.col("_max"), F.lit(0)) + F.col("_new"))

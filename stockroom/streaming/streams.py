@@ -16,8 +16,8 @@ ledger holds one (balance, last seq) pair per product.
 from __future__ import annotations
 
 import os
+import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -82,12 +82,13 @@ def stream_insight_feed(
 
 
 def _epoch_writer(path: str):
+    """Write each attempt at an epoch to a folder of its own.
+
+    An epoch is repeated after a restart unless its first attempt ended, so the latest
+    attempt is whole, whatever a crash left of the ones before.
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        try:
-            batch.write.mode("errorifexists").parquet(f"{path}/epoch={epoch_id}")
-        except AnalysisException:
-            # The epoch was committed before a restart; its content is the same.
-            pass
+        batch.write.parquet(f"{path}/epoch={epoch_id}/attempt={time.time_ns()}")
 
     return write
 
@@ -124,8 +125,8 @@ def stream_insight_stats(
     )
     _run(q)
     totals = spark.read.parquet(f"{base}/totals")
-    last = totals.agg(F.max("epoch").alias("epoch"))
-    df = totals.join(F.broadcast(last), "epoch")
+    last = totals.agg(F.max(F.struct("epoch", "attempt")).alias("last")).select("last.*")
+    df = totals.join(F.broadcast(last), ["epoch", "attempt"])
     return df.select(
         "tenant_code", "total", "critical", "high", "medium", "low",
         (F.col("total") - F.col("critical") - F.col("high") - F.col("medium") - F.col("low"))
@@ -173,8 +174,9 @@ def stream_recent_insights(
     )
     _run(q)
     rows = spark.read.parquet(f"{base}/buffers")
-    newest = rows.groupBy("tenant_code").agg(F.max("epoch").alias("epoch"))
-    kept = rows.join(newest, ["tenant_code", "epoch"]).drop("epoch")
+    newest = rows.groupBy("tenant_code").agg(F.max(F.struct("epoch", "attempt")).alias("last"))
+    newest = newest.select("tenant_code", "last.*")
+    kept = rows.join(newest, ["tenant_code", "epoch", "attempt"]).drop("epoch", "attempt")
     if priority is not None:
         kept = kept.filter(F.col("priority") == priority)
     counts = kept.groupBy("tenant_code").agg(F.count(F.lit(1)).alias("match_count"))
