@@ -22,6 +22,8 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au",
 }
 LANGUAGES = tuple(COMMON_WORDS)
+#: Language of a text that holds no common word; its characters are compared with all texts.
+UNKNOWN = "none"
 #: Symbols that clean prose hardly holds.
 SYMBOLS = "#*$%&|<>"
 CLASSES = ("lower", "upper", "digit", "space", "mark", "symbol", "other")
@@ -90,9 +92,11 @@ def _measures():
                 seen.add(line)
         lower = np.fromiter(map(hashes.__getitem__, text.lower().split()), np.uint64, len(words))
         found = [common(lower, i) for i in range(len(LANGUAGES))]
-        language = int(np.argmax([c[:-1].sum() for c in found]))
+        totals = [c[:-1].sum() for c in found]
+        language = int(np.argmax(totals))
         symbols = int(sum(by_byte[ord(c)] for c in SYMBOLS))
-        return (len(words), points - spaces, symbols, copies, repeated(h), LANGUAGES[language],
+        return (len(words), points - spaces, symbols, copies, repeated(h),
+                LANGUAGES[language] if totals[language] else UNKNOWN,
                 np.bincount(kinds, by_byte, len(CLASSES)), found[language].astype(float))
 
     return measure
@@ -125,15 +129,16 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     counts = counts.withColumn("base_failed", failed)
     n_words = len(COMMON_WORDS["en"].split()) + 1
     add = lambda name, n: F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(n)))
-    usual = counts.where("not base_failed").groupBy("language").agg(
-        add("classes", len(CLASSES)).alias("usual_classes"), add("words", n_words).alias("usual_words"))
+    usual = (counts.where(~F.col("base_failed") & (F.col("language") != UNKNOWN)).rollup("language")
+             .agg(add("classes", len(CLASSES)).alias("usual_classes"), add("words", n_words).alias("usual_words"))
+             .withColumn("usual_words", F.when(F.col("language").isNotNull(), F.col("usual_words")))
+             .withColumn("language", F.coalesce("language", F.lit(UNKNOWN))))
     long_enough = F.aggregate("classes", F.lit(0.0), lambda a, x: a + x) >= LEAST_CHARACTERS
-    known = F.col("usual_words").isNotNull()
-    # One row for each language: never more than COMMON_WORDS has.
+    # One row for each language in COMMON_WORDS and one for all.
     compared = (counts.join(F.broadcast(usual), "language", "left")
-                .withColumn("class_distance", F.when(known & long_enough, _distance(
+                .withColumn("class_distance", F.when(F.get("usual_classes", F.lit(0)).isNotNull() & long_enough, _distance(
                     "classes", "usual_classes", len(CLASSES))))
-                .withColumn("word_distance", F.when(known & (F.col("n_words") >= LEAST_WORDS), _distance(
+                .withColumn("word_distance", F.when(F.col("usual_words").isNotNull() & (F.col("n_words") >= LEAST_WORDS), _distance(
                     "words", "usual_words", n_words))))
     usual_text = (F.coalesce(F.col("class_distance") <= MOST_CLASS_DISTANCE, F.lit(True))
                   & F.coalesce(F.col("word_distance") <= MOST_WORD_DISTANCE, F.lit(True)))

@@ -42,6 +42,14 @@ def _unit(values: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _number(block: int, cell: np.ndarray) -> np.ndarray:
+    """One number for a block and a cell; cells far out share the outermost number."""
+    number = np.full(len(cell), block)
+    for axis in np.clip(cell, -(2**20), 2**20 - 1).T:
+        number = (number << 21) + axis + 2**20
+    return number << 21 * (CELL_AXES - cell.shape[1])
+
+
 def _cells(budget: float, wide: bool):
     """Rows of vectors for each block and cell; ``wide`` adds the cells within range."""
     def deal(batches):
@@ -59,8 +67,8 @@ def _cells(budget: float, wide: bool):
                     for m, cell in corners.items():
                         # A corner that equals an earlier one along some axis is a repeat.
                         new = np.all([(high != low)[:, i] | ((m >> i) & 1 == 0) for i in range(axes.shape[1])], axis=0)
-                        names = [f"{b}:" + ":".join(map(str, c)) for c in cell[new]]
-                        yield part[["vec_id", "label", "copies", "vector"]][new].assign(size=size, cell=names)
+                        yield part[["vec_id", "label", "copies", "vector"]][new].assign(
+                            size=size, cell=_number(b, cell[new]))
 
     return deal
 
@@ -71,7 +79,7 @@ def _compare(budget: float, least: float):
         if left.empty or right.empty:
             return pd.DataFrame({c: pd.Series(dtype="int64") for c in columns})
         x, y = _unit(left["vector"]), _unit(right["vector"])
-        size, number = x.shape[1], int(key[2].split(":")[0])
+        size, number = x.shape[1], int(key[2]) >> 21 * CELL_AXES
         turn = rotation(size)
         u, v = x @ turn, y @ turn
         ids, others = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
@@ -131,7 +139,7 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98) -> DataF
 
     vectors = classes.select("vec_id", "label", "copies", packed("embedding").alias("vector"))
     budget = 2 - 2 * cosine
-    schema = "vec_id long, label long, copies long, vector binary, size long, cell string"
+    schema = "vec_id long, label long, copies long, vector binary, size long, cell long"
     vectors = vectors.withColumn("label", F.col("label").cast("long"))
     home = vectors.mapInPandas(_cells(budget, False), schema)
     near = vectors.mapInPandas(_cells(budget, True), schema)
