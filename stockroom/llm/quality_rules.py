@@ -96,18 +96,17 @@ def _measures():
         language = int(np.argmax(totals))
         symbols = int(sum(by_byte[ord(c)] for c in SYMBOLS))
         return (len(words), points - spaces, symbols, copies, repeated(h),
-                LANGUAGES[language] if totals[language] else UNKNOWN,
+                LANGUAGES[language] if totals[language] else UNKNOWN, len(text),
                 np.bincount(kinds, by_byte, len(CLASSES)), found[language].astype(float))
 
     return measure
 
 
-def _distance(one: str, other: str, n: int) -> Column:
-    """Jensen-Shannon distance of two arrays of ``n`` counts, read as shares."""
-    share = lambda name: [F.get(name, F.lit(i)) / F.greatest(F.lit(1.0), sum(F.get(name, F.lit(j)) for j in range(n)))
-                          for i in range(n)]
+def _distance(one: str, one_total: str, other: str, other_total: str, n: int) -> Column:
+    """Jensen-Shannon distance of two arrays of ``n`` counts, read as shares of their totals."""
+    share = lambda name, total: [F.get(name, F.lit(i)) / F.col(total) for i in range(n)]
     total = F.lit(0.0)
-    for p, q in zip(share(one), share(other)):
+    for p, q in zip(share(one, one_total), share(other, other_total)):
         for x in (p, q):
             total = total + F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0)
     return F.sqrt(F.greatest(F.lit(0.0), total / 2))
@@ -123,23 +122,24 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     document is too short for it or if no reference exists.  NULL and empty texts fail.
     """
     schema = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-              "language string, classes array<double>, words array<double>")
+              "language string, n_bytes long, classes array<double>, words array<double>")
     counts = saved(map_texts(documents, _measures, schema, binary=True), "quality_rules")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = counts.withColumn("base_failed", failed)
     n_words = len(COMMON_WORDS["en"].split()) + 1
     add = lambda name, n: F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(n)))
     usual = (counts.where(~F.col("base_failed") & (F.col("language") != UNKNOWN)).rollup("language")
-             .agg(add("classes", len(CLASSES)).alias("usual_classes"), add("words", n_words).alias("usual_words"))
+             .agg(add("classes", len(CLASSES)).alias("usual_classes"), add("words", n_words).alias("usual_words"),
+                  F.sum("n_bytes").alias("usual_bytes"), F.sum("n_words").alias("usual_n_words"))
              .withColumn("usual_words", F.when(F.col("language").isNotNull(), F.col("usual_words")))
              .withColumn("language", F.coalesce("language", F.lit(UNKNOWN))))
-    long_enough = F.aggregate("classes", F.lit(0.0), lambda a, x: a + x) >= LEAST_CHARACTERS
+    long_enough = F.col("n_bytes") >= LEAST_CHARACTERS
     # One row for each language in COMMON_WORDS and one for all.
     compared = (counts.join(F.broadcast(usual), "language", "left")
                 .withColumn("class_distance", F.when(F.get("usual_classes", F.lit(0)).isNotNull() & long_enough, _distance(
-                    "classes", "usual_classes", len(CLASSES))))
+                    "classes", "n_bytes", "usual_classes", "usual_bytes", len(CLASSES))))
                 .withColumn("word_distance", F.when(F.col("usual_words").isNotNull() & (F.col("n_words") >= LEAST_WORDS), _distance(
-                    "words", "usual_words", n_words))))
+                    "words", "n_words", "usual_words", "usual_n_words", n_words))))
     usual_text = (F.coalesce(F.col("class_distance") <= MOST_CLASS_DISTANCE, F.lit(True))
                   & F.coalesce(F.col("word_distance") <= MOST_WORD_DISTANCE, F.lit(True)))
     return compared.select(
