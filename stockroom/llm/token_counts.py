@@ -43,21 +43,31 @@ def piece_counter(pieces: list[tuple[str, float]]):
     unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
 
     def count(word: str) -> tuple[int, float]:
-        found: list[list] = [[] for _ in word]
-        for end, match in automaton.iter(word):
-            found[end].append(match)
-        best, number = [0.0] * (len(word) + 1), [0] * (len(word) + 1)
-        for end, character in enumerate(word, 1):
-            top = None
-            for length, score in sorted(found[end - 1], reverse=True):
-                total = best[end - length] + score
+        best, number = [0.0], [0]
+        top, pieces_here, single = None, 0, False
+
+        def close():
+            """Fix the next place once all pieces that end there are known."""
+            nonlocal top, pieces_here, single
+            if not single:
+                total = best[-1] + unknown
                 if top is None or total > top:
-                    top, pieces_here = total, number[end - length] + 1
-            if not any(length == 1 for length, _ in found[end - 1]):
-                total = best[end - 1] + unknown
-                if top is None or total > top:
-                    top, pieces_here = total, number[end - 1] + len(character.encode())
-            best[end], number[end] = top, pieces_here
+                    top, pieces_here = total, number[-1] + len(word[len(best) - 1].encode())
+            best.append(top)
+            number.append(pieces_here)
+            top, single = None, False
+
+        # Matches come by their end, and the longest first for each end.
+        for end, (length, score) in automaton.iter(word):
+            while len(best) <= end:
+                close()
+            start = end + 1 - length
+            total = best[start] + score
+            if top is None or total > top:
+                top, pieces_here = total, number[start] + 1
+            single = single or length == 1
+        while len(best) <= len(word):
+            close()
         return number[-1], best[-1]
 
     return count
