@@ -28,7 +28,8 @@ def unexpired(now: Column) -> Column:
     return F.col("expires_at").isNull() | (F.col("expires_at") > now)
 
 
-def _ranked(df: DataFrame, limit=None, offset=0) -> DataFrame:
+def ranked(df: DataFrame, limit=None, offset=0) -> DataFrame:
+    """Number each tenant's insights by priority, then newest first."""
     df = df.withColumn("priority_rank", priority_rank(F.col("priority")))
     return top_k(
         df,
@@ -63,7 +64,7 @@ def insight_list(
             df = df.filter(F.col(col) == value)
     if active_only:
         df = df.filter(unexpired(now))
-    df = _ranked(df, limit, offset)
+    df = ranked(df, limit, offset)
     return df.select(
         "tenant_code", "id", "insight_id", "type", "category", "priority", "status",
         "title", "confidence", "expires_at", "created_at", "priority_rank", "rank",
@@ -97,7 +98,7 @@ def insight_flags(
             ),
         }
     )
-    df = _ranked(df)
+    df = ranked(df)
     return df.select(
         "tenant_code", "id", "insight_id", "type", "category", "priority", "is_active",
         "is_expired", "is_recent", "created_at", "rank",

@@ -543,3 +543,41 @@ SELECT t.tenant_code, COUNT(i.id) AS total_sales,
 FROM tenants t LEFT JOIN invoices i ON i.tenant_code = t.tenant_code
 WHERE t.active GROUP BY t.tenant_code
 """
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products sold together: joint sales and their lift over chance.
+
+    Every pair that shares a sale is listed.  Pairs are made within a sale, whose size does not
+    grow with the data, and are counted before they are shuffled.
+    """
+    baskets = tables(spark, data_dir).scoped("invoice_lines").select("tenant_code", "sale_id", "product_id").distinct()
+    a = baskets.withColumnRenamed("product_id", "product_a")
+    b = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = (a.join(b, ["tenant_code", "sale_id"]).filter("product_a < product_b")
+             .groupBy("tenant_code", "product_a", "product_b").agg(F.count("*").alias("joint_sales")))
+    sales_of = baskets.groupBy("tenant_code", "product_id").agg(F.count("sale_id").alias("n"))
+    totals = baskets.groupBy("tenant_code", "sale_id").agg(F.lit(1).alias("_one")).groupBy("tenant_code").agg(
+        F.count("sale_id").alias("_all"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sales_of.select("tenant_code", F.col("product_id").alias(f"product_{side}"),
+                                           F.col("n").alias(f"sales_{side}")), ["tenant_code", f"product_{side}"])
+    lift = F.col("joint_sales").cast("double") * F.col("_all") / (F.col("sales_a").cast("double") * F.col("sales_b"))
+    return pairs.join(totals, "tenant_code").select(
+        "tenant_code", "product_a", "product_b", "joint_sales", "sales_a", "sales_b", lift.alias("lift"))
+
+
+# DuckDB statement of product_affinity's result.
+PRODUCT_AFFINITY_SQL = """
+WITH b AS (SELECT DISTINCT tenant_code, sale_id, product_id FROM invoice_lines
+           WHERE tenant_code IN (SELECT tenant_code FROM tenants WHERE active)),
+n AS (SELECT tenant_code, product_id, COUNT(*) AS sales FROM b GROUP BY ALL),
+s AS (SELECT tenant_code, COUNT(DISTINCT sale_id) AS sales FROM b GROUP BY ALL),
+p AS (SELECT x.tenant_code, x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS joint_sales
+      FROM b x JOIN b y ON x.tenant_code = y.tenant_code AND x.sale_id = y.sale_id AND x.product_id < y.product_id
+      GROUP BY ALL)
+SELECT p.*, na.sales AS sales_a, nb.sales AS sales_b, joint_sales * s.sales / (na.sales * nb.sales)::DOUBLE AS lift
+FROM p JOIN s USING (tenant_code)
+JOIN n na ON na.tenant_code = p.tenant_code AND na.product_id = product_a
+JOIN n nb ON nb.tenant_code = p.tenant_code AND nb.product_id = product_b
+"""

@@ -16,12 +16,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions import clock
+from stockroom.operators import insights
 from stockroom.operators import rules as R
 from stockroom.sources import schemas, tables
 from stockroom.sources.sinks import RunFolder, output_root
+from stockroom.sources.tables import only_active
 
 DEFAULT_FAMILIES = ("inventory", "sales", "opportunities")
 
+# Rules that keep the store current, in the order of their findings' ids, with the
+# monitor that a stored finding names as its trigger.
+MONITORS = {
+    "rule_out_of_stock": "inventory_monitor",
+    "rule_low_stock": "inventory_monitor",
+    "rule_overstock": "inventory_monitor",
+    "rule_sales_trend": "sales_trend_analysis",
+    "rule_overdue_payments": "payment_monitor",
+    "rule_star_products": "opportunity_analysis",
+}
+
 
 def _payload(df: DataFrame) -> F.Column:
     """Rule-specific evidence as a JSON object."""
@@ -89,6 +102,18 @@ def insight_store(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return base.unionByName(extra)
 
 
+def _stored_rows(findings: DataFrame, trigger: F.Column, now: F.Column) -> DataFrame:
+    """Findings with an ``id`` as rows of the insights table."""
+    return findings.select(
+        "tenant_code", "id", "insight_id", trigger.alias("triggered_by"),
+        F.col("insight_type").alias("type"), "category", "priority", "title", "description",
+        F.lit(None).cast("string").alias("recommendation"),
+        F.lit(None).cast("string").alias("business_impact"), "confidence", "channels",
+        F.lit("generated").alias("status"), "data", "expires_at", F.lit(True).alias("is_active"),
+        now.alias("created_at"), now.alias("updated_at"),
+    )
+
+
 def insights_generate_all(
     spark: SparkSession,
     data_dir: str,
@@ -115,20 +140,47 @@ def insights_generate_all(
     new = new.join(top, "tenant_code", "left").withColumn(
         "id", F.coalesce(F.col("_max"), F.lit(0)) + F.row_number().over(w)
     )
-    rows = new.select(
-        "tenant_code", "id", "insight_id", F.col("rule").alias("triggered_by"),
-        F.col("insight_type").alias("type"), "category", "priority", "title", "description",
-        F.lit(None).cast("string").alias("recommendation"),
-        F.lit(None).cast("string").alias("business_impact"), "confidence", "channels",
-        F.lit("generated").alias("status"), "data", "expires_at", F.lit(True).alias("is_active"),
-        now.alias("created_at"), now.alias("updated_at"),
-    )
+    rows = _stored_rows(new, F.col("rule"), now)
     rows.write.mode("append").partitionBy("tenant_code").parquet(store_path(spark, data_dir, out_dir))
     return found.select(
         "tenant_code", "rule", "insight_id", "insight_type", "priority", "total_matches", "appended"
     )
 
 
+def insights_refresh(
+    spark: SparkSession, data_dir: str, *, as_of=None, out_dir: str | None = None
+) -> DataFrame:
+    """Clear expired insights, add the rules' current findings and list the store by priority.
+
+    Writes the new insights table and a report of removed and added rows per tenant.  A finding
+    that the table already holds is not added again, so a second run changes nothing.
+    """
+    t = tables(spark, data_dir)
+    run = RunFolder(spark, "insights_refresh", out_dir)
+    now = clock.ts(clock.parse_as_of(as_of))
+    stored = t.clean("insights")
+    found = run.write(rule_findings(spark, data_dir, as_of, rule_names=tuple(MONITORS)), "findings")
+    # A tenant has at most one finding of each rule.
+    place = F.array_position(F.array(*map(F.lit, MONITORS)), F.col("rule"))
+    top = stored.groupBy("tenant_code").agg(F.max("id").alias("_top"))
+    found = found.join(top, "tenant_code", "left").withColumn(
+        "id", F.coalesce("_top", F.lit(0))
+        + F.row_number().over(Window.partitionBy("tenant_code").orderBy(place)))
+    found = found.join(stored.select("tenant_code", "insight_id"), ["tenant_code", "insight_id"], "left_anti")
+    monitor = F.create_map(*(F.lit(x) for pair in MONITORS.items() for x in pair))
+    active = F.broadcast(t.active_tenants().withColumn("_live", F.lit(True)))
+    expired = F.coalesce(F.col("_live") & (F.col("expires_at") < now), F.lit(False))
+    marked = stored.join(active, "tenant_code", "left").withColumn("_change", F.when(expired, "removed")).drop("_live")
+    added = _stored_rows(found, monitor[F.col("rule")], now).withColumn("_change", F.lit("added"))
+    both = marked.unionByName(added)
+    snapshot = run.write(both.filter(~F.col("_change").eqNullSafe("removed")).drop("_change"), "insights")
+    run.write(both.groupBy("tenant_code").agg(
+        *(F.count_if(F.col("_change").eqNullSafe(c)).alias(c) for c in ("removed", "added"))), "report", ())
+    return insights.ranked(only_active(snapshot, t).filter(insights.unexpired(now))).select(
+        "tenant_code", "id", "triggered_by", "type", "priority", "created_at", "expires_at",
+        "priority_rank", "rank")
+
+
 def insights_suppress_repeats(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFrame:
     """Keep a legacy-rule finding unless an active insight of the same type and category
     was stored in the last 24 hours."""

@@ -83,6 +83,14 @@ _DDL = {
         "action string, target_id bigint, "
         "changes array<struct<field:string,value:string>>, reason string"
     ),
+    "create_requests": (
+        "tenant_code string, seq bigint, received_at timestamp_ntz, entity string, "
+        "fields array<struct<field:string,value:string>>"
+    ),
+    "insight_edits": (
+        "tenant_code string, seq bigint, received_at timestamp_ntz, target_id bigint, "
+        "action string, changes array<struct<field:string,value:string>>"
+    ),
 }
 
 # Stored business tables keyed by (tenant_code, id); request logs by (tenant_code, seq).
@@ -101,6 +109,8 @@ REQUEST_LOGS = (
     "stock_counts",
     "change_requests",
 )
+# Logs that only their own jobs read; a snapshot of the raw tables leaves them out.
+RECORD_LOGS = ("create_requests", "insight_edits")
 ALL_TABLES = ("tenants",) + STORED_TABLES + REQUEST_LOGS
 
 # Tables whose rows are promised unique per key; the others may hold exact copies
@@ -122,4 +132,4 @@ def key_of(name: str) -> list[str]:
     """Natural key of a table: (tenant_code, seq) for logs, else (tenant_code, id)."""
     if name == "tenants":
         return ["tenant_code"]
-    return ["tenant_code", "seq"] if name in REQUEST_LOGS else ["tenant_code", "id"]
+    return ["tenant_code", "seq"] if name in REQUEST_LOGS + RECORD_LOGS else ["tenant_code", "id"]

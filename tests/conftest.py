@@ -66,7 +66,7 @@ def make_tables(spark, tmp_path):
     def build(**rows) -> str:
         counter["n"] += 1
         root = tmp_path / f"tables{counter['n']}"
-        for name in schemas.ALL_TABLES:
+        for name in schemas.ALL_TABLES + schemas.RECORD_LOGS:
             schema = schemas.schema(name)
             given = rows.get(name)
             if name == "tenants" and given is None:

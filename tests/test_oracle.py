@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from conftest import data_root
-from stockroom.operators import clients, insights, inventory, products, sales, tenants
+from stockroom.operators import clients, insights, inventory, products, reconciliation, sales, tenants
 
 CASES = {
     "top_products": (sales.top_products, sales.TOP_PRODUCTS_SQL),
@@ -43,6 +43,9 @@ CASES = {
     "overstock_alerts": (inventory.overstock_alerts, inventory.OVERSTOCK_ALERTS_SQL),
     "cost_layers": (inventory.cost_layers, inventory.COST_LAYERS_SQL),
     "high_movement_products": (inventory.high_movement_products, inventory.HIGH_MOVEMENT_PRODUCTS_SQL),
+    "product_affinity": (sales.product_affinity, sales.PRODUCT_AFFINITY_SQL),
+    "sales_reconciliation": (reconciliation.sales_reconciliation, reconciliation.SALES_RECONCILIATION_SQL),
+    "stock_history": (reconciliation.stock_history, reconciliation.STOCK_HISTORY_SQL),
 }
 
 
