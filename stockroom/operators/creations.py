@@ -101,6 +101,10 @@ def create_requests_apply(
     log = t.clean("create_requests")
     results = []
 
+    def read(name: str) -> DataFrame:
+        # Written, so that the values are converted once and not again in each later step.
+        return run.write(_read(log.filter(F.col("entity") == name), KINDS[name]), f"{name}_values", ())
+
     def record(name: str, requests: DataFrame) -> DataFrame:
         """Write the decided requests of one entity and the table with the accepted ones."""
         kind, stored = KINDS[name], t.clean(KINDS[name].table)
@@ -123,7 +127,7 @@ def create_requests_apply(
         results.append(decided.select("tenant_code", "seq", "entity", "reason", record_id.alias("record_id")))
         return decided
 
-    opened = _read(log.filter(F.col("entity") == "tenant"), KINDS["tenant"])
+    opened = read("tenant")
     good_code = F.coalesce(F.col("tenant_code").rlike(r"\A[a-z0-9_]+\z"), F.lit(False))
     opened = opened.withColumn("reason", F.coalesce("reason", F.when(~good_code, "bad_code")))
     opened = record("tenant", _first_of_key(opened, t.tenants(), "tenant_code"))
@@ -134,7 +138,7 @@ def create_requests_apply(
     for name, kind in KINDS.items():
         if name == "tenant":
             continue
-        requests = _read(log.filter(F.col("entity") == name), kind).join(since, "tenant_code", "left")
+        requests = read(name).join(since, "tenant_code", "left")
         known = F.col("_open").isNotNull() & (F.col("_since").isNull() | (F.col("_since") < F.col("seq")))
         requests = requests.withColumn("reason", F.when(~known, "unknown_tenant").otherwise(F.col("reason"))).drop(
             "_since", "_open")

@@ -35,12 +35,21 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
+        self.frames: dict[str, DataFrame] = {}
+
+    def replaced(self, **frames: DataFrame) -> "Tables":
+        """The same tables with some of them replaced, for jobs that go on from new snapshots."""
+        view = Tables(self.spark, self.root, self.layout)
+        view.frames = self.frames | frames
+        return view
 
     def path(self, name: str) -> str:
         return self.layout.format(root=self.root, name=name)
 
     def raw(self, name: str) -> DataFrame:
         """Rows as stored, read with the declared schema."""
+        if name in self.frames:
+            return self.frames[name]
         return self.spark.read.schema(schemas.ddl(name)).parquet(self.path(name))
 
     def clean(self, name: str, where=None, before_dedupe=None) -> DataFrame:
@@ -93,8 +102,13 @@ def only_active(df: DataFrame, t: Tables) -> DataFrame:
     return df.join(F.broadcast(t.active_tenants()), "tenant_code", "left_semi")
 
 
-def tables(spark: SparkSession, root: str) -> Tables:
-    """The ``Tables`` of one root folder, shared by all queries of a session."""
+def tables(spark: SparkSession, root: str | Tables) -> Tables:
+    """The ``Tables`` of one root folder, shared by all queries of a session.
+
+    ``Tables`` pass through, so every job that takes a folder also takes changed tables.
+    """
+    if isinstance(root, Tables):
+        return root
     key = (id(spark), root.rstrip("/"), "{root}/{name}.parquet")
     with _LOCK:
         found = _CACHE.get(key)

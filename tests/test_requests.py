@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from stockroom.operators import changes, creations, reconciliation, sales
-from stockroom.plans import insight_jobs
+from stockroom.plans import insight_jobs, stock_jobs
 
 T0 = datetime(2025, 6, 20)
 NOW = datetime(2025, 7, 1)
@@ -123,3 +123,27 @@ def test_stock_at_the_end_of_each_month(spark, make_tables):
     assert found == {(1, 4): (0, 2, 4, D(8)), (1, 5): (0, 0, 4, D(8)), (1, 6): (4, 1, 7, D(14)),
                      **{(2, m): (0, 0, 0, None) for m in (4, 5, 6)}}
     assert reconciliation.stock_history(spark, root).agg({"month": "min"}).first()[0] == date(2025, 4, 1)
+
+
+def test_one_ledger_for_all_logs(spark, make_tables, tmp_path):
+    root = make_tables(
+        products=[dict(tenant_code="acme", id=1, current_stock=5)], buyers=[dict(tenant_code="acme", id=1)],
+        invoices=[dict(tenant_code="acme", id=3, payment_status="pendiente")],
+        invoice_lines=[dict(tenant_code="acme", id=i, sale_id=3, product_id=p, quantity=1, unit_price=D(1))
+                       for i, p in ((1, 1), (2, 1), (3, 99))],
+        inventory_movements=[dict(tenant_code="acme", id=20, product_id=1, movement_type="entrada", quantity=5)],
+        change_requests=[dict(tenant_code="acme", seq=4, entity="sale", action="cancel", target_id=3)],
+        order_requests=[dict(tenant_code="acme", seq=i, sale_number=f"N{i}", client_id=1, sale_date=T0, details=[(1, n, None)])
+                        for i, n in ((1, 6), (2, 2))],
+        stock_counts=[dict(tenant_code="acme", seq=1, product_id=1, external_stock=4)])
+    rows = stock_jobs.stock_posting(spark, root, out_dir=str(tmp_path)).orderBy("posting_no").collect()
+    assert [tuple(r)[2:] for r in rows] == [
+        (1, "cancel", 4, "entrada", 1, 5, 6), (2, "cancel", 4, "entrada", 1, 6, 7),
+        (3, "order", 1, "salida", -6, 7, 1), (4, "count", 1, "sincronizacion", 3, 1, 4)]
+    assert _written(spark, tmp_path, "stock_posting", "products").first().current_stock == 4
+    assert {r.id: r.payment_status for r in _written(spark, tmp_path, "stock_posting", "invoices").collect()} == {
+        3: "cancelado", 4: "pendiente"}
+    assert [tuple(r)[:3] for r in _written(spark, tmp_path, "stock_posting", "rejected").select(
+        "source", "seq", "reason").collect()] == [("order", 2, "insufficient_stock")]
+    ids = [r.id for r in _written(spark, tmp_path, "stock_posting", "ledger_append").collect()]
+    assert len(set(ids)) == 4 and min(ids) > 20
