@@ -6,7 +6,7 @@ aggregate of invoices per client, computed with a single partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions import clock
@@ -186,10 +186,8 @@ def sales_by_client_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def overdue_clients(
-    spark: SparkSession, data_dir: str, *, as_of=None, days_overdue: int = 1
-) -> DataFrame:
-    """Active clients with pending or part-paid sales older than terms plus a grace."""
+def overdue_figures(spark: SparkSession, data_dir: str, as_of=None, days_overdue: int = 1) -> DataFrame:
+    """The rows of ``overdue_clients`` without their rank, for totals over them."""
     t = tables(spark, data_dir)
     today = clock.today(as_of)
     clients = t.scoped("buyers").filter(F.col("active")).select(
@@ -207,11 +205,17 @@ def overdue_clients(
         F.min("sale_date").alias("oldest_sale_date"),
         F.avg(F.datediff(clock.dt(today), F.to_date("sale_date")).cast("double")).alias("_age"),
     )
-    agg = agg.withColumn("avg_days_overdue", whole(F.col("_age")))
-    agg = top_k(agg, ["tenant_code"], [F.col("overdue_amount").desc(), F.col("client_id")])
-    return agg.select(
-        "tenant_code", F.col("client_id").alias("id"), "business_name", "payment_terms",
-        "overdue_count", "overdue_amount", "oldest_sale_date", "avg_days_overdue", "rank",
+    return agg.withColumn("avg_days_overdue", whole(F.col("_age"))).drop("_age").withColumnRenamed("client_id", "id")
+
+
+def overdue_clients(
+    spark: SparkSession, data_dir: str, *, as_of=None, days_overdue: int = 1
+) -> DataFrame:
+    """Active clients with pending or part-paid sales older than terms plus a grace."""
+    rows = overdue_figures(spark, data_dir, as_of, days_overdue)
+    return top_k(rows, ["tenant_code"], [F.col("overdue_amount").desc(), F.col("id")]).select(
+        "tenant_code", "id", "business_name", "payment_terms", "overdue_count", "overdue_amount",
+        "oldest_sale_date", "avg_days_overdue", "rank",
     )
 
 
@@ -295,24 +299,26 @@ def client_activity(spark: SparkSession, data_dir: str, *, as_of=None, days: int
     return df.withColumn("payment_rate", rate.cast("int"))
 
 
-def client_loyalty(spark: SparkSession, data_dir: str, *, as_of=None, days: int = 90) -> DataFrame:
-    """Loyalty 0-100 from recent frequency (40), revenue (30) and paid share (30)."""
-    df = activity_figures(spark, data_dir, as_of, days)
+def loyalty_score(days: int) -> Column:
+    """Loyalty 0-100 from activity figures over ``days``."""
     n = F.col("total_sales").cast("double")
     freq = F.least(n / F.lit(days / 30.0) * 10, F.lit(40.0))
     value = F.least(F.col("total_revenue").cast("double") / 10000 * 30, F.lit(30.0))
     paid = F.when(n > 0, F.col("paid_sales").cast("double") / n * 30).otherwise(0.0)
-    score = F.floor(freq + value + paid + F.lit(0.5)).cast("int")
-    return df.select(
+    return F.floor(freq + value + paid + F.lit(0.5)).cast("int")
+
+
+def client_loyalty(spark: SparkSession, data_dir: str, *, as_of=None, days: int = 90) -> DataFrame:
+    """Loyalty 0-100 from recent frequency (40), revenue (30) and paid share (30)."""
+    return activity_figures(spark, data_dir, as_of, days).select(
         "tenant_code", "id", "total_sales", "total_revenue", "paid_sales",
-        score.alias("loyalty_score"),
+        loyalty_score(days).alias("loyalty_score"),
     )
 
 
-def client_risk(spark: SparkSession, data_dir: str, *, as_of=None, days: int = 90) -> DataFrame:
-    """Risk level, factors and advice from overdue sales, pending share and inactivity."""
+def with_risk(activity: DataFrame, as_of=None) -> DataFrame:
+    """Add risk level, factors and advice to activity figures."""
     now = clock.ts(clock.parse_as_of(as_of))
-    df = activity_figures(spark, data_dir, as_of, days)
     overdue = F.col("overdue_sales") > 0
     pending_share = (F.col("total_sales") > 0) & (
         F.try_divide(F.col("pending_sales").cast("double") * 100, F.col("total_sales")) > 30
@@ -328,12 +334,14 @@ def client_risk(spark: SparkSession, data_dir: str, *, as_of=None, days: int = 9
     )
     level = F.when(pending_share, "high").when(overdue | idle, "medium").otherwise("low")
     advice = F.create_map(*[F.lit(x) for kv in RISK_ADVICE.items() for x in kv])
-    return df.select(
-        "tenant_code",
-        "id",
-        level.alias("risk_level"),
-        factors.alias("risk_factors"),
-    ).withColumn("recommendation", advice[F.col("risk_level")])
+    return activity.withColumns({"risk_level": level, "risk_factors": factors}).withColumn(
+        "recommendation", advice[F.col("risk_level")])
+
+
+def client_risk(spark: SparkSession, data_dir: str, *, as_of=None, days: int = 90) -> DataFrame:
+    """Risk level, factors and advice from overdue sales, pending share and inactivity."""
+    return with_risk(activity_figures(spark, data_dir, as_of, days), as_of).select(
+        "tenant_code", "id", "risk_level", "risk_factors", "recommendation")
 
 
 def client_top_products(
@@ -581,11 +589,9 @@ def client_profile(spark: SparkSession, data_dir: str, *, as_of=None, days: int
         "tenant_code", "id", "client_code", "business_name", "client_type", "city", "state",
         "email", "phone", "credit_limit", "payment_terms", "active",
     )
-    activity = client_activity(spark, data_dir, as_of=as_of, days=days)
-    loyalty = client_loyalty(spark, data_dir, as_of=as_of, days=days).select(
-        "tenant_code", "id", "loyalty_score"
-    )
-    risk = client_risk(spark, data_dir, as_of=as_of, days=days)
+    # Loyalty and risk read the same figures, so the invoices are aggregated once for all three.
+    activity = with_risk(client_activity(spark, data_dir, as_of=as_of, days=days), as_of).withColumn(
+        "loyalty_score", loyalty_score(days))
     nxt = client_next_order(spark, data_dir, as_of=as_of, days=days).select(
         "tenant_code", "id", "next_order_in_days", "likelihood_score",
         F.col("risk_level").alias("payment_risk"),
@@ -607,8 +613,6 @@ def client_profile(spark: SparkSession, data_dir: str, *, as_of=None, days: int
     )
     df = (
         master.join(activity, ["tenant_code", "id"], "left")
-        .join(loyalty, ["tenant_code", "id"], "left")
-        .join(risk, ["tenant_code", "id"], "left")
         .join(nxt, ["tenant_code", "id"], "left")
         .join(top, ["tenant_code", "id"], "left")
         .join(monthly, ["tenant_code", "id"], "left")

@@ -57,7 +57,7 @@ def dashboard_overview(spark: SparkSession, data_dir: str, *, as_of=None) -> Dat
         F.col("critical").alias("critical_insights"),
     )
     low = _count(pr.low_stock_products(spark, data_dir), "low_stock_products")
-    od = cl.overdue_clients(spark, data_dir, as_of=as_of, days_overdue=1).groupBy(
+    od = cl.overdue_figures(spark, data_dir, as_of=as_of, days_overdue=1).groupBy(
         "tenant_code"
     ).agg(
         F.count(F.lit(1)).alias("overdue_clients"),
@@ -194,7 +194,7 @@ def clients_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_performance(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFrame:
     """Per tenant overdue amount, overdue client count and mean overdue age."""
-    od = cl.overdue_clients(spark, data_dir, as_of=as_of, days_overdue=1).groupBy(
+    od = cl.overdue_figures(spark, data_dir, as_of=as_of, days_overdue=1).groupBy(
         "tenant_code"
     ).agg(
         F.sum("overdue_amount").alias("_amount"),
@@ -270,7 +270,7 @@ def dashboard_alerts(spark: SparkSession, data_dir: str, *, as_of=None) -> DataF
     oos = products.filter(F.col("current_stock") <= 0).select(
         "tenant_code", F.col("id").alias("item_id")
     )
-    overdue = cl.overdue_clients(spark, data_dir, as_of=as_of, days_overdue=1).select(
+    overdue = cl.overdue_figures(spark, data_dir, as_of=as_of, days_overdue=1).select(
         "tenant_code", F.col("id").alias("item_id")
     )
     low = pr.low_stock_products(spark, data_dir).select("tenant_code", F.col("id").alias("item_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from decimal import Decimal as D
 
@@ -147,3 +148,18 @@ def test_one_ledger_for_all_logs(spark, make_tables, tmp_path):
         "source", "seq", "reason").collect()] == [("order", 2, "insufficient_stock")]
     ids = [r.id for r in _written(spark, tmp_path, "stock_posting", "ledger_append").collect()]
     assert len(set(ids)) == 4 and min(ids) > 20
+
+
+def test_balances_run_through_all_logs(spark, tmp_path):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = stock_jobs.stock_posting(spark, root, out_dir=str(tmp_path)).collect()
+    key = lambda r: (r.tenant_code, r.product_id)
+    stock = {(r.tenant_code, r.id): r.current_stock or 0 for r in spark.read.parquet(f"{root}/products.parquet").collect()}
+    number = dict.fromkeys(map(key, rows), 0)
+    for r in sorted(rows, key=lambda r: r.posting_no):
+        number[key(r)] += 1
+        assert (r.posting_no, r.previous_stock, r.new_stock) == (number[key(r)], stock[key(r)], stock[key(r)] + r.quantity)
+        stock[key(r)] = r.new_stock
+    assert {r.source for r in rows} == set(stock_jobs.JOBS)
+    final = {(r.tenant_code, r.id): r.current_stock or 0 for r in _written(spark, tmp_path, "stock_posting", "products").collect()}
+    assert final == stock
