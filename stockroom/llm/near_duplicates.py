@@ -12,8 +12,8 @@ its sketch.
    each of its lists; that already joins most groups of copies.  Then only texts that are
    still in different components are compared, so that a large group does not give all
    its pairs.
-4. Each candidate pair passes if the overlap of its sketches is likely for similar texts,
-   and then if the full sets are similar.
+4. The sketch of a candidate pair's union, made of its two sketches, estimates its
+   similarity.  Pairs that may be similar are then compared on their full sets.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import math
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.graph import components
@@ -99,14 +99,23 @@ def _possible(percent: int):
         (100 + percent) * differing <= (100 - percent) * total)
 
 
+def _likely(k: int, share: float) -> Column:
+    """Whether the sketches of sets sa and sb hold ``share`` or more of their union's sketch in common.
+
+    The k smallest hashes of both sketches are the sketch of the union, a random sample of it.
+    """
+    a, b = F.slice("sa", 1, k), F.slice("sb", 1, k)
+    union = F.slice(F.sort_array(F.array_union(a, b)), 1, k)
+    common = F.size(F.array_intersect(union, F.array_intersect(a, b)))
+    return common >= F.floor(share * F.size(union))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, k: int, share: float) -> DataFrame:
-    """Pairs (a, b) whose sketches overlap enough and whose full sets are similar."""
+    """Pairs (a, b) that are likely by their sketches and whose full sets are similar."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"s{name}"))
     common = F.size(F.array_intersect("sa", "sb"))
-    sketch = F.size(F.array_intersect(F.slice("sa", 1, k), F.slice("sb", 1, k)))
-    least = F.least(F.lit(k), F.size("sa"), F.size("sb"))
     return (pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-            .where(sketch >= F.floor(share * least))
+            .where(_likely(k, share))
             .where(100 * common >= percent * (F.size("sa") + F.size("sb") - common))
             .select("a", "b").distinct())
 
