@@ -3,14 +3,14 @@
 SentencePiece replaces spaces by a marker and puts one in front of the text.  When no piece
 has a marker after another character, no piece crosses from one marked word to the next.
 Then each distinct marked word needs to be segmented once, and a text's ids are those of
-its words in order.  Each task keeps its own table; it has a size limit, beyond which words
-are segmented again.
+its words in order.  Each task keeps its own table and starts it anew when it is full.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stockroom.llm.texts import WordTable, map_texts, read_table, small
+from stockroom.llm.texts import map_texts, read_table, small
 
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
-_WORDS = re.compile(f"{MARK}+[^{MARK}]*")
+#: Characters of distinct words after which a task starts its table anew.
+TABLE_CHARACTERS = 5_000_000
+_WORDS = re.compile(" ( *[^ ]*)")
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -39,6 +41,15 @@ def check_pieces(model: sentencepiece.SentencePieceProcessor) -> None:
             raise ValueError(f"piece {i} crosses a word's start; words can't be segmented apart")
 
 
+def marked_words(text: str) -> list[str]:
+    """Words of a text with the markers in front of them, each without its first marker.
+
+    Markers are given as spaces; the library reads both alike.
+    """
+    text = " " + text.replace(MARK, " ")
+    return _WORDS.findall(text) if "  " in text else text[1:].split(" ")
+
+
 def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
     """Token ids of every whole text: ``doc_id`` and ``ids`` (array of int).
 
@@ -49,18 +60,20 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
 
     def start():
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        single = np.array([pieces.piece_to_id(MARK)], np.int32).tobytes()
-
-        def segment(word: str) -> bytes:
-            # The library puts the first marker back itself.
-            if word == MARK:
-                return single
-            return np.array(pieces.encode(word[1:]), np.int32).tobytes()
-
-        table = WordTable(segment)
+        # The library puts the first marker back itself, but not in front of nothing.
+        single = {"": array("i", [pieces.piece_to_id(MARK)]).tobytes()}
+        table, held = dict(single), 0
 
         def encode(text: str):
-            words = _WORDS.findall(MARK + text.replace(" ", MARK)) if text else []
+            nonlocal table, held
+            if not text:
+                return (np.empty(0, np.int32),)
+            if held > TABLE_CHARACTERS:
+                table, held = dict(single), 0
+            words = marked_words(text)
+            new = [w for w in set(words) if w not in table]
+            table.update(zip(new, (array("i", x).tobytes() for x in pieces.encode(new, num_threads=1))))
+            held += sum(map(len, new))
             return (np.frombuffer(b"".join(map(table.__getitem__, words)), np.int32),)
 
         return encode
@@ -74,7 +87,7 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in small(batches):
             ids = batch.column(batch.schema.get_field_index("ids"))
-            texts = [pieces.decode(x.as_py()) if x.is_valid and len(x) else "" for x in ids]
+            texts = [pieces.decode(x.values.to_numpy().tolist()) if x.is_valid and len(x) else "" for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "text"])
 
