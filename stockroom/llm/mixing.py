@@ -67,15 +67,16 @@ def mix_sources(documents: DataFrame, curriculum=CURRICULUM, max_passes: int = M
 
     Keeps all rows and columns of ``documents`` and adds ``size`` (words of the text, 0 for
     NULL), ``source_size``, ``target`` (words to take from its source), ``taken`` (words
-    taken from this document, repeats counted) and ``position`` (time from 0 to 1 at which
-    it is first read; NULL if it is not).  Columns with these names are replaced.
+    taken from this document, repeats counted), ``position`` (time from 0 to 1 at which it is
+    first read; NULL if it is not) and ``positions`` (the times of all its readings).  Columns
+    with these names are replaced.
 
     A source is read in the order of a hash of doc_id, pass after pass, until its target is
     reached; the last document is cut there.  So the taken words of a source are its target,
     rounded down.  NULL is a source of its own.  Rows with equal doc_id follow each other by
     a hash of the text.  The result depends on the rows only, not on their partitions.
     """
-    names = ["size", "source_size", "target", "taken", "position"]
+    names = ["size", "source_size", "target", "taken", "position", "positions"]
     documents = documents.drop(*names)
     return spread(_sized(documents), curriculum, max_passes).select(*documents.columns, *names)
 
@@ -109,16 +110,22 @@ def spread(sized: DataFrame, curriculum=CURRICULUM, max_passes: int = MAX_PASSES
     passes = F.floor(words / F.col("source_size"))
     rest = F.greatest(F.lit(0), F.least(F.col("size"), words - passes * F.col("source_size") - before))
     taken = F.when(F.col("source_size") > 0, passes * F.col("size") + rest).otherwise(0).cast("long")
-    position = F.when(F.col("taken") > 0, _read_at(before / F.col("target")))
-    return rows.withColumn("taken", taken).withColumn("position", position)
+    # Each pass goes on where the one before it has ended.
+    last = F.ceil(F.col("taken") / F.col("size")) - 1
+    positions = F.when(F.col("taken") > 0, F.transform(
+        F.sequence(F.lit(0).cast("long"), last), lambda n: _read_at((n * F.col("source_size") + before) / F.col("target"))))
+    return (rows.withColumn("taken", taken)
+            .withColumn("position", F.when(F.col("taken") > 0, _read_at(before / F.col("target"))))
+            .withColumn("positions", positions))
 
 
 def training_rows(mixed: DataFrame) -> DataFrame:
     """One row for each time that a document is read, in training order.
 
-    Takes the result of ``mix_sources``; a document read twice gives two rows, and the text
-    of an incomplete reading ends after its last taken word.  Documents that are not taken
-    give none.  Texts without words are neither taken nor asked for, so they are kept once.
+    Takes the result of ``mix_sources``; a document read twice gives two rows, each with the
+    ``position`` of its own reading, and the text of an incomplete reading ends after its last
+    taken word.  Documents that are not taken give none.  Texts without words are neither
+    taken nor asked for, so they are kept once, at the start.
     """
     whole = F.floor(F.col("taken") / F.col("size")).cast("int")
     rest = F.col("taken") % F.col("size")
@@ -127,14 +134,15 @@ def training_rows(mixed: DataFrame) -> DataFrame:
         F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), rest.cast("string"), F.lit("}+")))
     readings = F.when(F.col("size") == 0, F.array("text")).otherwise(F.concat(
         F.array_repeat("text", whole), F.when(rest > 0, F.array(F.coalesce(cut, start))).otherwise(F.array().cast("array<string>"))))
-    columns = [c for c in mixed.columns if c != "text"]
+    columns = [c for c in mixed.columns if c not in ("text", "position")]
     rows = mixed.select(*columns, F.posexplode(readings).alias("_reading", "text"))
-    return rows.orderBy(F.col("_reading"), F.col("position"), "doc_id").select(mixed.columns)
+    rows = rows.withColumn("position", F.get("positions", F.col("_reading")))
+    return rows.orderBy("position", "doc_id").select(mixed.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from each document of ``documents``, in training order."""
     sized = _sized(read_table(spark, data_dir, "documents")).select("doc_id", "source", "size", "_text")
-    mixed = saved(spread(saved(sized, "mixing")), "mixing")
+    mixed = saved(spread(saved(sized, "mixing")).drop("positions"), "mixing")
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "position").orderBy(
         "position", "doc_id")

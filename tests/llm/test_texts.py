@@ -145,3 +145,15 @@ def test_mix_meets_its_targets(spark):
     again = mixing.mix_sources(documents.repartition(7)).collect()
     assert {r.doc_id: r.taken for r in again} == {r.doc_id: r.taken for r in rows}
     assert mixing.mix_sources(documents.limit(0)).count() == 0
+
+
+def test_repeated_readings_follow_the_weights(spark):
+    sources = ["a", "b", "c"] * 400
+    read = mixing.training_rows(mixing.mix_sources(_documents(spark, ["w " * 20] * 1200, sources))).collect()
+    assert [r.position for r in read] == sorted(r.position for r in read)
+    total = sum(r.source == "a" for r in read)
+    assert total == 750
+    # The weight of "a" falls from 6 to 4, so by time t it has given (6 t - t * t) / 5 of its words.
+    for t in (0.25, 0.5, 0.75):
+        assert sum(r.source == "a" and r.position < t for r in read) == pytest.approx(total * (6 * t - t * t) / 5, abs=2)
+    assert {r.source for r in read[-20:]} == {"a", "b", "c"}
