@@ -3,6 +3,7 @@
 Low-quality documents go, then near copies; secrets are masked; sources are mixed to their
 target weights in training order; and the texts are encoded.  ``run`` writes what each stage
 returns before the next one starts, so a lost executor costs no more than part of a stage.
+Tables have no order of their own: ``place`` in the result gives that of training.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from stockroom.llm.near_duplicates import without_near_duplicates
 from stockroom.llm.quality_classifier import good_documents
 from stockroom.llm.secret_scan import redact_secrets
 from stockroom.llm.sentencepieces import encode_texts, read_model
-from stockroom.llm.texts import read_table, saved
+from stockroom.llm.texts import in_written_order, read_table, saved
 
 
 def _measured(documents: DataFrame) -> DataFrame:
@@ -46,9 +47,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document: ``doc_id``, ``n_tokens`` and ``ids``."""
-    encoded = encode_texts(docs, read_model())
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Token ids of each document: ``doc_id``, ``n_tokens``, ``ids`` and ``place``.
+
+    ``docs`` is read from the files of the stage before; ``place`` counts its rows from 0 in the
+    order in which they were written, which is that of training.
+    """
+    encoded = encode_texts(in_written_order(docs, "place"), read_model(), keep=("place",))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "place")
 
 
 STAGES = [

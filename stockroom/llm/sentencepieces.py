@@ -50,8 +50,8 @@ def marked_words(text: str) -> list[str]:
     return _WORDS.findall(text) if "  " in text else text[1:].split(" ")
 
 
-def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
-    """Token ids of every whole text: ``doc_id`` and ``ids`` (array of int).
+def encode_texts(documents: DataFrame, model: bytes, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Token ids of every whole text: ``doc_id``, the columns in ``keep`` and ``ids`` (array of int).
 
     Equal to the library's own encoding of the text without begin and end ids.  NULL and
     empty texts give no ids.  Repeated rows are encoded each.
@@ -78,7 +78,7 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
 
         return encode
 
-    return map_texts(documents, start, "ids array<int>")
+    return map_texts(documents, start, "ids array<int>", keep=keep)
 
 
 def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:

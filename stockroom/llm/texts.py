@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,8 +73,25 @@ def small(batches):
             yield batch.slice(i, 500)
 
 
-def map_texts(documents: DataFrame, start, schema: str, binary: bool = False) -> DataFrame:
-    """Apply a function to every whole text; returns ``doc_id`` and the function's values.
+def in_written_order(files: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: the place of each row, from 0, in the table as it was written.
+
+    ``files`` is read from Parquet files of one Spark write.  Spark reads files in any order,
+    but their names tell the order in which they were written.
+    """
+    files = files.withColumns({"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")})
+    # A part may have several files; numbers in names get longer where their digits run out.
+    order = Window.orderBy(F.split("_file", "-")[1].try_cast("long"), F.length("_file"), "_file")
+    # One row for each file.
+    before = files.groupBy("_file").agg(F.count("*").alias("_rows")).select(
+        "_file", (F.sum("_rows").over(order) - F.col("_rows")).alias("_before"))
+    return (files.join(F.broadcast(before), "_file").withColumn(name, F.col("_before") + F.col("_row"))
+            .drop("_file", "_row", "_before"))
+
+
+def map_texts(documents: DataFrame, start, schema: str, binary: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Apply a function to every whole text; returns ``doc_id``, the columns in ``keep`` and
+    the function's values.
 
     ``start()`` runs once in each task and returns the function, so that a task keeps its
     models and word tables.  The function takes a text (UTF-8 bytes with ``binary``; empty
@@ -82,7 +99,7 @@ def map_texts(documents: DataFrame, start, schema: str, binary: bool = False) ->
     """
     fields = T.StructType.fromDDL(schema).fields
     kinds = [_arrow(f.dataType) for f in fields]
-    names = ["doc_id", *(f.name for f in fields)]
+    names = ["doc_id", *keep, *(f.name for f in fields)]
     empty = b"" if binary else ""
 
     def run(batches):
@@ -92,7 +109,7 @@ def map_texts(documents: DataFrame, start, schema: str, binary: bool = False) ->
             rows = [apply(t.as_py() or empty) for t in texts]
             columns = zip(*rows) if rows else ([] for _ in kinds)
             arrays = [pa.array(list(c), k) for c, k in zip(columns, kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], *arrays], names)
 
-    ids = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return ids.mapInArrow(run, f"doc_id long, {schema}")
+    ids = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *keep)
+    return ids.mapInArrow(run, T.StructType([T.StructField("doc_id", T.LongType()), *ids.schema.fields[2:], *fields]))

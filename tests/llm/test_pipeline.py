@@ -18,3 +18,12 @@ def test_stages_keep_the_columns_and_their_decisions(spark):
     assert counts[0] > counts[1] > counts[2] == counts[3] > 0
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert tokens.count() == counts[-1] and tokens.where("n_tokens > 0").count() > 0
+
+
+def test_tokens_tell_the_training_order(spark):
+    # The later a document, the longer its text: larger files are read first.
+    rows = [(i, "word " * (1 + i // 50)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(12, "doc_id")
+    written = corpus_pipeline.saved(docs.sortWithinPartitions("doc_id"), "order")
+    tokens = corpus_pipeline.encode(spark, written, "").collect()
+    assert sorted((r.place, r.doc_id) for r in tokens) == [(i, i) for i in range(1000)]
