@@ -31,7 +31,7 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 #: letters only are words; in no class do they count.
 CLASSES = (
     ("hexadecimal", re.compile(r"(?=.*[0-9])(?=.*[A-Fa-f])(?:[0-9a-f]+|[0-9A-F]+)"), 2.9),
-    ("one case and digits", re.compile(r"(?=(?:.*[0-9]){3})(?=.*[A-Za-z])(?:[0-9a-z_=-]+|[0-9A-Z_=-]+)"), 3.6),
+    ("one case and digits", re.compile(r"(?=(?:.*[0-9]){3})(?=.*[A-Za-z])(?:[0-9a-z+/_=-]+|[0-9A-Z+/_=-]+)"), 3.6),
     ("both cases and digits", re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+"), 3.8),
 )
 #: Harmless runs: UUIDs, times and dates, file paths and names made of words, and alphabets.
@@ -40,6 +40,12 @@ ALLOWED = re.compile(
     r"|[0-9T:_-]+Z?"
     r"|/?(?:[A-Za-z]+[0-9]{0,4}[/_=-])+[A-Za-z]*[0-9]{0,4}/?"
     r"|.*(?:0123456789|abcdefghij|ABCDEFGHIJ).*")
+#: Steps of a path that are made of words and numbers.
+_STEP = re.compile(r"(?:[A-Za-z]*[0-9]*[_=-])*[A-Za-z]*[0-9]*")
+#: An e-mail address: what stands before the @, from the last of ``_STOPS`` on, and its host.
+_STOPS = re.compile(r"""[\s<>()\[\]{},;"'|]""")
+_MAILBOX = re.compile(r"(?:(?:e-?)?mail(?:to)?[:=])?[A-Za-z0-9._%+-]{1,64}", re.I | re.A)
+_HOST = re.compile(r"@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 
 
 def entropy_spans(run: str, least: float, window: int = WINDOW) -> list[tuple[int, int]]:
@@ -67,6 +73,28 @@ def entropy_spans(run: str, least: float, window: int = WINDOW) -> list[tuple[in
     return spans
 
 
+def _in_address(text: str, end: int) -> bool:
+    """Whether an e-mail address has its @ at ``end``; ``user:password@host`` is none."""
+    return bool(_HOST.match(text, end) and _MAILBOX.fullmatch(_STOPS.split(text[max(0, end - 100) : end])[-1]))
+
+
+def _stretches(run: str) -> list[tuple[int, str]]:
+    """Parts of a run to measure, with their places.
+
+    A run with letters of one case may be the path of a web address, which is cut at steps
+    made of words and numbers.  All other steps stay together, as keys can hold / and +.
+    """
+    if not ("/" in run or "+" in run) or run not in (run.lower(), run.upper()):
+        return [(0, run)]
+    found, start, at = [], 0, 0
+    for step in re.split("[/+]", run):
+        if _STEP.fullmatch(step):
+            found.append((start, run[start : max(start, at - 1)]))
+            start = at + len(step) + 1
+        at += len(step) + 1
+    return [x for x in [*found, (start, run[start:])] if len(x[1]) >= WINDOW]
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """All secrets of a text as (kind, start, end), in order; end is exclusive.
 
@@ -79,11 +107,13 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     for m in _CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(m[0]) or text[m.end() : m.end() + 1] == "@":
+        if ALLOWED.fullmatch(m[0]) or text[m.end() : m.end() + 1] == "@" and _in_address(text, m.end()):
             continue
-        least = next((bits for _, form, bits in CLASSES if form.fullmatch(m[0])), None)
-        if least is not None:
-            found += [("entropy", m.start() + a, m.start() + b) for a, b in entropy_spans(m[0], least)]
+        for at, run in _stretches(m[0]):
+            least = next((bits for _, form, bits in CLASSES if form.fullmatch(run)), None)
+            if least is not None and not ALLOWED.fullmatch(run):
+                at += m.start()
+                found += [("entropy", at + a, at + b) for a, b in entropy_spans(run, least)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

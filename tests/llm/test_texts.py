@@ -65,6 +65,25 @@ def test_secrets(spark):
     assert clean[3] == "key [secret] end" and clean[4] == texts[4] and clean[6] is None
 
 
+def test_secrets_in_addresses_and_paths():
+    # Made-up credentials for the test.
+    password, token = "Zk3vQ9xLm2" + "Tr8YwB5nHs4Jd7", "4h7k9d2m5p" + "8q3r6t1w0z"
+    key = "k3j9x2v/7fq0zp" + "+4m8w1c5vt6/b2n9"
+    masked = {
+        f"postgres://app:{password}@db": "postgres://app:[secret]@db",
+        f"postgres://app:{password}@db.example.com/sales": "postgres://app:[secret]@db.example.com/sales",
+        f"see example.com/x/{token} now": "see example.com/x/[secret] now",
+        f"https://{token}@example.com": "https://[secret]@example.com",
+        f"EXAMPLE.COM/X/{token.upper()}/12": "EXAMPLE.COM/X/[secret]/12",
+        f"key {key} end": "key [secret] end",
+    }
+    assert {text: secret_scan.redacted(text) for text in masked} == masked
+    for text in ("write to m4x1n3_b8r6k2_w9t5z7@example.com.", "<mailto:first.m4x1n3b8r6k2w9t5z7q@mail.example.com>",
+                 "example.com/news/2024/01/15/1234567/how-to-bake-bread-at-home-2",
+                 "example.com/users/123e4567-e89b-12d3-a456-426614174000/orders"):
+        assert secret_scan.redacted(text) == text
+
+
 def test_window_entropy_equals_direct_computation():
     rng = random.Random(1)
     run = "".join(rng.choice("abcdef0123" if i % 60 < 30 else "ab") for i in range(200))
