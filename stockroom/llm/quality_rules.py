@@ -9,7 +9,7 @@ pass the basic rules.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.texts import map_texts, read_table, saved, word_hashes
@@ -22,7 +22,8 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au",
 }
 LANGUAGES = tuple(COMMON_WORDS)
-#: Language of a text that holds no common word; its characters are compared with all texts.
+#: Language of a text that holds no common word.  Its characters are compared with all texts, and
+#: its words with the language that comes nearest.
 UNKNOWN = "none"
 #: Symbols that clean prose hardly holds.
 SYMBOLS = "#*$%&|<>"
@@ -131,8 +132,14 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     usual = (counts.where(~F.col("base_failed") & (F.col("language") != UNKNOWN)).rollup("language")
              .agg(add("classes", len(CLASSES)).alias("usual_classes"), add("words", n_words).alias("usual_words"),
                   F.sum("n_bytes").alias("usual_bytes"), F.sum("n_words").alias("usual_n_words"))
-             .withColumn("usual_words", F.when(F.col("language").isNotNull(), F.col("usual_words")))
              .withColumn("language", F.coalesce("language", F.lit(UNKNOWN))))
+    # To a text of other words only, the language with the largest share of them is the nearest.
+    others = F.get("usual_words", F.lit(n_words - 1)) / F.col("usual_n_words")
+    nearest = F.max(F.when(F.col("language") != UNKNOWN, F.struct(others, "usual_words", "usual_n_words"))).over(
+        Window.partitionBy())
+    usual = usual.withColumn("_nearest", nearest).withColumns({
+        c: F.when(F.col("language") == UNKNOWN, F.col("_nearest")[c]).otherwise(F.col(c))
+        for c in ("usual_words", "usual_n_words")}).drop("_nearest")
     long_enough = F.col("n_bytes") >= LEAST_CHARACTERS
     # One row for each language in COMMON_WORDS and one for all.
     compared = (counts.join(F.broadcast(usual), "language", "left")

@@ -120,6 +120,25 @@ def test_quality_rules(spark):
     assert rows[32].base_failed and rows[33].n_words == 0
 
 
+def test_texts_without_common_words_are_compared_with_the_nearest_language(spark):
+    rng = random.Random(3)
+    # Made-up text: invented words, mixed with common ones in two languages.
+    word = lambda: "".join(rng.choice("aeioulmnrst") for _ in range(5))
+    prose = lambda language, share: " ".join(
+        rng.choice(quality_rules.COMMON_WORDS[language].split()) if rng.random() < share else word() for _ in range(300))
+    texts = [prose("en", 0.5) for _ in range(20)] + [prose("de", 0.3) for _ in range(20)]
+    texts += [prose("en", 0), " ".join(word() for _ in range(90))]
+    rows = {r.doc_id: r for r in quality_rules.quality_rules(_documents(spark, texts)).collect()}
+    assert all(rows[i].kept for i in range(40))
+    assert rows[40].language == "none" and not rows[40].base_failed and not rows[40].kept
+    common = {x: [w in quality_rules.COMMON_WORDS[x].split() for t in texts[i:i + 20] for w in t.split()]
+              for x, i in (("en", 0), ("de", 20))}
+    shares = [1 - sum(c) / len(c) for c in common.values()]
+    distance = lambda q: math.sqrt((math.log2(2 / (1 + q)) + q * math.log2(2 * q / (1 + q)) + 1 - q) / 2)
+    assert rows[40].word_distance == pytest.approx(min(map(distance, shares)))
+    assert rows[41].word_distance is None and rows[41].kept
+
+
 @pytest.mark.parametrize("query, column, least", [(quality_classifier.document_quality, "quality", 0.95),
                                                    (toxicity.document_toxicity, "toxic", 0.9)])
 def test_held_out_accuracy(spark, query, column, least):
