@@ -102,7 +102,26 @@ def test_licenses(spark):
              "Licensed under CC BY-NC 4.0.\n" * 2, "the license of the version under this", None]
     found = {r.doc_id: [(n.license, n.start) for n in r.notices]
              for r in licenses.scan_licenses(_documents(spark, texts)).collect()}
-    assert found == {0: [("MIT", 2)], 1: [("GPL-3.0", 0)], 2: [("CC-BY-NC-4.0", 0)], 3: [], 4: []}
+    assert found == {0: [("MIT", 2)], 1: [("GPL-3.0", 0)], 2: [("CC-BY-NC-4.0", 0), ("CC-BY-NC-4.0", 5)], 3: [], 4: []}
+
+
+def test_licenses_are_told_apart():
+    find = licenses.notice_finder()
+    names = lambda text: [x[0] for x in find(text)]
+    gnu = "This work is licensed under the GNU {} License, version {}."
+    for text, name in {
+        gnu.format("General Public", "2") + " Chapter 3": "GPL-2.0", gnu.format("General Public", "3.0"): "GPL-3.0",
+        gnu.format("Lesser General Public", "3"): "LGPL-3.0", gnu.format("Affero General Public", "3"): "AGPL-3.0",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Licensed under CC BY 3.0.": "CC-BY-3.0",
+        "Released under the ISC License.": "ISC", "Released under the BSD 2-Clause License.": "BSD-2-Clause",
+    }.items():
+        assert names(text) == [name]
+    assert names("Released under the Example License.") == names("Licensed under CC BY 9.0.") == []
+    for name, notices in licenses.NOTICES.items():
+        for notice in notices:
+            assert find("Some words. " + notice.replace("*", "") + " More words.") == [(name, 1.0, 2, 2 + len(notice.split()))]
+    many = "Released under the MIT License. " + "word " * 50 + "Licensed under CC BY 4.0. "
+    assert names(many * 3) == ["MIT", "CC-BY-4.0"] * 3
 
 
 def test_quality_rules(spark):
