@@ -1,9 +1,8 @@
 """Align the tokens of two tokenizers and count which of their tokens meet.
 
-Both tokenizers cut a text into pieces of its bytes.  Tokens whose bytes overlap are linked;
-places where tokens of both end cut the text into groups.  No token of either tokenizer
-crosses a single space between two other characters, so each distinct word is aligned once
-in a task and texts are put together from their words.
+Both tokenizers cut a text into pieces of its bytes.  Where either has a token's end, the text is
+cut; each part then belongs to one token of both, which are linked.  Places where tokens of both
+end cut the text into groups.
 
 A pair of token ids counts once for each document that holds it linked.  The pairs are
 numbered by a minimal perfect hash function; tasks add their counts up in dense vectors in
@@ -15,33 +14,33 @@ a bounded number of pairs, so that vectors fit in memory whatever the corpus hol
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-import re
-from collections import Counter
-from itertools import chain
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stockroom.llm.perfect_hash import PerfectHash
-from stockroom.llm.texts import map_texts, read_table, saved, small
+from stockroom.llm.texts import map_texts, read_table, saved
 
 #: Pairs of token ids whose counts are held at a time (16 bytes each).
 PAIRS = 4_000_000
 #: Counts in one row of a vector; vectors that a task adds up.
 ROW, FAN_IN = 8_192, 64
-#: Distinct words, and pairs with counts, that a task holds before it starts anew.
-WORDS_HELD, PAIRS_HELD = 200_000, 500_000
+#: Tokens aligned at a time, but always whole texts; pairs with counts that a task holds.
+TOKENS, PAIRS_HELD = 500_000, 2_000_000
 #: Codes of pairs are first id * ID + second id.
-ID = 1 << 31
-_EDGE = re.compile(r"(?<=\S) (?=\S)")
-SUMS = ["n_a", "n_b", "n_groups", "n_links"]
+ID = 1 << 20
+#: How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -54,77 +53,122 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Aligner:
-    """Aligns words by a byte-level tokenizer (JSON) and a SentencePiece model (bytes)."""
-
-    def __init__(self, first: str, second: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
-        self.first = Tokenizer.from_str(first)
-        self.first.encode_special_tokens = True
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=second)
-        alphabet = byte_level_alphabet()
-        self.bytes_a = {i: bytes(alphabet[c] for c in token) if set(token) <= alphabet.keys() else token.encode()
-                        for token, i in self.first.get_vocab().items()}
-        pieces = [(i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in pieces]
-
-    def align(self, words: list[str]) -> list[tuple[list[int], str, list[int]] | None]:
-        """For each word with a space in front of it: its figures (as in SUMS), groups as text
-        and the codes of all links.  None where tokens don't give the word's bytes."""
-        marked = [" " + w for w in words]
-        ids_a = [x.ids for x in self.first.encode_batch_fast(marked, add_special_tokens=False)]
-        ids_b = self.second.encode(words, num_threads=1)
-        return [self._word(w.encode(), a, b) for w, a, b in zip(marked, ids_a, ids_b)]
-
-    def _word(self, word: bytes, a: list[int], b: list[int]):
-        bytes_a, bytes_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(bytes_a) != word or b"".join(bytes_b) != word:
-            return None
-        links, groups = [], []
-        i = j = i0 = j0 = 0
-        end_a, end_b = len(bytes_a[0]), len(bytes_b[0])
-        while True:
-            links.append(a[i] * ID + b[j])
-            on_a, on_b = end_a <= end_b, end_b <= end_a
-            i, j = i + on_a, j + on_b
-            if on_a and on_b:
-                groups.append(f"{','.join(map(str, a[i0:i]))}|{','.join(map(str, b[j0:j]))}")
-                i0, j0 = i, j
-                if i == len(a):
-                    return [len(a), len(b), len(groups), len(links)], ";".join(groups), links
-            end_a += len(bytes_a[i]) if on_a else 0
-            end_b += len(bytes_b[j]) if on_b else 0
-
-
-def _pair_counts(documents: DataFrame, aligner) -> DataFrame:
-    """Pairs and how many of some documents hold them linked, as arrays ``pairs`` and ``docs``."""
-    schema = pa.schema([("pairs", pa.list_(pa.int64())), ("docs", pa.list_(pa.int64()))])
+def first_pieces(tokenizer: str) -> dict[bytes, int]:
+    """Bytes and ids of a byte-level tokenizer's tokens, without special ones.
+
+    Its merges must be in the order of ids, so that ids serve as their ranks.
+    """
+    model = json.loads(tokenizer)["model"]
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer's merges aren't in the order of its ids")
+    alphabet, known = byte_level_alphabet(), set(merged)
+    return {bytes(alphabet[c] for c in token): i for token, i in model["vocab"].items()
+            if i in known or token in alphabet}
+
+
+def second_pieces(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """Bytes of a SentencePiece model's pieces, by id."""
+    return [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode()
+            for i in range(model.get_piece_size()) for p in [model.id_to_piece(i)]]
+
+
+def _encoded(documents: DataFrame, files) -> DataFrame:
+    """Ids of both tokenizers for each text, ``a`` and ``b``; none where the bytes differ."""
+    def start():
+        first, second = files.value
+        first = tiktoken.Encoding("first", pat_str=SPLIT, mergeable_ranks=first_pieces(first), special_tokens={})
+        second = sentencepiece.SentencePieceProcessor(model_proto=second)
+        pieces = second_pieces(second)
+
+        def encode(text: str):
+            b = second.encode(text, num_threads=1) if text else []
+            whole = " " + text
+            if not text or b"".join([pieces[i] for i in b]) != whole.encode():
+                return np.empty(0, np.int32), np.empty(0, np.int32)
+            return first.encode_to_numpy(whole, disallowed_special=()).astype(np.int32), np.array(b, np.int32)
+
+        return encode
+
+    return map_texts(documents, start, "a array<int>, b array<int>")
 
-    def packed(counts: Counter):
-        pairs, docs = list(counts), list(counts.values())
-        cuts = range(0, len(pairs), ROW)
-        yield pa.RecordBatch.from_arrays([pa.array([x[i:i + ROW] for i in cuts], pa.list_(pa.int64()))
-                                          for x in (pairs, docs)], schema=schema)
+
+@dataclass
+class Aligned:
+    """Texts aligned together: their tokens, the places of their groups' ends and their links.
+
+    ``size_a``, ``size_b`` and ``links`` are the numbers of tokens and links of each text.
+    """
+
+    a: np.ndarray
+    b: np.ndarray
+    end_a: np.ndarray
+    end_b: np.ndarray
+    size_a: np.ndarray
+    size_b: np.ndarray
+    groups: np.ndarray
+    links: np.ndarray
+    codes: np.ndarray
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Sums of links' values for each text."""
+        return np.diff(np.r_[0, np.cumsum(values)][np.r_[0, np.cumsum(self.links)]])
+
+
+def _aligned(batches, files):
+    """Rows of encoded texts, in parts of a bounded number of tokens, and their alignment."""
+    first, second = files.value
+    first, second = first_pieces(first), second_pieces(sentencepiece.SentencePieceProcessor(model_proto=second))
+    length_a = np.zeros(max(first.values()) + 1, np.int64)
+    length_a[list(first.values())] = list(map(len, first))
+    length_b = np.array(list(map(len, second)), np.int64)
+    for batch in batches:
+        tokens = np.cumsum(np.diff(batch.column("a").offsets.to_numpy()))
+        cuts = np.flatnonzero(np.diff(tokens // TOKENS, prepend=0)) if len(tokens) else []
+        for low, high in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if low == high:
+                continue
+            rows = batch.slice(low, high - low)
+            (a, size_a), (b, size_b) = ((x.flatten().to_numpy(), np.diff(x.offsets.to_numpy()))
+                                        for x in (rows.column("a"), rows.column("b")))
+            end_a, end_b = np.cumsum(length_a[a]), np.cumsum(length_b[b])
+            ends = np.union1d(end_a, end_b)
+            codes = a[np.searchsorted(end_a, ends)] * np.int64(ID) + b[np.searchsorted(end_b, ends)]
+            last = np.r_[0, end_a][np.cumsum(size_a)]  # where each text ends
+            yield rows, Aligned(a, b, end_a, end_b, size_a, size_b, np.intersect1d(end_a, end_b, True),
+                                np.diff(np.searchsorted(ends, last, "right"), prepend=0), codes)
+
+
+def _added(pairs: list[np.ndarray], docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs with their counts added up."""
+    pairs, docs = np.concatenate(pairs), np.concatenate(docs)
+    order = np.argsort(pairs, kind="stable")
+    starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    return pairs[order][starts], np.add.reduceat(docs[order], starts) if len(starts) else docs
+
+
+def _pair_counts(encoded: DataFrame, files) -> DataFrame:
+    """Pairs and how many of some documents hold them linked, as arrays ``pairs`` and ``docs``."""
+    def packed(columns):
+        cuts = range(0, len(columns[0]), ROW)
+        return pa.RecordBatch.from_arrays([pa.array([x[i:i + ROW] for i in cuts], pa.list_(pa.int64()))
+                                           for x in columns], ["pairs", "docs"])
 
     def run(batches):
-        align, table, counts = aligner().align, {}, Counter()
-        for batch in small(batches):
-            for text in batch.column(0).to_pylist():
-                words = set(_EDGE.split(text)) if text else ()
-                new = [w for w in words if w not in table]
-                if len(table) > WORDS_HELD:
-                    table, new = {}, list(words)
-                table.update((w, x and frozenset(x[2])) for w, x in zip(new, align(new)))
-                pairs = [table[w] for w in words]
-                if None not in pairs:
-                    counts.update(set().union(*pairs))
-                if len(counts) > PAIRS_HELD:
-                    yield from packed(counts)
-                    counts = Counter()
-        yield from packed(counts)
-
-    return documents.select(F.col("text").cast("string")).mapInArrow(run, "pairs array<long>, docs array<long>")
+        pairs, docs = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for rows, found in _aligned(batches, files):
+            text = np.repeat(np.arange(rows.num_rows), found.links)
+            once = np.unique(text * np.int64(ID * ID) + found.codes) % (ID * ID)
+            pairs.append(once)
+            docs.append(np.ones(len(once), np.int64))
+            if sum(map(len, pairs)) > PAIRS_HELD:
+                pairs, docs = ([x] for x in _added(pairs, docs))
+                if len(pairs[0]) > PAIRS_HELD // 2:
+                    yield packed((pairs[0], docs[0]))
+                    pairs, docs = [pairs[0][:0]], [docs[0][:0]]
+        yield packed(_added(pairs, docs))
+
+    return encoded.select("a", "b").mapInArrow(run, "pairs array<long>, docs array<long>")
 
 
 def _sum_vectors(rows: pd.DataFrame) -> pd.DataFrame:
@@ -170,55 +214,38 @@ def _ranges(distinct: DataFrame, pairs: int) -> list[tuple[int, int]]:
     return [tuple(r) for r in ranges] or [(0, 1)]
 
 
-def _look_up(documents: DataFrame, aligner, numbered, counts) -> DataFrame:
+def _group_hashes(found: Aligned, names: pa.StringArray, n_first: int) -> list[str]:
+    """The hash of each text's groups; ``names`` has every id followed by each of its separators."""
+    ends = [np.isin(x, found.groups, assume_unique=True) for x in (found.end_a, found.end_b)]
+    codes = np.r_[2 * found.a + ends[0], 2 * (found.b + n_first) + ends[1]]
+    group = np.r_[2 * np.searchsorted(found.groups, found.end_a), 2 * np.searchsorted(found.groups, found.end_b) + 1]
+    text = names.take(pa.array(codes[np.argsort(group, kind="stable")]))
+    offsets, data = np.frombuffer(text.buffers()[1], np.int32), memoryview(text.buffers()[2] or b"")
+    cuts = offsets[np.r_[0, np.cumsum(found.size_a + found.size_b)]].tolist()
+    # Without the separator behind the last group.
+    return [hashlib.sha256(data[i:j - 1]).hexdigest() if i < j else "" for i, j in zip(cuts, cuts[1:])]
+
+
+def _look_up(encoded: DataFrame, files, numbered, counts) -> DataFrame:
     """Each document's figures, with ``n_best`` and ``count_sum`` over the numbered pairs."""
-    def start():
-        align, pairs, count = aligner().align, numbered.value, counts.value
+    def run(batches):
+        pairs, count = numbered.value, np.r_[counts.value, 0]  # the last for pairs without number
         first = (pairs.keys // np.uint64(ID)).astype(np.int64)
-        top = np.zeros(first.max(initial=0) + 1, np.int64)
-        np.maximum.at(top, first, count)
-        # Words by place; groups and figures are lists in the same order.
-        table, groups, figures = {}, [], np.zeros((1024, 6), np.int64)
-
-        def learn(new: list[str]) -> None:
-            nonlocal figures
-            aligned = align(new)
-            links = [x[2] if x else [] for x in aligned]
-            codes = np.fromiter(chain.from_iterable(links), np.int64)
-            number = pairs.numbers(codes)
-            linked = np.where(number >= 0, count[number] if len(count) else 0, 0)
-            best = (number >= 0) & (linked == top[np.minimum(codes // ID, len(top) - 1)])
-            ends = np.cumsum([0, *map(len, links)])
-            rows = np.array([x[0] if x else [-1, 0, 0, 0] for x in aligned], np.int64)
-            sums = [np.diff(np.r_[0, np.cumsum(x)][ends]) for x in (best, linked)]
-            at = len(groups)
-            while at + len(new) > len(figures):
-                figures = np.concatenate([figures, np.zeros_like(figures)])
-            figures[at:at + len(new)] = np.c_[rows, *sums]
-            table.update(zip(new, range(at, at + len(new))))
-            groups.extend(x[1] if x else "" for x in aligned)
-
-        def look_up(text: str):
-            if not text:
-                return 0, 0, 0, 0, 0, 0, ""
-            if len(table) > WORDS_HELD:
-                table.clear()
-                groups.clear()
-            words = _EDGE.split(text)
-            new = [w for w in set(words) if w not in table]
-            if new:
-                learn(new)
-            places = [table[w] for w in words]
-            found = figures[places]
-            if found[:, 0].min() < 0:
-                return 0, 0, 0, 0, 0, 0, ""
-            aligned = ";".join([groups[i] for i in places])
-            return *found.sum(0).tolist(), hashlib.sha256(aligned.encode()).hexdigest()
-
-        return look_up
-
-    return map_texts(documents, start, ", ".join(f"{c} long" for c in [*SUMS, "n_best", "count_sum"])
-                     + ", groups_sha256 string")
+        n_first = max(first_pieces(files.value[0]).values()) + 1
+        top = np.full(n_first, -1)
+        np.maximum.at(top, first, counts.value)
+        n_second = sentencepiece.SentencePieceProcessor(model_proto=files.value[1]).get_piece_size()
+        names = pa.array([f"{i}{end}" for n, ends in ((n_first, ",|"), (n_second, ",;")) for i in range(n) for end in ends])
+        for rows, found in _aligned(batches, files):
+            linked = count[pairs.numbers(found.codes)]
+            text_ends = np.r_[0, found.end_a][np.cumsum(found.size_a)]
+            figures = [found.size_a, found.size_b, np.diff(np.searchsorted(found.groups, text_ends, "right"), prepend=0),
+                       found.links, found.sums(linked == top[found.codes // ID]), found.sums(linked)]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), *(pa.array(x, pa.int64()) for x in figures),
+                 pa.array(_group_hashes(found, names, n_first), pa.string())], ["doc_id", *FIGURES, "groups_sha256"])
+
+    return encoded.mapInArrow(run, f"doc_id long, {', '.join(f'{c} long' for c in FIGURES)}, groups_sha256 string")
 
 
 def align_tokenizers(documents: DataFrame, first: str, second: bytes, pairs: int = PAIRS) -> DataFrame:
@@ -230,20 +257,20 @@ def align_tokenizers(documents: DataFrame, first: str, second: bytes, pairs: int
     other pair of the same first id, ties included; ``count_sum``, the documents of each link's pair
     summed over links; and ``groups_sha256``, the hash of the groups as text (``a1,a2|b1;a3|b2``).
 
-    NULL and empty texts, and texts that either tokenizer doesn't give back byte for byte, have no
-    tokens: all zeros and an empty hash.  Repeated rows are documents of their own.
+    NULL and empty texts, and texts that ``second`` doesn't give back byte for byte, have no
+    tokens: all zeros and an empty hash.  (Byte-level tokenizers give all texts back.)  Repeated rows are documents of their own.
     """
     spark = documents.sparkSession
     files = spark.sparkContext.broadcast((first, second))
-    aligner = lambda: Aligner(*files.value)
-    counted = saved(_pair_counts(documents, aligner), "token_pairs")
+    encoded = saved(_encoded(documents, files), "token_pairs")
+    counted = saved(_pair_counts(encoded, files), "token_pairs")
     distinct = saved(counted.select(F.explode("pairs").alias("pair")).distinct(), "token_pairs")
     result = None
     for low, high in _ranges(distinct, pairs):
         keys = distinct.where((F.col("pair") >= low * ID) & (F.col("pair") < high * ID)).toPandas()["pair"]
         numbered = spark.sparkContext.broadcast(PerfectHash(np.sort(keys.to_numpy(np.int64)).astype(np.uint64)))
         counts = spark.sparkContext.broadcast(_dense_counts(spark, counted, numbered))
-        found = _look_up(documents, aligner, numbered, counts)
+        found = _look_up(encoded, files, numbered, counts)
         if result is None:
             result = found
             continue
