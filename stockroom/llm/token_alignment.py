@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -35,7 +36,7 @@ PAIRS = 4_000_000
 #: Counts in one row of a vector; vectors that a task adds up.
 ROW, FAN_IN = 8_192, 64
 #: Tokens aligned at a time, but always whole texts; pairs with counts that a task holds.
-TOKENS, PAIRS_HELD = 500_000, 2_000_000
+TOKENS, PAIRS_HELD = 500_000, 1_000_000
 #: Codes of pairs are first id * ID + second id.
 ID = 1 << 20
 #: How byte-level tokenizers split a text before they merge bytes.
@@ -73,8 +74,22 @@ def second_pieces(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
             for i in range(model.get_piece_size()) for p in [model.id_to_piece(i)]]
 
 
-def _encoded(documents: DataFrame, files) -> DataFrame:
-    """Ids of both tokenizers for each text, ``a`` and ``b``; none where the bytes differ."""
+def _packed(ids, n_ids: int) -> bytes:
+    return np.asarray(ids, np.min_scalar_type(n_ids - 1)).tobytes()
+
+
+def _unpacked(column: pa.BinaryArray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some texts, and how many each text has."""
+    kind = np.dtype(np.min_scalar_type(n_ids - 1))
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] // kind.itemsize
+    ids = np.frombuffer(column.buffers()[2] or b"", kind)[ends[0]:ends[-1]]
+    return ids.astype(np.int64), np.diff(ends)
+
+
+def _encoded(documents: DataFrame, files, lengths) -> DataFrame:
+    """Ids of both tokenizers for each text, ``a`` and ``b``, packed; none where the bytes differ."""
+    n_first, n_second = map(len, lengths)
+
     def start():
         first, second = files.value
         first = tiktoken.Encoding("first", pat_str=SPLIT, mergeable_ranks=first_pieces(first), special_tokens={})
@@ -85,58 +100,67 @@ def _encoded(documents: DataFrame, files) -> DataFrame:
             b = second.encode(text, num_threads=1) if text else []
             whole = " " + text
             if not text or b"".join([pieces[i] for i in b]) != whole.encode():
-                return np.empty(0, np.int32), np.empty(0, np.int32)
-            return first.encode_to_numpy(whole, disallowed_special=()).astype(np.int32), np.array(b, np.int32)
+                return b"", b""
+            return _packed(first.encode_to_numpy(whole, disallowed_special=()), n_first), _packed(b, n_second)
 
         return encode
 
-    return map_texts(documents, start, "a array<int>, b array<int>")
+    return map_texts(documents, start, "a binary, b binary")
 
 
 @dataclass
 class Aligned:
-    """Texts aligned together: their tokens, the places of their groups' ends and their links.
+    """Texts aligned together: their tokens, and their links in the order of the texts.
 
-    ``size_a``, ``size_b`` and ``links`` are the numbers of tokens and links of each text.
+    ``size_a``, ``size_b`` and ``links`` are the numbers of tokens and links of each text.  The other
+    arrays have a value for each link: its code, whether its tokens end with it, and its group.
     """
 
     a: np.ndarray
     b: np.ndarray
-    end_a: np.ndarray
-    end_b: np.ndarray
     size_a: np.ndarray
     size_b: np.ndarray
-    groups: np.ndarray
     links: np.ndarray
     codes: np.ndarray
+    on_a: np.ndarray
+    on_b: np.ndarray
+    group: np.ndarray
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Sums of links' values for each text."""
         return np.diff(np.r_[0, np.cumsum(values)][np.r_[0, np.cumsum(self.links)]])
 
 
-def _aligned(batches, files):
+def token_lengths(first: str, second: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The number of bytes of each token, by id, for both tokenizers."""
+    pieces = first_pieces(first)
+    lengths = np.zeros(max(pieces.values()) + 1, np.int64)
+    lengths[list(pieces.values())] = list(map(len, pieces))
+    return lengths, np.array([len(p) for p in second_pieces(sentencepiece.SentencePieceProcessor(model_proto=second))])
+
+
+def _aligned(batches, lengths):
     """Rows of encoded texts, in parts of a bounded number of tokens, and their alignment."""
-    first, second = files.value
-    first, second = first_pieces(first), second_pieces(sentencepiece.SentencePieceProcessor(model_proto=second))
-    length_a = np.zeros(max(first.values()) + 1, np.int64)
-    length_a[list(first.values())] = list(map(len, first))
-    length_b = np.array(list(map(len, second)), np.int64)
+    length_a, length_b = lengths
     for batch in batches:
-        tokens = np.cumsum(np.diff(batch.column("a").offsets.to_numpy()))
+        tokens = np.cumsum(pc.binary_length(batch.column("a")).to_numpy()) // 2
         cuts = np.flatnonzero(np.diff(tokens // TOKENS, prepend=0)) if len(tokens) else []
         for low, high in zip([0, *cuts], [*cuts, batch.num_rows]):
             if low == high:
                 continue
             rows = batch.slice(low, high - low)
-            (a, size_a), (b, size_b) = ((x.flatten().to_numpy(), np.diff(x.offsets.to_numpy()))
-                                        for x in (rows.column("a"), rows.column("b")))
+            a, size_a = _unpacked(rows.column("a"), len(length_a))
+            b, size_b = _unpacked(rows.column("b"), len(length_b))
             end_a, end_b = np.cumsum(length_a[a]), np.cumsum(length_b[b])
-            ends = np.union1d(end_a, end_b)
-            codes = a[np.searchsorted(end_a, ends)] * np.int64(ID) + b[np.searchsorted(end_b, ends)]
-            last = np.r_[0, end_a][np.cumsum(size_a)]  # where each text ends
-            yield rows, Aligned(a, b, end_a, end_b, size_a, size_b, np.intersect1d(end_a, end_b, True),
-                                np.diff(np.searchsorted(ends, last, "right"), prepend=0), codes)
+            # A flag for each byte with a token's end; counts of flags before a byte number the tokens.
+            at_a, at_b = np.zeros((2, end_a[-1] + 1 if len(a) else 1), bool)
+            at_a[end_a] = at_b[end_b] = True
+            ends = np.flatnonzero(at_a | at_b)
+            on_a, on_b = at_a[ends], at_b[ends]
+            codes = a[np.cumsum(on_a) - on_a] * ID + b[np.cumsum(on_b) - on_b]
+            group = np.cumsum(on_a & on_b) - (on_a & on_b)
+            last = np.r_[-1, np.flatnonzero(on_a)][np.cumsum(size_a)]  # each text's last link
+            yield rows, Aligned(a, b, size_a, size_b, np.diff(last, prepend=-1), codes, on_a, on_b, group)
 
 
 def _added(pairs: list[np.ndarray], docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +171,7 @@ def _added(pairs: list[np.ndarray], docs: list[np.ndarray]) -> tuple[np.ndarray,
     return pairs[order][starts], np.add.reduceat(docs[order], starts) if len(starts) else docs
 
 
-def _pair_counts(encoded: DataFrame, files) -> DataFrame:
+def _pair_counts(encoded: DataFrame, lengths) -> DataFrame:
     """Pairs and how many of some documents hold them linked, as arrays ``pairs`` and ``docs``."""
     def packed(columns):
         cuts = range(0, len(columns[0]), ROW)
@@ -156,7 +180,7 @@ def _pair_counts(encoded: DataFrame, files) -> DataFrame:
 
     def run(batches):
         pairs, docs = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for rows, found in _aligned(batches, files):
+        for rows, found in _aligned(batches, lengths):
             text = np.repeat(np.arange(rows.num_rows), found.links)
             once = np.unique(text * np.int64(ID * ID) + found.codes) % (ID * ID)
             pairs.append(once)
@@ -216,31 +240,34 @@ def _ranges(distinct: DataFrame, pairs: int) -> list[tuple[int, int]]:
 
 def _group_hashes(found: Aligned, names: pa.StringArray, n_first: int) -> list[str]:
     """The hash of each text's groups; ``names`` has every id followed by each of its separators."""
-    ends = [np.isin(x, found.groups, assume_unique=True) for x in (found.end_a, found.end_b)]
-    codes = np.r_[2 * found.a + ends[0], 2 * (found.b + n_first) + ends[1]]
-    group = np.r_[2 * np.searchsorted(found.groups, found.end_a), 2 * np.searchsorted(found.groups, found.end_b) + 1]
-    text = names.take(pa.array(codes[np.argsort(group, kind="stable")]))
+    group_a, group_b = found.group[found.on_a], found.group[found.on_b]
+    # A token's place: those of its own side before it and those of the other side before its group's part.
+    before_a, before_b = (np.cumsum(np.r_[0, np.bincount(g)]) for g in (group_a, group_b))
+    place_a = np.arange(len(found.a)) + before_b[group_a]
+    place_b = np.arange(len(found.b)) + before_a[group_b + 1]
+    codes = np.empty(len(place_a) + len(place_b), np.int64)
+    codes[place_a] = 2 * found.a + found.on_b[found.on_a]
+    codes[place_b] = 2 * (found.b + n_first) + found.on_a[found.on_b]
+    text = names.take(pa.array(codes))
     offsets, data = np.frombuffer(text.buffers()[1], np.int32), memoryview(text.buffers()[2] or b"")
     cuts = offsets[np.r_[0, np.cumsum(found.size_a + found.size_b)]].tolist()
     # Without the separator behind the last group.
     return [hashlib.sha256(data[i:j - 1]).hexdigest() if i < j else "" for i, j in zip(cuts, cuts[1:])]
 
 
-def _look_up(encoded: DataFrame, files, numbered, counts) -> DataFrame:
+def _look_up(encoded: DataFrame, lengths, numbered, counts) -> DataFrame:
     """Each document's figures, with ``n_best`` and ``count_sum`` over the numbered pairs."""
     def run(batches):
         pairs, count = numbered.value, np.r_[counts.value, 0]  # the last for pairs without number
         first = (pairs.keys // np.uint64(ID)).astype(np.int64)
-        n_first = max(first_pieces(files.value[0]).values()) + 1
+        n_first, n_second = map(len, lengths)
         top = np.full(n_first, -1)
         np.maximum.at(top, first, counts.value)
-        n_second = sentencepiece.SentencePieceProcessor(model_proto=files.value[1]).get_piece_size()
         names = pa.array([f"{i}{end}" for n, ends in ((n_first, ",|"), (n_second, ",;")) for i in range(n) for end in ends])
-        for rows, found in _aligned(batches, files):
+        for rows, found in _aligned(batches, lengths):
             linked = count[pairs.numbers(found.codes)]
-            text_ends = np.r_[0, found.end_a][np.cumsum(found.size_a)]
-            figures = [found.size_a, found.size_b, np.diff(np.searchsorted(found.groups, text_ends, "right"), prepend=0),
-                       found.links, found.sums(linked == top[found.codes // ID]), found.sums(linked)]
+            figures = [found.size_a, found.size_b, found.sums(found.on_a & found.on_b), found.links,
+                       found.sums(linked == top[found.codes // ID]), found.sums(linked)]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), *(pa.array(x, pa.int64()) for x in figures),
                  pa.array(_group_hashes(found, names, n_first), pa.string())], ["doc_id", *FIGURES, "groups_sha256"])
@@ -262,15 +289,16 @@ def align_tokenizers(documents: DataFrame, first: str, second: bytes, pairs: int
     """
     spark = documents.sparkSession
     files = spark.sparkContext.broadcast((first, second))
-    encoded = saved(_encoded(documents, files), "token_pairs")
-    counted = saved(_pair_counts(encoded, files), "token_pairs")
+    lengths = token_lengths(first, second)
+    encoded = saved(_encoded(documents, files, lengths), "token_pairs")
+    counted = saved(_pair_counts(encoded, lengths), "token_pairs")
     distinct = saved(counted.select(F.explode("pairs").alias("pair")).distinct(), "token_pairs")
     result = None
     for low, high in _ranges(distinct, pairs):
         keys = distinct.where((F.col("pair") >= low * ID) & (F.col("pair") < high * ID)).toPandas()["pair"]
         numbered = spark.sparkContext.broadcast(PerfectHash(np.sort(keys.to_numpy(np.int64)).astype(np.uint64)))
         counts = spark.sparkContext.broadcast(_dense_counts(spark, counted, numbered))
-        found = _look_up(encoded, files, numbered, counts)
+        found = _look_up(encoded, lengths, numbered, counts)
         if result is None:
             result = found
             continue
