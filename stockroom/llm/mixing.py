@@ -122,20 +122,14 @@ def spread(sized: DataFrame, curriculum=CURRICULUM, max_passes: int = MAX_PASSES
 def training_rows(mixed: DataFrame) -> DataFrame:
     """One row for each time that a document is read, in training order.
 
-    Takes the result of ``mix_sources``; a document read twice gives two rows, each with the
-    ``position`` of its own reading, and the text of an incomplete reading ends after its last
-    taken word.  Documents that are not taken give none.  Texts without words are neither
-    taken nor asked for, so they are kept once, at the start.
+    Takes the result of ``mix_sources``; a document read twice gives two rows, each with the whole
+    text and the ``position`` of its own reading.  The reading that reaches a source's target
+    counts if at least half of it is asked for.  Documents that are not taken give none.  Texts
+    without words are neither taken nor asked for, so they are kept once, at the start.
     """
-    whole = F.floor(F.col("taken") / F.col("size")).cast("int")
-    rest = F.col("taken") % F.col("size")
-    start = F.substring("text", 1, 0)
-    cut = F.regexp_substr("text", F.concat(
-        F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), rest.cast("string"), F.lit("}+")))
-    readings = F.when(F.col("size") == 0, F.array("text")).otherwise(F.concat(
-        F.array_repeat("text", whole), F.when(rest > 0, F.array(F.coalesce(cut, start))).otherwise(F.array().cast("array<string>"))))
-    columns = [c for c in mixed.columns if c not in ("text", "position")]
-    rows = mixed.select(*columns, F.posexplode(readings).alias("_reading", "text"))
+    times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
+    columns = [c for c in mixed.columns if c != "position"]
+    rows = mixed.where(times > 0).select(*columns, F.explode(F.sequence(F.lit(0), times - 1)).alias("_reading"))
     rows = rows.withColumn("position", F.get("positions", F.col("_reading")))
     return rows.orderBy("position", "doc_id").select(mixed.columns)
 

@@ -168,12 +168,18 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5,
 def without_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Rows of ``documents`` without near copies: of each group the smallest doc_id stays.
 
-    Of rows that repeat both doc_id and text, one stays.  All columns are kept.
+    Of rows that repeat both doc_id and text, one stays.  Rows with equal doc_id and different
+    texts, or without doc_id, are documents of their own.  All columns are kept.
     """
-    ids = near_duplicates(documents, percent).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    same = Window.partitionBy("doc_id", "_text").orderBy("_text")
-    return (documents.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-            .withColumn("_text", F.xxhash64("text", F.md5("text")))
+    key = F.xxhash64("doc_id", "text", F.md5("text"))
+    keyed = documents.select(F.col("doc_id").alias("_doc"), key.alias("doc_id"), "text")
+    groups = near_duplicates(keyed, percent).select("doc_id", "component_id").distinct()
+    # Each group's first document; NULL comes last.
+    first = F.min(F.struct(F.col("_doc").isNull().alias("unnamed"), "_doc", "doc_id"))["doc_id"]
+    kept = (keyed.drop("text").join(groups, "doc_id").groupBy("component_id").agg(first.alias("_key"))
+            .select("_key"))
+    same = Window.partitionBy("_key").orderBy("_key")
+    return (documents.withColumn("_key", key).join(kept, "_key", "left_semi")
             .withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(documents.columns))
 
 

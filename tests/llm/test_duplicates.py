@@ -73,6 +73,15 @@ def test_repeated_and_unnamed_texts(spark):
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_equal_ids_of_different_texts_stay_apart(spark):
+    one, two = "a b c d e f g h", "k l m n o p q r"
+    rows = [(1, one), (1, two), (2, two), (3, one), (3, "unlike all others"), (None, "no id"), (None, "nor this")]
+    documents = spark.createDataFrame([(i, t, None, 0, 0) for i, t in rows], TEXTS)
+    kept = near_duplicates.without_near_duplicates(documents).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted(
+        [(1, one), (1, two), (3, "unlike all others"), (None, "no id"), (None, "nor this")], key=str)
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(40, 12))

@@ -27,3 +27,11 @@ def test_tokens_tell_the_training_order(spark):
     written = corpus_pipeline.saved(docs.sortWithinPartitions("doc_id"), "order")
     tokens = corpus_pipeline.encode(spark, written, "").collect()
     assert sorted((r.place, r.doc_id) for r in tokens) == [(i, i) for i in range(1000)]
+
+
+def test_mixing_keeps_whole_texts_and_own_columns(spark):
+    rows = [(i, " ".join(f"w{i}_{j}" for j in range(10)), "a", "small", f"own {i}", 0) for i in range(7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string, target string, n_chars long")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert {(r.doc_id, r.text, r.source, r["size"], r.target) for r in mixed.collect()} == {row[:5] for row in rows}

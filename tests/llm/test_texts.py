@@ -198,7 +198,10 @@ def test_mix_meets_its_targets(spark):
         assert abs(sum(r.taken for r in own) - target[s]) <= 1
     assert all(r.taken <= 3 * r.size for r in rows)
     read = mixing.training_rows(mixed).collect()
-    assert sum(len((r.text or "").split()) for r in read) == sum(r.taken for r in rows)
+    assert {r.text for r in read} <= set(texts)  # whole texts only
+    for s in size:
+        words = sum(len((r.text or "").split()) for r in read if r.source == s)
+        assert abs(words - target[s]) <= 31  # half of the longest text
     again = mixing.mix_sources(documents.repartition(7)).collect()
     assert {r.doc_id: r.taken for r in again} == {r.doc_id: r.taken for r in rows}
     assert mixing.mix_sources(documents.limit(0)).count() == 0
