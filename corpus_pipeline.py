@@ -43,7 +43,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as training reads them, in that order."""
-    return _measured(training_rows(mix_sources(docs)).select(docs.columns))
+    # The documents' own columns may have names that mixing uses.
+    own = F.struct(*(c for c in docs.columns if c != "text")).alias("own")
+    mixed = training_rows(mix_sources(docs.select("doc_id", "source", "text", own)))
+    return _measured(mixed.select("text", "own.*").select(docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
