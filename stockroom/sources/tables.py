@@ -31,6 +31,9 @@ _LOCK = threading.Lock()
 class Tables:
     """The stored tables under one root folder, read with declared schemas."""
 
+    #: Whether every table holds each key once.
+    distinct = False
+
     def __init__(self, spark: SparkSession, root: str, layout: str = "{root}/{name}.parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -40,6 +43,7 @@ class Tables:
     def replaced(self, **frames: DataFrame) -> "Tables":
         """The same tables with some of them replaced, for jobs that go on from new snapshots."""
         view = Tables(self.spark, self.root, self.layout)
+        view.distinct = self.distinct
         view.frames = self.frames | frames
         return view
 
@@ -66,7 +70,7 @@ class Tables:
             df = df.filter(where)
         if before_dedupe is not None:
             df = before_dedupe(df)
-        if name in schemas.KEY_UNIQUE:
+        if self.distinct or name in schemas.KEY_UNIQUE:
             return df
         return df.dropDuplicates(schemas.key_of(name))
 
