@@ -46,31 +46,20 @@ def fold_movements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def fold_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    tenant, stock, numbers = None, {}, set()
+def fold_claims(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    tenant, taken = None, {}
     for pdf in batches:
-        n = len(pdf)
-        accepted, reason = [None] * n, [None] * n
-        for i, row in enumerate(pdf.itertuples(index=False)):
+        accepted = []
+        for row in pdf.itertuples(index=False):
             if row.tenant_code != tenant:
-                tenant, stock, numbers = row.tenant_code, {}, set()
-            if row.sale_number in numbers:
-                accepted[i], reason[i] = False, "duplicate_number"
-                continue
-            demand = list(zip(row.c_products, row.c_demand, row.c_opening))
-            for p, _, opening in demand:
-                stock.setdefault(p, int(opening))
-            if any(d > stock[p] for p, d, _ in demand):
-                accepted[i], reason[i] = False, "insufficient_stock"
-                continue
-            accepted[i] = True
-            numbers.add(row.sale_number)
-            for p, d, _ in demand:
-                stock[p] -= d
-        yield pd.DataFrame(
-            {"tenant_code": pdf["tenant_code"], "seq": pdf["seq"], "accepted": accepted,
-             "reason": reason}
-        )
+                tenant, taken = row.tenant_code, {}
+            claims = list(zip(row.resource, row.demand, row.free))
+            fits = all(taken.get(r, 0) + d <= free for r, d, free in claims)
+            accepted.append(fits)
+            if fits:
+                for r, d, _ in claims:
+                    taken[r] = taken.get(r, 0) + d
+        yield pdf[["tenant_code", "seq"]].assign(accepted=accepted)
 
 
 def ledger_state(key, batches, state):
