@@ -60,95 +60,3 @@ def fold_claims(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for r, d, _ in claims:
                     taken[r] = taken.get(r, 0) + d
         yield pdf[["tenant_code", "seq"]].assign(accepted=accepted)
-
-
-def ledger_state(key, batches, state):
-    """Per (tenant, product) stream state: running balance and last processed seq.
-
-    Rows of a micro-batch arrive unordered, so they are sorted by seq first.  A row
-    at or below the last processed seq is refused as late or repeated.
-    """
-    frames = list(batches)
-    pdf = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
-    if state.exists:
-        balance, last_seq = state.get
-        balance, last_seq = int(balance), int(last_seq)
-    else:
-        balance, last_seq = None, None
-    out = {k: [] for k in ("tenant_code", "seq", "product_id", "accepted", "reason", "delta",
-                           "previous_stock", "new_stock")}
-    for row in pdf.itertuples(index=False):
-        seq = int(row.seq)
-        if balance is None:
-            # A product without a stored balance starts from zero.
-            balance = 0 if pd.isna(row.opening) else int(row.opening)
-        delta = None if pd.isna(row.delta) else int(row.delta)
-        accepted, reason, prev, new = False, None, None, None
-        if last_seq is not None and seq <= last_seq:
-            reason = "late_or_repeated"
-        elif row.static_reason is not None and not pd.isna(row.static_reason):
-            reason = row.static_reason
-            last_seq = seq
-        else:
-            after = balance + delta
-            if row.checked and after < 0:
-                reason = "insufficient_stock"
-            else:
-                accepted, prev, new, balance = True, balance, after, after
-            last_seq = seq
-        out["tenant_code"].append(row.tenant_code)
-        out["seq"].append(seq)
-        out["product_id"].append(row.product_id)
-        out["accepted"].append(accepted)
-        out["reason"].append(reason)
-        out["delta"].append(delta)
-        out["previous_stock"].append(prev)
-        out["new_stock"].append(new)
-    if last_seq is not None:
-        state.update((balance if balance is not None else 0, last_seq))
-    yield pd.DataFrame(
-        {
-            "tenant_code": out["tenant_code"],
-            "seq": pd.array(out["seq"], dtype="Int64"),
-            "product_id": pd.array(out["product_id"], dtype="Int64"),
-            "accepted": out["accepted"],
-            "reason": out["reason"],
-            "delta": pd.array(out["delta"], dtype="Int32"),
-            "previous_stock": pd.array(out["previous_stock"], dtype="Int32"),
-            "new_stock": pd.array(out["new_stock"], dtype="Int32"),
-        }
-    )
-
-
-RECENT_COLUMNS = ["tenant_code", "id", "insight_id", "priority", "title", "created_at"]
-
-
-def recent_state(key, batches, state, buffer: int = 100):
-    """Per tenant stream state: the newest ``buffer`` insights, by (created_at, id)."""
-    if state.exists:
-        (rows,) = state.get
-        kept = pd.DataFrame([tuple(r) for r in rows], columns=RECENT_COLUMNS[1:])
-        kept.insert(0, "tenant_code", key[0])
-    else:
-        kept = None
-    for pdf in batches:
-        both = pdf[RECENT_COLUMNS] if kept is None else pd.concat(
-            [kept, pdf[RECENT_COLUMNS]], ignore_index=True
-        )
-        both = both.drop_duplicates(subset=["id"], keep="first")
-        # Newest first; a missing time counts as oldest.
-        kept = both.sort_values(
-            ["created_at", "id"], ascending=[False, False], na_position="last"
-        ).head(buffer)
-    if kept is None:
-        return
-    state.update(
-        ([
-            (int(r.id), r.insight_id, r.priority, r.title,
-             None if pd.isna(r.created_at) else pd.Timestamp(r.created_at).to_pydatetime())
-            for r in kept.itertuples(index=False)
-        ],)
-    )
-    kept = kept.reset_index(drop=True)
-    kept["id"] = kept["id"].astype("int64")
-    yield kept[RECENT_COLUMNS]

@@ -10,7 +10,8 @@ to resume a previous run.
 State sizes: the feed and ledger de-duplicate on their keys (state grows with
 the number of distinct keys; use the RocksDB state store provider on a cluster),
 the recent-insights buffer holds at most ``buffer`` rows per tenant and the
-ledger holds one (balance, last seq) pair per product.
+ledger holds one (balance, last seq) pair per product.  These two are tables that each
+micro-batch reads and writes anew, so no key's rows have to meet in one task.
 """
 
 from __future__ import annotations
@@ -20,12 +21,18 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
 
-from stockroom.functions import folds
+from stockroom.operators.ledger import decide_movements, opening_stock
 from stockroom.sources import schemas, tables
 from stockroom.sources.sinks import RunFolder
 
+#: Columns of the stores that streams keep.
+RECENT = ("tenant_code string, id bigint, insight_id string, priority string, title string, "
+          "created_at timestamp_ntz")
+BALANCES = "tenant_code string, product_id bigint, balance int, last_seq bigint"
+MOVEMENTS = ("tenant_code string, seq bigint, product_id bigint, accepted boolean, reason string, "
+             "delta int, previous_stock int, new_stock int")
 FEED_COLUMNS = ["tenant_code", "id", "insight_id", "type", "category", "priority", "title",
                 "confidence", "channels", "created_at", "expires_at"]
 
@@ -81,16 +88,34 @@ def stream_insight_feed(
     return spark.read.schema(stream.schema).parquet(f"{base}/delivered")
 
 
-def _epoch_writer(path: str):
-    """Write each attempt at an epoch to a folder of its own.
+def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+    """Write an attempt at an epoch to a folder of its own.
 
     An epoch is repeated after a restart unless its first attempt ended, so the latest
     attempt is whole, whatever a crash left of the ones before.
     """
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.parquet(f"{path}/epoch={epoch_id}/attempt={time.time_ns()}")
+    df.write.parquet(f"{path}/epoch={epoch}/attempt={time.time_ns()}")
 
-    return write
+
+def _epochs(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of all epochs, or those before one, each in its latest attempt, with column ``epoch``."""
+    rows = spark.read.schema(f"{schema}, epoch bigint, attempt bigint").parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("epoch") < before)
+    latest = rows.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(F.broadcast(latest), ["epoch", "attempt"]).select(*T.StructType.fromDDL(schema).names, "epoch")
+
+
+def _last_epoch(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of the last epoch, or of the last before one.  Each epoch writes all that holds after it."""
+    rows = _epochs(spark, path, schema, before)
+    last = rows.agg(F.max("epoch").alias("epoch"))
+    return rows.join(F.broadcast(last), "epoch").drop("epoch")
+
+
+def _start_store(spark: SparkSession, path: str, schema: str) -> None:
+    """An empty epoch before the first, so that there is always something to read."""
+    _write_epoch(spark.createDataFrame([], schema), path, -1)
 
 
 def stream_insight_stats(
@@ -117,7 +142,7 @@ def stream_insight_stats(
         )
     )
     q = (
-        stream.writeStream.foreachBatch(_epoch_writer(f"{base}/totals"))
+        stream.writeStream.foreachBatch(lambda batch, epoch: _write_epoch(batch, f"{base}/totals", epoch))
         .option("checkpointLocation", f"{base}/checkpoint")
         .outputMode("complete")
         .trigger(availableNow=True)
@@ -152,36 +177,31 @@ def stream_recent_insights(
     stream = (
         _source(spark, data_dir, "insights", max_files)
         .join(F.broadcast(active), "tenant_code", "left_semi")
-        .select(*folds.RECENT_COLUMNS)
+        .select(*T.StructType.fromDDL(RECENT).names)
     )
-    out_schema = ("tenant_code string, id bigint, insight_id string, priority string, "
-                  "title string, created_at timestamp_ntz")
-    state_schema = ("rows array<struct<id:bigint,insight_id:string,priority:string,"
-                    "title:string,created_at:timestamp_ntz>>")
+    newest = Window.partitionBy("tenant_code").orderBy(F.col("created_at").desc(), F.col("id").desc())
+    store = f"{base}/buffers"
+    _start_store(spark, store, RECENT)
 
-    def keep(key, batches, state):
-        return folds.recent_state(key, batches, state, buffer)
+    def merge(batch: DataFrame, epoch: int) -> None:
+        stored = _last_epoch(batch.sparkSession, store, RECENT, before=epoch)
+        both = batch.union(stored).groupBy("tenant_code", "id").agg(
+            F.first(F.struct("insight_id", "priority", "title", "created_at")).alias("v"))
+        kept = both.select("tenant_code", "id", "v.*").withColumn("_n", F.row_number().over(newest))
+        _write_epoch(kept.where(F.col("_n") <= buffer).drop("_n"), store, epoch)
 
-    buffered = stream.groupBy("tenant_code").applyInPandasWithState(
-        keep, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout
-    )
     q = (
-        buffered.writeStream.foreachBatch(_epoch_writer(f"{base}/buffers"))
+        stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{base}/checkpoint")
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
-    rows = spark.read.parquet(f"{base}/buffers")
-    newest = rows.groupBy("tenant_code").agg(F.max(F.struct("epoch", "attempt")).alias("last"))
-    newest = newest.select("tenant_code", "last.*")
-    kept = rows.join(newest, ["tenant_code", "epoch", "attempt"]).drop("epoch", "attempt")
+    kept = _last_epoch(spark, store, RECENT)
     if priority is not None:
         kept = kept.filter(F.col("priority") == priority)
     counts = kept.groupBy("tenant_code").agg(F.count(F.lit(1)).alias("match_count"))
-    w = Window.partitionBy("tenant_code").orderBy(F.col("created_at").desc(), F.col("id").desc())
-    ranked = kept.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
+    ranked = kept.withColumn("rank", F.row_number().over(newest)).filter(F.col("rank") <= limit)
     return ranked.join(counts, "tenant_code").select(
         "tenant_code", "id", "insight_id", "priority", "title", "created_at", "rank", "match_count"
     )
@@ -190,45 +210,54 @@ def stream_recent_insights(
 def stream_stock_ledger(
     spark: SparkSession, data_dir: str, *, state_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Apply an unbounded feed of stock movements to a running balance per product."""
+    """Apply an unbounded feed of stock movements to a running balance per product.
+
+    Each micro-batch is decided by the rules of the batch job, starting from the balances that
+    the one before it wrote, so a busy product's movements are spread over many tasks.
+    """
     base = _folder(spark, "stream_stock_ledger", state_dir)
-    t = tables(spark, data_dir)
-    opening = t.scoped("products").select(
-        "tenant_code", F.col("id").alias("product_id"),
-        F.coalesce(F.col("current_stock"), F.lit(0)).alias("opening"),
-        F.lit(True).alias("found"),
-    )
-    mt, q = F.col("movement_type"), F.col("quantity")
+    active = tables(spark, data_dir).active_tenants()
+    opening = opening_stock(spark, data_dir)
     stream = (
         _source(spark, data_dir, "movement_requests", max_files)
-        .join(F.broadcast(t.active_tenants()), "tenant_code", "left_semi")
+        .join(F.broadcast(active), "tenant_code", "left_semi")
         .dropDuplicates(["tenant_code", "seq"])
-        .join(opening, ["tenant_code", "product_id"], "left")
-        .withColumns(
-            {
-                "delta": F.when(mt == "entrada", F.abs(q)).when(mt == "salida", -F.abs(q))
-                .when(mt.isin("ajuste", "sincronizacion"), q).cast("int"),
-                "checked": F.coalesce(mt.isin("salida", "ajuste"), F.lit(False)),
-                "static_reason": F.when(F.col("found").isNull(), "not_found")
-                .when(~F.coalesce(mt.isin("entrada", "salida", "ajuste", "sincronizacion"), F.lit(False)), "bad_type")
-                .when(q.isNull() | (q == 0), "bad_quantity"),
-            }
-        )
-        .select("tenant_code", "product_id", "seq", "opening", "delta", "checked", "static_reason")
-    )
-    out_schema = ("tenant_code string, seq bigint, product_id bigint, accepted boolean, "
-                  "reason string, delta int, previous_stock int, new_stock int")
-    applied = stream.groupBy("tenant_code", "product_id").applyInPandasWithState(
-        folds.ledger_state, out_schema, "balance bigint, last_seq bigint", "append",
-        GroupStateTimeout.NoTimeout,
+        .select("tenant_code", "seq", "product_id", "movement_type", "quantity")
     )
-    qy = (
-        applied.writeStream.format("parquet")
-        .option("path", f"{base}/movements")
+    request = "tenant_code string, seq bigint, product_id bigint, movement_type string, quantity int"
+    for name, schema in (("balances", BALANCES), ("movements", MOVEMENTS)):
+        _start_store(spark, f"{base}/{name}", schema)
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        # Written first, so that the stream's own state is read and kept once.
+        _write_epoch(batch, f"{base}/requests", epoch)
+        requests = _epochs(spark, f"{base}/requests", request).where(F.col("epoch") == epoch).drop("epoch")
+        balances = _last_epoch(spark, f"{base}/balances", BALANCES, before=epoch)
+        product = ["tenant_code", "product_id"]
+        known = requests.join(balances, product, "left")
+        late = F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False))
+        stock = opening.join(balances, product, "left").withColumn(
+            "opening", F.coalesce("balance", "opening")).drop("balance", "last_seq")
+        # Late requests are decided by the rules too, but only for what they would have moved.
+        on_time = decide_movements(known.where(~late).select(requests.columns), stock)
+        refused = decide_movements(known.where(late).select(requests.columns), stock).withColumns({
+            "accepted": F.lit(False), "reason": F.lit("late_or_repeated"),
+            "previous_stock": F.lit(None).cast("int"), "new_stock": F.lit(None).cast("int")})
+        _write_epoch(on_time.unionByName(refused), f"{base}/movements", epoch)
+
+        decided = _epochs(spark, f"{base}/movements", MOVEMENTS).where(
+            (F.col("epoch") == epoch) & ~F.col("reason").eqNullSafe("late_or_repeated") & F.col("product_id").isNotNull())
+        moved = decided.groupBy(*product).agg(
+            F.max_by("new_stock", F.when(F.col("accepted"), F.col("seq"))).alias("_balance"), F.max("seq").alias("_seq"))
+        merged = balances.join(moved, product, "full").join(opening.select(*product, "opening"), product, "left")
+        _write_epoch(merged.select(*product, F.coalesce("_balance", "balance", "opening", F.lit(0)).alias("balance"),
+                                   F.coalesce("_seq", "last_seq").alias("last_seq")), f"{base}/balances", epoch)
+
+    q = (
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{base}/checkpoint")
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
-    _run(qy)
-    return spark.read.schema(out_schema).parquet(f"{base}/movements")
+    _run(q)
+    return _epochs(spark, f"{base}/movements", MOVEMENTS).drop("epoch")

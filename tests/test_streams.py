@@ -4,6 +4,7 @@ batch; a restarted stream delivers nothing twice."""
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -67,3 +68,31 @@ def test_stats_and_recent_resume_from_checkpoint(spark, tmp_path):
     r1 = sorted(streams.stream_recent_insights(spark, _data(), state_dir=str(tmp_path / "r")).collect())
     r2 = sorted(streams.stream_recent_insights(spark, _data(), state_dir=str(tmp_path / "r")).collect())
     assert r1 == r2 and r1
+
+
+def test_recent_insights_arrive_in_many_batches(spark, make_tables):
+    start = datetime(2025, 6, 1)
+    rows = [dict(tenant_code="acme", id=i, insight_id=f"i{i}", priority="high", title="t", triggered_by="x",
+                 type="t", description="d", created_at=start + timedelta(minutes=(37 * i) % 500)) for i in range(500)]
+    root = make_tables(insights=rows + rows[:50])
+    found = streams.stream_recent_insights(spark, root, max_files=1).collect()
+    newest = sorted(rows, key=lambda r: (r["created_at"], r["id"]), reverse=True)[:20]
+    assert [r.id for r in sorted(found, key=lambda r: r.rank)] == [r["id"] for r in newest]
+    assert {r.match_count for r in found} == {100}
+
+
+def test_ledger_goes_on_from_the_balances_of_earlier_batches(spark, make_tables, tmp_path):
+    request = lambda seq, kind, n, product=1: dict(
+        tenant_code="acme", seq=seq, product_id=product, movement_type=kind, quantity=n, received_at=datetime(2025, 6, 1))
+    products = [dict(tenant_code="acme", id=1, current_stock=10), dict(tenant_code="acme", id=2, current_stock=1)]
+    first = [request(1, "salida", 4), request(5, "salida", 9), request(6, "entrada", 2)]
+    second = [request(1, "salida", 4), request(3, "entrada", 50), request(7, "salida", 8), request(8, "salida", 1),
+              request(9, "salida", 1, 2)]
+    root, later = make_tables(products=products, movement_requests=first), make_tables(movement_requests=second)
+    state = str(tmp_path / "ledger")
+    streams.stream_stock_ledger(spark, root, state_dir=state)
+    spark.read.parquet(f"{later}/movement_requests.parquet").write.mode("append").parquet(f"{root}/movement_requests.parquet")
+    found = streams.stream_stock_ledger(spark, root, state_dir=state).collect()
+    assert sorted((r.seq, r.reason, r.previous_stock, r.new_stock) for r in found) == [
+        (1, None, 10, 6), (3, "late_or_repeated", None, None), (5, "insufficient_stock", None, None),
+        (6, None, 6, 8), (7, None, 8, 0), (8, "insufficient_stock", None, None), (9, None, 1, 0)]
