@@ -60,4 +60,5 @@ def settle_claims(claims: DataFrame, replayed: int = REPLAYED) -> DataFrame:
     parts = int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     replay = rest.repartition(parts, "tenant_code").sortWithinPartitions(*ORDER).mapInPandas(
         folds.fold_claims, "tenant_code string, seq bigint, accepted boolean")
-    return settled.unionByName(replay)
+    # Written, so that the replay runs once whatever reads its outcome.
+    return run.write(settled.unionByName(replay), "settled")

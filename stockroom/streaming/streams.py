@@ -33,6 +33,8 @@ RECENT = ("tenant_code string, id bigint, insight_id string, priority string, ti
 BALANCES = "tenant_code string, product_id bigint, balance int, last_seq bigint"
 MOVEMENTS = ("tenant_code string, seq bigint, product_id bigint, accepted boolean, reason string, "
              "delta int, previous_stock int, new_stock int")
+WEEKS = ("tenant_code string, category string, week date, units bigint, usual_units double, "
+         "increase_percent double, spike boolean")
 FEED_COLUMNS = ["tenant_code", "id", "insight_id", "type", "category", "priority", "title",
                 "confidence", "channels", "created_at", "expires_at"]
 
@@ -207,6 +209,61 @@ def stream_recent_insights(
     )
 
 
+def weekly_changes(weeks: DataFrame, least_increase: float) -> DataFrame:
+    """Compare each category's weeks with the four weeks before.
+
+    ``weeks`` has ``units`` by ``tenant_code``, ``category`` and ``week`` (its Monday); weeks without
+    lines may be absent.  A week that sells at least ``least_increase`` percent more than usual is a
+    ``spike``, but never one of a category's first four calendar weeks.
+    """
+    own = Window.partitionBy("tenant_code", "category")
+    rows = weeks.withColumn("_day", F.datediff("week", F.lit("1970-01-05").cast("date")))
+    usual = F.coalesce(F.sum("units").over(own.orderBy("_day").rangeBetween(-28, -1)), F.lit(0)) / 4
+    rows = rows.withColumn("usual_units", usual.cast("double"))
+    rows = rows.withColumn("increase_percent", F.try_divide(
+        F.col("units") - F.col("usual_units"), F.col("usual_units")) * 100)
+    spike = (F.col("increase_percent") >= least_increase) & (F.col("usual_units") > 0) & (
+        F.col("_day") >= F.min("_day").over(own) + 28)
+    return rows.withColumn("spike", F.coalesce(spike, F.lit(False))).drop("_day")
+
+
+def stream_sales_spikes(
+    spark: SparkSession, data_dir: str, *, least_increase: float = 150.0, state_dir: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Watch sale lines as they come in and report categories whose week sells far more than usual.
+
+    Every micro-batch writes all weeks as they stand after it, with their spikes, also the running
+    week; late lines correct earlier weeks.
+    """
+    base = _folder(spark, "stream_sales_spikes", state_dir)
+    t = tables(spark, data_dir)
+    categories = t.scoped("products").select(
+        "tenant_code", F.col("id").alias("product_id"), F.when(F.col("category") != "", F.col("category")).alias("category"))
+    weeks = (
+        _source(spark, data_dir, "invoice_lines", max_files)
+        .where("created_at is not null")
+        .join(F.broadcast(t.active_tenants()), "tenant_code", "left_semi")
+        .dropDuplicates(["tenant_code", "id"])
+        .join(categories, ["tenant_code", "product_id"], "left")
+        .groupBy("tenant_code", F.coalesce("category", F.lit("uncategorised")).alias("category"),
+                 F.trunc("created_at", "week").alias("week"))
+        .agg(F.sum("quantity").alias("units"))
+    )
+    store = f"{base}/weeks"
+    _start_store(spark, store, WEEKS)
+    q = (
+        weeks.writeStream.foreachBatch(
+            lambda batch, epoch: _write_epoch(weekly_changes(batch, least_increase), store, epoch))
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .outputMode("complete")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(q)
+    return _last_epoch(spark, store, WEEKS).where("spike").drop("spike")
+
+
 def stream_stock_ledger(
     spark: SparkSession, data_dir: str, *, state_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 
 from conftest import data_root
 from stockroom.operators import clients, insights, inventory, products, reconciliation, sales, tenants
+from stockroom.plans import summaries
 
 CASES = {
     "top_products": (sales.top_products, sales.TOP_PRODUCTS_SQL),
@@ -46,6 +47,7 @@ CASES = {
     "product_affinity": (sales.product_affinity, sales.PRODUCT_AFFINITY_SQL),
     "sales_reconciliation": (reconciliation.sales_reconciliation, reconciliation.SALES_RECONCILIATION_SQL),
     "stock_history": (reconciliation.stock_history, reconciliation.STOCK_HISTORY_SQL),
+    "sales_cube": (summaries.sales_cube, summaries.SALES_CUBE_SQL),
 }
 
 
