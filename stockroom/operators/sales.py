@@ -191,10 +191,10 @@ def sale_document(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def status_figures(invoices: DataFrame) -> DataFrame:
-    """Per-tenant sale counts by status and revenue figures (one aggregate pass)."""
+def status_figures(invoices: DataFrame, *by: str) -> DataFrame:
+    """Sale counts by status and revenue figures per tenant, and ``by`` (one aggregate pass)."""
     st = F.col("payment_status")
-    return invoices.groupBy("tenant_code").agg(
+    return invoices.groupBy("tenant_code", *by).agg(
         F.count(F.lit(1)).alias("total_sales"),
         F.count_if(eq(st, "pendiente")).alias("pending_count"),
         F.count_if(eq(st, "parcial")).alias("partial_count"),
@@ -215,7 +215,7 @@ def status_figures(invoices: DataFrame) -> DataFrame:
         ),
         F.max("total_amount").alias("max_sale"),
         F.min("total_amount").alias("min_sale"),
-        F.count_distinct("client_id").alias("unique_clients"),
+        *(() if by else (F.count_distinct("client_id").alias("unique_clients"),)),
     )
 
 
@@ -225,7 +225,12 @@ def sales_stats(
     """Per active tenant sale counts by status, revenue figures and distinct clients."""
     t = tables(spark, data_dir)
     inv = t.scoped("invoices").filter(clock.day_range("sale_date", date_from, date_to))
-    df = t.active_tenants().join(status_figures(inv), "tenant_code", "left")
+    return stats_report(t.active_tenants(), status_figures(inv))
+
+
+def stats_report(tenants: DataFrame, figures: DataFrame) -> DataFrame:
+    """The columns of ``sales_stats`` from figures per tenant, zero where a tenant has none."""
+    df = tenants.join(figures, "tenant_code", "left")
     counts = ["total_sales", "pending_count", "partial_count", "paid_count", "overdue_count",
               "cancelled_count"]
     return df.select(
@@ -245,7 +250,12 @@ def sales_collection_stats(
     """Per active tenant status counts, sums, collected/uncollected and sale extremes."""
     t = tables(spark, data_dir)
     inv = t.scoped("invoices").filter(clock.day_range("sale_date", date_from, date_to))
-    df = t.active_tenants().join(status_figures(inv), "tenant_code", "left")
+    return collection_report(t.active_tenants(), status_figures(inv))
+
+
+def collection_report(tenants: DataFrame, figures: DataFrame) -> DataFrame:
+    """The columns of ``sales_collection_stats`` from figures per tenant."""
+    df = tenants.join(figures, "tenant_code", "left")
     counts = ["total_sales", "paid_count", "pending_count", "partial_count", "overdue_count"]
     return df.select(
         "tenant_code",

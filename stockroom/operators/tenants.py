@@ -82,7 +82,7 @@ def tenant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-CODE_PATTERN = "^[a-z0-9_]+$"
+CODE_PATTERN = r"\A[a-z0-9_]+\z"
 # Plan defaults for a new tenant.
 TENANT_DEFAULTS = {"plan": "basic", "max_users": 5, "max_products": 1000}
 
@@ -91,7 +91,7 @@ def tenant_registry(registry: DataFrame, requests: DataFrame, *, as_of=None) ->
     """Apply create and deactivate requests to the tenant registry.
 
     ``requests`` has ``seq``, ``action`` ('create' or 'deactivate'), ``tenant_code`` and
-    optional registry columns.  A create needs a new code matching ``^[a-z0-9_]+$``
+    optional registry columns.  A create needs a new code of lower-case letters, digits and ``_``
     and takes plan defaults; a deactivate is a soft delete of a code
     that is known when its turn comes: one before the code's creation has no effect.
     Returns the registry after the requests, ranked newest first.

@@ -7,6 +7,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.functions import clock
+from stockroom.operators.sales import status_figures
 from stockroom.sources import tables
 from stockroom.sources.sinks import RunFolder
 
@@ -80,3 +82,30 @@ def sales_cube(spark: SparkSession, data_dir: str, *, out_dir: str | None = None
     cube = parts.groupBy(*group).agg(*(F.sum(c).cast("bigint").alias(c) for c in (*COUNTED, "units")),
                                      F.sum("revenue").cast("decimal(25,2)").alias("revenue"))
     return run.write(cube, "sales_cube")
+
+
+def daily_sales(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Write the figures behind sales statistics by tenant and day, in a form that can be merged.
+
+    ``clients`` holds each day's distinct clients exactly: a bitmap for each block of client ids.
+    Days merge into any range of dates by ``merged_days``, without reading an invoice again.
+    """
+    invoices = tables(spark, data_dir).scoped("invoices").withColumn("day", F.to_date("sale_date"))
+    blocks = invoices.groupBy("tenant_code", "day", F.bitmap_bucket_number("client_id").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("client_id")).alias("ids"))
+    clients = blocks.where("block is not null").groupBy("tenant_code", "day").agg(
+        F.collect_list(F.struct("block", "ids")).alias("clients"))
+    days = status_figures(invoices, "day").join(clients, ["tenant_code", "day"], "left")
+    return RunFolder(spark, "daily_sales", out_dir).write(days, "daily_sales", partition_by=())
+
+
+def merged_days(days: DataFrame, date_from=None, date_to=None) -> DataFrame:
+    """Figures per tenant over a range of days, for ``stats_report`` and ``collection_report``."""
+    days = days.filter(clock.day_range("day", date_from, date_to))
+    merge = {"max_sale": F.max, "min_sale": F.min}
+    figures = [c for c in days.columns if c not in ("tenant_code", "day", "clients")]
+    sums = days.groupBy("tenant_code").agg(*(merge.get(c, F.sum)(c).alias(c) for c in figures))
+    blocks = days.select("tenant_code", F.explode("clients").alias("c")).groupBy("tenant_code", "c.block").agg(
+        F.bitmap_count(F.bitmap_or_agg("c.ids")).alias("n"))
+    clients = blocks.groupBy("tenant_code").agg(F.sum("n").alias("unique_clients"))
+    return sums.join(clients, "tenant_code", "left")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal as D
 
-from stockroom.operators import profit
+from conftest import data_root
+from stockroom.operators import profit, sales, tenants
 from stockroom.plans import summaries
+from stockroom.sources import tables
 from stockroom.streaming import streams
 
 T0 = datetime(2025, 1, 6)
@@ -88,3 +91,22 @@ def test_spikes_need_four_weeks_before_and_late_lines_correct_them(spark, make_t
     later = make_tables(invoice_lines=first[:2] + lines(90, [(1, 1)]))  # two lines again and a late one
     spark.read.parquet(f"{later}/invoice_lines.parquet").write.mode("append").parquet(f"{root}/invoice_lines.parquet")
     assert streams.stream_sales_spikes(spark, root, state_dir=state).count() == 0
+
+
+def test_merged_days_equal_statistics_of_the_invoices(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    days = summaries.daily_sales(spark, folder)
+    active = tables(spark, folder).active_tenants()
+    for span in ({}, {"date_from": "2025-03-01", "date_to": "2025-03-31"}, {"date_from": "2031-01-01"}):
+        merged = summaries.merged_days(days, **span)
+        for report, query in ((sales.stats_report, sales.sales_stats), (sales.collection_report, sales.sales_collection_stats)):
+            assert sorted(report(active, merged).collect(), key=str) == sorted(query(spark, folder, **span).collect(), key=str)
+    assert days.count() == days.select("tenant_code", "day").distinct().count()
+
+
+def test_codes_of_new_tenants_have_no_line_break(spark, make_tables):
+    registry = tables(spark, make_tables()).tenants()
+    requests = spark.createDataFrame([(1, "create", "new_one"), (2, "create", "broken\n"), (3, "create", "Upper")],
+                                     "seq long, action string, tenant_code string")
+    codes = {r.tenant_code for r in tenants.tenant_registry(registry, requests).collect()}
+    assert codes == {"acme", "beta", "gone", "empty", "new_one"}
