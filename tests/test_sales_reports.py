@@ -7,8 +7,10 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from conftest import data_root
-from stockroom.operators import profit, sales, tenants
+from stockroom.operators import forecast, profit, sales, tenants
 from stockroom.plans import summaries
 from stockroom.sources import tables
 from stockroom.streaming import streams
@@ -110,3 +112,27 @@ def test_codes_of_new_tenants_have_no_line_break(spark, make_tables):
                                      "seq long, action string, tenant_code string")
     codes = {r.tenant_code for r in tenants.tenant_registry(registry, requests).collect()}
     assert codes == {"acme", "beta", "gone", "empty", "new_one"}
+
+
+def test_forecast_learns_from_the_past_only(spark, make_tables):
+    as_of = datetime(2025, 6, 1)
+    # Product p sells p units in each 30 days; from the clock on, everything changes.
+    moves = [dict(tenant_code="acme", id=100 * p + k, product_id=p, movement_type="salida", quantity=-p if k else -500,
+                  created_at=as_of - timedelta(days=30 * k - 10)) for p in range(1, 40) for k in range(14)]
+    moves += [dict(tenant_code="acme", id=9001, product_id=1, movement_type="salida", quantity=7, created_at=as_of - timedelta(days=30)),
+              dict(tenant_code="acme", id=9002, product_id=1, movement_type="salida", quantity=9, created_at=as_of)]
+    products = [dict(tenant_code="acme", id=p) for p in range(1, 42)]
+    known = make_tables(products=products, inventory_movements=moves)
+    before = make_tables(products=products, inventory_movements=[m for m in moves if m["created_at"] < as_of])
+    found, past = ({r.product_id: r for r in forecast.demand_forecast(spark, root).collect()} for root in (known, before))
+    assert len(found) == 41 and (found[1].units_before, found[1].actual_units) == (8, 509)
+    assert (found[41].units_before, found[41].actual_units) == (0, 0)
+    assert all(abs(found[p].forecast - past[p].forecast) < 1e-6 and past[p].actual_units == 0 for p in found)
+    assert all(abs(found[p].forecast - p) < 1 for p in range(2, 40))
+
+
+def test_forecast_beats_the_last_period(spark):
+    rows = forecast.demand_forecast(spark, os.path.join(data_root(), "sf0.1"))
+    off = lambda c: F.sum(F.abs(F.col(c) - F.col("actual_units")))
+    ours, last, share = rows.agg(off("forecast"), off("units_before"), F.sum("forecast") / F.sum("actual_units")).first()
+    assert ours <= 0.87 * last and 0.7 <= share <= 1.3
