@@ -217,3 +217,39 @@ def test_repeated_readings_follow_the_weights(spark):
     for t in (0.25, 0.5, 0.75):
         assert sum(r.source == "a" and r.position < t for r in read) == pytest.approx(total * (6 * t - t * t) / 5, abs=2)
     assert {r.source for r in read[-20:]} == {"a", "b", "c"}
+
+
+def test_toxicity_of_phrases_made_of_everyday_words(spark):
+    # Made-up abuse for the test: each of its words also occurs in ordinary texts.
+    draw = random.Random(5)
+    abuse = ["nobody here would ever miss you", "go away and never come back", "you ruin all that you touch"]
+    common = " ".join(abuse).split() + "the cat sat on a green mat near our old house by water".split()
+
+    def text(toxic):
+        words = draw.choices(common, k=draw.randint(60, 200))
+        for _ in range(3 * toxic):
+            words[draw.randrange(len(words)):0] = draw.choice(abuse).split()
+        return " ".join(words)
+
+    texts = [text(i % 2) for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    learnt = toxicity.toxicity_scores(_documents(spark, texts), labels, F.col("doc_id") >= 300)
+    scores = {r.doc_id: r.score for r in learnt.collect()}
+    assert len(scores) == 400
+    assert sum((scores[i] >= 0.5) == i % 2 for i in range(300, 400)) >= 90
+
+
+def test_toxic_runs_equal_a_plain_count():
+    # Made-up insult for the test.
+    toxic, ordinary = [b"you utter nitwit"] * 30 + [b"fine words"] * 10, [b"you utter fine words"] * 60
+    found = {int(r).to_bytes(toxicity.RUN, "little") for r in toxicity.toxic_runs(toxic, ordinary)}
+    runs = {t[i : i + 6] for t in toxic for i in range(len(t) - 5)}
+    assert found == {r for r in runs if not any(r in t for t in ordinary)}
+
+
+def test_toxicity_of_odd_texts(spark):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    texts = ["some dull words"] * 40 + ODD
+    scores = [r.score for r in toxicity.toxicity_scores(_documents(spark, texts), labels, F.lit(False)).collect()]
+    assert len(scores) == len(texts) and all(0 <= s <= 1 for s in scores)
+    assert toxicity.toxicity_scores(_documents(spark, []), labels, F.lit(False)).count() == 0
