@@ -4,8 +4,8 @@ The squared distance of two unit vectors is 2 - 2 cos.  After a rotation, their
 are split into blocks.  If the distance is within a budget, then in at least one block it is
 within that block's share of the budget.  So a range join over each block finds all pairs:
 vectors are dealt into cells by the block's first coordinates, and one side of the join also
-goes to the neighbouring cells that its range reaches.  Within a cell, pairs are tested with
-matrix products and only counted, not listed; large cells are compared in pieces.
+goes to the neighbouring cells that its range reaches.  Within a cell, the distance in the block
+picks the pairs whose cosine is then taken; large cells are compared in pieces.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ BLOCKS = 8
 CELL_AXES = 2
 #: Vectors of one side that a task compares at a time.
 PIECE = 2_048
+#: Pairs whose cosines are taken at a time.
+VERIFIED = 65_536
 
 
 def rotation(size: int) -> np.ndarray:
@@ -73,6 +75,34 @@ def _cells(budget: float, wide: bool):
     return deal
 
 
+def near_pairs(p: np.ndarray, q: np.ndarray, budget: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the rows of ``p`` and ``q`` whose squared distance is within ``budget``."""
+    apart = (p * p).sum(1)[:, None] + (q * q).sum(1) - 2 * p @ q.T
+    return np.nonzero(apart <= budget)
+
+
+def linked_pairs(x: np.ndarray, y: np.ndarray, number: int, budget: float,
+                 least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of unit vectors with a cosine of ``least`` or more that block ``number`` is the
+    first to find.  Only pairs within the block's share of the budget have their cosine taken."""
+    size = x.shape[1]
+    *earlier, own = _blocks(size)[: number + 1]
+    u, v = x @ rotation(size), y @ rotation(size)
+    share = lambda block: budget * (block.stop - block.start) / size + 1e-9
+    # A little wider, as the loop below decides all blocks by the same arithmetic.
+    found = near_pairs(u[:, own], v[:, own], share(own) + 1e-9)
+    linked = []
+    for start in range(0, len(found[0]), VERIFIED):
+        a, b = (places[start : start + VERIFIED] for places in found)
+        near = lambda block: ((u[a, block] - v[b, block]) ** 2).sum(1) <= share(block)
+        new = (np.einsum("ij,ij->i", x[a], y[b]) >= least) & near(own)
+        for block in earlier:
+            new &= ~near(block)
+        linked.append((a[new], b[new]))
+    none = np.zeros(0, np.int64)
+    return tuple(np.concatenate([none, *side]) for side in zip(*linked)) if linked else (none, none)
+
+
 def _compare(budget: float, least: float):
     def compare(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         columns = ["vec_id", "links", "root"]
@@ -80,20 +110,10 @@ def _compare(budget: float, least: float):
             return pd.DataFrame({c: pd.Series(dtype="int64") for c in columns})
         x, y = _unit(left["vector"]), _unit(right["vector"])
         size, number = x.shape[1], int(key[2]) >> 21 * CELL_AXES
-        turn = rotation(size)
-        u, v = x @ turn, y @ turn
         ids, others = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
-        linked = (x @ y.T >= least) & (ids[:, None] != others)
-        for b, block in enumerate(_blocks(size)[: number + 1]):
-            if not linked.any():
-                break
-            p, q = u[:, block], v[:, block]
-            apart = (p * p).sum(1)[:, None] + (q * q).sum(1) - 2 * p @ q.T
-            near = apart <= budget * (block.stop - block.start) / size + 1e-9
-            # A pair counts in the first block that finds it.
-            linked &= near if b == number else ~near
-        links = linked @ right["copies"].to_numpy()
-        a, b = np.nonzero(linked)
+        a, b = linked_pairs(x, y, number, budget, least)
+        a, b = a[ids[a] != others[b]], b[ids[a] != others[b]]
+        links = np.bincount(a, right["copies"].to_numpy()[b], len(ids)).astype("int64")
         nodes, places = np.unique(np.r_[ids[a], others[b]], return_inverse=True)
         one, two, root = places[: len(a)], places[len(a):], np.arange(len(nodes))
         while len(a):

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
+import pandas as pd
 
 from stockroom.llm import near_duplicates, vector_duplicates
 
@@ -104,3 +106,22 @@ def test_vector_links_equal_brute_force(spark):
     found = vector_duplicates.near_duplicate_vectors(spark.createDataFrame(rows, schema)).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected
     assert vector_duplicates.near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_vector_blocks_find_all_links_with_few_cosines():
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    table = pd.read_parquet(f"{folder}/embeddings.parquet").dropna()
+    budget, pairs, taken = 0.04, 0, 0
+    for _, rows in table.groupby("label"):
+        x = np.stack(rows["embedding"]).astype(float)
+        x = x[np.isfinite(x).all(1) & x.any(1)]
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        turned = x @ vector_duplicates.rotation(x.shape[1])
+        found = []
+        for number in range(vector_duplicates.BLOCKS):
+            part = turned[:, 8 * number : 8 * number + 8]
+            taken += len(vector_duplicates.near_pairs(part, part, budget / 8)[0])
+            found += zip(*vector_duplicates.linked_pairs(x, x, number, budget, 0.98))
+        assert sorted(found) == list(zip(*np.nonzero(x @ x.T >= 0.98)))
+        pairs += len(x) ** 2
+    assert taken < pairs / 5
