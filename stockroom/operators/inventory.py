@@ -35,7 +35,7 @@ def _ledger(spark, data_dir, date_from=None, date_to=None, since=None) -> DataFr
     return tables(spark, data_dir).scoped("inventory_movements", where=cond)
 
 
-def _active_products(spark, data_dir) -> DataFrame:
+def active_products(spark, data_dir) -> DataFrame:
     return tables(spark, data_dir).scoped("products").filter(F.col("active"))
 
 
@@ -144,7 +144,7 @@ def summary_rows(spark, data_dir, as_of=None, category=None, brand=None,
                  low_stock_only=False) -> DataFrame:
     """Active products with stock value, 30-day movement count and status (unranked)."""
     start = clock.days_before(as_of, 30)
-    df = _active_products(spark, data_dir)
+    df = active_products(spark, data_dir)
     if category is not None:
         df = df.filter(F.col("category") == category)
     if brand is not None:
@@ -221,7 +221,7 @@ def fifo_valuation(spark: SparkSession, data_dir: str, *, method: str = "fifo")
     """
     if method not in ("fifo", "as_written"):
         raise ValueError("method must be 'fifo' or 'as_written'")
-    products = _active_products(spark, data_dir)
+    products = active_products(spark, data_dir)
     layers = receipt_layers(spark, data_dir, products)
     # Units received by newer layers, per product (parallel even for a hot product).
     layers = running_totals(
@@ -251,6 +251,12 @@ def fifo_valuation(spark: SparkSession, data_dir: str, *, method: str = "fifo")
         )
         .withColumnRenamed("product_id", "id")
     )
+    return valued_stock(products, per_product, beyond_layers=method == "fifo")
+
+
+def valued_stock(products: DataFrame, per_product: DataFrame, beyond_layers: bool = True) -> DataFrame:
+    """Products with the value of their stock, given the value of the part that receipts cover
+    (``_layer_value``) and all units received (``_layer_units``)."""
     df = products.join(per_product, ["tenant_code", "id"], "left")
     stock = F.col("current_stock")
     beyond = F.greatest(F.lit(0).cast("bigint"), stock - F.col("_layer_units"))
@@ -263,7 +269,7 @@ def fifo_valuation(spark: SparkSession, data_dir: str, *, method: str = "fifo")
         )
         .otherwise(
             F.coalesce(F.col("_layer_value"), F.lit(0))
-            + (beyond_value if method == "fifo" else F.lit(0))
+            + (beyond_value if beyond_layers else F.lit(0))
         )
     )
     df = df.withColumns(
@@ -443,7 +449,7 @@ def high_movement_products(
             F.max("created_at").alias("last_movement"),
         )
     )
-    products = _active_products(spark, data_dir).select(
+    products = active_products(spark, data_dir).select(
         "tenant_code", F.col("id").alias("product_id"), "sku", "name"
     )
     df = agg.join(products, ["tenant_code", "product_id"])
@@ -491,7 +497,7 @@ def most_moved_products(
 def stock_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active tenant totals over active products."""
     t = tables(spark, data_dir)
-    agg = _active_products(spark, data_dir).groupBy("tenant_code").agg(
+    agg = active_products(spark, data_dir).groupBy("tenant_code").agg(
         F.count(F.lit(1)).alias("product_count"),
         F.sum("current_stock").cast("bigint").alias("total_units"),
         F.sum(F.col("current_stock").cast("decimal(10,0)") * F.col("cost_price"))
@@ -526,7 +532,7 @@ def inventory_turnover(
             F.sum(F.when(eq(mt, IN), F.abs(F.col("quantity")))).alias("_received"),
         )
     )
-    df = _active_products(spark, data_dir).join(agg, ["tenant_code", "id"], "left")
+    df = active_products(spark, data_dir).join(agg, ["tenant_code", "id"], "left")
     sold = F.coalesce(F.col("_sold"), F.lit(0)).cast("bigint")
     stock = F.col("current_stock")
     df = df.withColumns(
@@ -556,7 +562,7 @@ def inventory_turnover(
 
 
 def shortage_matches(spark, data_dir) -> DataFrame:
-    df = _active_products(spark, data_dir).filter(
+    df = active_products(spark, data_dir).filter(
         F.col("current_stock") <= F.col("min_stock_threshold")
     )
     units = F.col("min_stock_threshold") - F.col("current_stock")
@@ -600,7 +606,7 @@ def stock_cover_forecast(spark: SparkSession, data_dir: str, *, as_of=None) -> D
     recent = F.col("created_at") >= clock.ts(clock.days_before(as_of, 30))
     flows = ledger.groupBy("tenant_code", F.col("product_id").alias("id")).agg(
         F.sum(F.when(recent, out)).alias("_30"), F.sum(out).alias("_90"))
-    df = _active_products(spark, data_dir).join(flows, ["tenant_code", "id"], "left").fillna(0, ["_30", "_90"])
+    df = active_products(spark, data_dir).join(flows, ["tenant_code", "id"], "left").fillna(0, ["_30", "_90"])
     # Whole numbers round exactly: a / b to the nearest is (2a + b) div 2b.
     daily = lambda n: (F.expr(f"(200 * _{n} + {n}) div {2 * n}").cast("decimal(25,2)") / 100).cast("decimal(25,2)")
     cover = lambda n: F.when(F.col("current_stock") <= 0, F.lit(0)).when(
@@ -620,7 +626,7 @@ def dormant_matches(spark, data_dir, as_of=None, idle_days: int = 60) -> DataFra
         .agg(F.max("created_at").alias("_last"))
     )
     df = (
-        _active_products(spark, data_dir)
+        active_products(spark, data_dir)
         .filter(F.col("current_stock") > 0)
         .join(last, ["tenant_code", "id"], "left")
         .withColumn("last_activity", F.coalesce(F.col("_last"), F.col("created_at")))
@@ -651,7 +657,7 @@ def dormant_alerts(
 
 
 def overstock_matches(spark, data_dir) -> DataFrame:
-    df = _active_products(spark, data_dir).filter(
+    df = active_products(spark, data_dir).filter(
         F.col("current_stock") > F.col("max_stock_threshold")
     )
     excess = F.col("current_stock") - F.col("max_stock_threshold")

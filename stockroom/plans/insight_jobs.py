@@ -20,7 +20,7 @@ from stockroom.operators import insights
 from stockroom.operators import rules as R
 from stockroom.sources import schemas, tables
 from stockroom.sources.sinks import RunFolder, output_root
-from stockroom.sources.tables import only_active
+from stockroom.sources.tables import Tables, only_active
 
 DEFAULT_FAMILIES = ("inventory", "sales", "opportunities")
 
@@ -44,6 +44,29 @@ def _payload(df: DataFrame) -> F.Column:
     return F.to_json(F.struct(*fields))
 
 
+def rule_inputs(spark: SparkSession, data_dir: str, as_of, run: RunFolder) -> Tables:
+    """What the rules read, written once: products, clients, recent or unpaid sales and their
+    lines, with only the columns that rules use.
+
+    Every rule then reads these small tables, so a stored table is scanned once for all rules.
+    The stock ledger is left where it is, as one rule alone reads it.
+    """
+    t = tables(spark, data_dir)
+    # The longest spans that rules look back on sales and on their lines.
+    sales_from, lines_from = (clock.ts(clock.months_before(as_of, months)) for months in (6, 3))
+    products = t.scoped("products").filter("active").select(
+        "tenant_code", "id", "current_stock", "min_stock_threshold", "max_stock_threshold", "cost_price",
+        "selling_price", "active", "created_at")
+    clients = t.scoped("buyers").select("tenant_code", "id", "payment_terms", "active")
+    invoices = run.write(t.scoped("invoices", (F.col("sale_date") >= sales_from) | F.col("payment_status").isin(*R.UNPAID)).select(
+        "tenant_code", "id", "client_id", "sale_date", "total_amount", "payment_status"), "invoices", ())
+    recent = invoices.filter(F.col("sale_date") >= lines_from).select("tenant_code", F.col("id").alias("sale_id"))
+    lines = t.raw("invoice_lines").select("tenant_code", "id", "sale_id", "product_id", "quantity", "line_total").join(
+        recent, ["tenant_code", "sale_id"], "left_semi")
+    return t.replaced(products=run.write(products, "products", ()), buyers=run.write(clients, "buyers", ()),
+                      invoices=invoices, invoice_lines=run.write(lines, "invoice_lines", ()))
+
+
 def rule_findings(spark: SparkSession, data_dir: str, as_of=None,
                   families=DEFAULT_FAMILIES, rule_names=None) -> DataFrame:
     """Union of the selected rules' findings in one insight-shaped frame."""
@@ -102,6 +125,14 @@ def insight_store(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return base.unionByName(extra)
 
 
+def with_findings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Tables:
+    """The tables of ``data_dir`` with the appended findings among their insights.
+
+    Every query takes them in place of the folder, so lists and statistics show new findings.
+    """
+    return tables(spark, data_dir).replaced(insights=insight_store(spark, data_dir, out_dir))
+
+
 def _stored_rows(findings: DataFrame, trigger: F.Column, now: F.Column) -> DataFrame:
     """Findings with an ``id`` as rows of the insights table."""
     return findings.select(
@@ -127,7 +158,8 @@ def insights_generate_all(
     fams = tuple(families) + (("legacy",) if legacy else ())
     run = RunFolder(spark, "insights_generate_all", out_dir)
     # Written first: the rules run once, and the ids are then compared with the store.
-    found = run.write(rule_findings(spark, data_dir, as_of, fams), "findings")
+    inputs = rule_inputs(spark, data_dir, as_of, run)
+    found = run.write(rule_findings(spark, inputs, as_of, fams), "findings")
     store = insight_store(spark, data_dir, out_dir)
     known = store.select("tenant_code", "insight_id", F.lit(True).alias("_known")).distinct()
     found = found.join(known, ["tenant_code", "insight_id"], "left").withColumn(
@@ -159,7 +191,8 @@ def insights_refresh(
     run = RunFolder(spark, "insights_refresh", out_dir)
     now = clock.ts(clock.parse_as_of(as_of))
     stored = t.clean("insights")
-    found = run.write(rule_findings(spark, data_dir, as_of, rule_names=tuple(MONITORS)), "findings")
+    inputs = rule_inputs(spark, data_dir, as_of, run)
+    found = run.write(rule_findings(spark, inputs, as_of, rule_names=tuple(MONITORS)), "findings")
     # A tenant has at most one finding of each rule.
     place = F.array_position(F.array(*map(F.lit, MONITORS)), F.col("rule"))
     top = stored.groupBy("tenant_code").agg(F.max("id").alias("_top"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions import clock
+from stockroom.functions.ranking import day_chunk, running_totals
+from stockroom.operators import inventory
 from stockroom.operators.sales import status_figures
 from stockroom.sources import tables
 from stockroom.sources.sinks import RunFolder
@@ -109,3 +111,56 @@ def merged_days(days: DataFrame, date_from=None, date_to=None) -> DataFrame:
         F.bitmap_count(F.bitmap_or_agg("c.ids")).alias("n"))
     clients = blocks.groupBy("tenant_code").agg(F.sum("n").alias("unique_clients"))
     return sums.join(clients, "tenant_code", "left")
+
+
+def monthly_receipts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the goods received in folders by month, and the sums of each product's months.
+
+    Returns both.  Undated receipts form a month before all others.
+    """
+    dated = F.coalesce(F.trunc("created_at", "month"), F.lit("0001-01-01").cast("date"))
+    received = tables(spark, data_dir).scoped(
+        "inventory_movements", where=(F.col("movement_type") == inventory.IN) & (F.col("quantity") > 0)
+    ).select("tenant_code", "product_id", F.col("id").alias("movement_id"), "quantity", "cost_per_unit", "created_at",
+             dated.alias("month"))
+    run = RunFolder(spark, "monthly_receipts", out_dir)
+    # Rebalanced, so that a month has few files and a busy one is still written by many tasks.
+    receipts = run.write(received.hint("rebalance", "month"), "receipts", ("month",))
+    units = F.col("quantity").cast("decimal(20,0)")
+    months = receipts.groupBy("tenant_code", "product_id", "month").agg(
+        F.sum("quantity").alias("units"), F.sum(units * F.col("cost_per_unit")).alias("value"),
+        F.sum(F.when(F.col("cost_per_unit").isNull(), units)).alias("unpriced_units"))
+    return receipts, run.write(months, "months", ())
+
+
+def stock_value(products: DataFrame, receipts: DataFrame, months: DataFrame) -> DataFrame:
+    """First-in-first-out value of products' stock from the tables of ``monthly_receipts``.
+
+    Stock is the newest goods received.  Months that are all in stock count by their sums; single
+    receipts are read only for the month in which a product's stock began to come in.
+    """
+    key = ["tenant_code", "product_id"]
+    stock = products.select("tenant_code", F.col("id").alias("product_id"), "current_stock", "cost_price")
+    newer = Window.partitionBy(*key).orderBy(F.col("month").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    months = months.join(stock, key).withColumn(
+        "left", F.col("current_stock") - F.coalesce(F.sum("units").over(newer), F.lit(0)))
+    sums = F.coalesce("value", F.lit(0)) + F.coalesce(F.col("unpriced_units") * F.col("cost_price"), F.lit(0))
+    whole = months.select(*key, "units", F.when(F.col("units") <= F.col("left"), sums).alias("value"))
+
+    begun = months.where("left > 0 and units > left").select(*key, "month", "left", "cost_price")
+    single = running_totals(receipts.join(begun, [*key, "month"]), key,
+                            [F.col("created_at").desc(), F.col("movement_id").desc()],
+                            {"newer": (F.col("quantity").cast("bigint"), False)},
+                            day_chunk(F.col("created_at"), descending=True))
+    covered = F.least("quantity", F.greatest(F.lit(0), F.col("left") - F.col("newer"))).cast("decimal(20,0)")
+    part = single.select(*key, F.lit(0).alias("units"),
+                         (covered * F.coalesce("cost_per_unit", "cost_price")).alias("value"))
+    per_product = whole.unionByName(part).groupBy("tenant_code", F.col("product_id").alias("id")).agg(
+        F.sum("value").alias("_layer_value"), F.sum("units").alias("_layer_units"))
+    return inventory.valued_stock(products, per_product)
+
+
+def stock_value_by_months(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Value of each active product's stock, with the monthly receipts written for later runs."""
+    return stock_value(inventory.active_products(spark, data_dir),
+                       *monthly_receipts(spark, data_dir, out_dir=out_dir))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from decimal import Decimal
 
 from stockroom.operators import inventory
+from stockroom.plans import summaries
 
 D = Decimal
 
@@ -86,3 +88,11 @@ def test_fifo_as_written_and_newest_layers(spark, make_tables):
               for r in inventory.cost_layer_rollup(spark, root, keep="newest").collect()}
     assert newest[("product", 3)] == D("40.00")
     assert newest[("product", 2)] == D("15.00")
+
+
+def test_stock_value_by_months_equals_the_walk_over_all_receipts(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    by_months = summaries.stock_value_by_months(spark, folder)
+    walked = inventory.fifo_valuation(spark, folder)
+    assert by_months.columns == walked.columns
+    assert sorted(by_months.collect(), key=lambda r: r[:2]) == sorted(walked.collect(), key=lambda r: r[:2])

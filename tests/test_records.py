@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom.operators import changes, clients, inventory, ledger, products, tenants
+from stockroom.operators import changes, clients, insights, inventory, ledger, products, tenants
 from stockroom.plans import insight_jobs
 from stockroom.sources import schemas, tables
+from stockroom.sources.sinks import RunFolder
 from stockroom.streaming import streams
 
 D = Decimal
@@ -109,6 +111,17 @@ def test_insight_store_belongs_to_its_tables(spark, make_tables, tmp_path):
     assert not any(run(one))
     assert all(run(two))
     assert insight_jobs.insight_store(spark, one, str(tmp_path)).count() == len(first)
+    assert insights.insight_list(spark, one).count() == 0
+    assert insights.insight_list(spark, insight_jobs.with_findings(spark, one, str(tmp_path))).count() == len(first)
+
+
+def test_rules_find_the_same_in_their_shared_inputs(spark, tmp_path):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    inputs = insight_jobs.rule_inputs(spark, folder, None, RunFolder(spark, "rules", str(tmp_path)))
+    families = (*insight_jobs.DEFAULT_FAMILIES, "legacy")
+    direct, shared = (sorted(insight_jobs.rule_findings(spark, source, families=families).collect(), key=str)
+                      for source in (folder, inputs))
+    assert len(direct) > 20 and direct == shared
 
 
 def test_new_products_need_a_name_and_a_price(spark):
