@@ -23,7 +23,7 @@ COMMON_WORDS = {
 }
 LANGUAGES = tuple(COMMON_WORDS)
 #: Language of a text that holds no common word.  Its characters are compared with all texts, and
-#: its words with the language that comes nearest.
+#: its words with the language that comes nearest, unless it is written in another script.
 UNKNOWN = "none"
 #: Symbols that clean prose hardly holds.
 SYMBOLS = "#*$%&|<>"
@@ -120,7 +120,8 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     ``n_repeat_words``, ``base_failed`` (fewer than 50 words, or more than half of them in
     repeated three-word windows), ``kept``, ``language``, ``class_distance`` and
     ``word_distance``.  A distance is NULL, and does not count against a document, if the
-    document is too short for it or if no reference exists.  NULL and empty texts fail.
+    document is too short for it or if no reference exists; the words of texts in other scripts
+    than Latin have none.  NULL and empty texts fail.
     """
     schema = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
               "language string, n_bytes long, classes array<double>, words array<double>")
@@ -141,11 +142,15 @@ def quality_rules(documents: DataFrame) -> DataFrame:
         c: F.when(F.col("language") == UNKNOWN, F.col("_nearest")[c]).otherwise(F.col(c))
         for c in ("usual_words", "usual_n_words")}).drop("_nearest")
     long_enough = F.col("n_bytes") >= LEAST_CHARACTERS
+    # Bytes that only continue a character: one or two for each letter of scripts other than Latin.
+    continued = F.col("n_bytes") - F.col("word_chars") - F.get("classes", F.lit(CLASSES.index("space")))
+    other_script = (F.col("language") == UNKNOWN) & (2 * continued > F.col("word_chars"))
     # One row for each language in COMMON_WORDS and one for all.
     compared = (counts.join(F.broadcast(usual), "language", "left")
                 .withColumn("class_distance", F.when(F.get("usual_classes", F.lit(0)).isNotNull() & long_enough, _distance(
                     "classes", "n_bytes", "usual_classes", "usual_bytes", len(CLASSES))))
-                .withColumn("word_distance", F.when(F.col("usual_words").isNotNull() & (F.col("n_words") >= LEAST_WORDS), _distance(
+                .withColumn("word_distance", F.when(
+                    F.col("usual_words").isNotNull() & (F.col("n_words") >= LEAST_WORDS) & ~other_script, _distance(
                     "words", "n_words", "usual_words", "usual_n_words", n_words))))
     usual_text = (F.coalesce(F.col("class_distance") <= MOST_CLASS_DISTANCE, F.lit(True))
                   & F.coalesce(F.col("word_distance") <= MOST_WORD_DISTANCE, F.lit(True)))

@@ -139,6 +139,18 @@ def test_quality_rules(spark):
     assert rows[32].base_failed and rows[33].n_words == 0
 
 
+def test_words_of_other_scripts_are_not_compared(spark):
+    rng = random.Random(6)
+    # Made-up text: English prose, and invented words in Cyrillic and in Latin letters.
+    common = quality_rules.COMMON_WORDS["en"].split()
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randint(3, 8)))
+    texts = [" ".join(rng.choice([rng.choice(common), word("aeioulmnrst")]) for _ in range(200)) for _ in range(20)]
+    texts += [" ".join(word(letters) for _ in range(200)) for letters in ["абвгдежиклмнопрсту"] * 5 + ["bcdfghjklmpqrst"]]
+    rows = {r.doc_id: r for r in quality_rules.quality_rules(_documents(spark, texts)).collect()}
+    assert all(rows[i].kept for i in range(25)) and rows[24].word_distance is None
+    assert not rows[25].kept
+
+
 def test_texts_without_common_words_are_compared_with_the_nearest_language(spark):
     rng = random.Random(3)
     # Made-up text: invented words, mixed with common ones in two languages.
