@@ -18,12 +18,17 @@ _PROGRAM = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
     "the *GNU {} as published by the Free Software Foundation, either version *{} of the License, "
     "or (at your option) any later version.")
-_CLAUSES = (
+_OPENING = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
+    "provided that the following conditions are met:")
+_CLAUSES = _OPENING + (
+    " Redistributions of source code must retain the "
     "above copyright notice, this list of conditions and the following disclaimer. Redistributions in "
     "binary form must reproduce the above copyright notice, this list of conditions and the following "
     "disclaimer in the documentation and/or other materials provided with the distribution.")
+_NO_ENDORSEMENT = (
+    " *Neither the name of the copyright holder nor the names of its contributors may be used "
+    "to *endorse or promote products derived from this software without specific prior written permission.")
 
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:
@@ -56,11 +61,13 @@ NOTICES = {
         "Released under the *BSD *2-Clause License.", "Released under the *BSD *2 *Clause License.", _CLAUSES),
     "BSD-3-Clause": (
         "Released under the *BSD *3-Clause License.", "Released under the *BSD *3 *Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met:",
-        _CLAUSES + " *Neither the name of the copyright holder nor the names of its contributors may be used "
-        "to *endorse or promote products derived from this software without specific prior written permission.",
-    ),
+        _CLAUSES + _NO_ENDORSEMENT),
+    "BSD-4-Clause": (
+        "Released under the *BSD *4-Clause License.",
+        _CLAUSES + " All *advertising materials mentioning features or use of this software must display the "
+        "following *acknowledgement: This product includes software developed by the organization." + _NO_ENDORSEMENT),
+    # The opening that all these licenses share does not tell which one it is.
+    "BSD": (_OPENING,),
     "BSL-1.0": ("Distributed under the *Boost Software License, Version *1.0.",),
     **_creative_commons(),
     "CC0-1.0": ("Released under *CC0 *1.0.",),
@@ -91,6 +98,16 @@ NOTICES = {
     ),
     "Zlib": ("Released under the *zlib License.",),
 }
+
+
+def short_forms(name: str) -> list[str]:
+    """Tags and phrases that state a license by its identifier."""
+    names = [name, f"{name}-only", f"{name}-or-later"] if "GPL" in name else [name]
+    forms = [f"*SPDX-License-Identifier: *{x}" for x in names] + [f"*{x} *licensed." for x in names]
+    # Before a mere word, such as MIT, "license" says too little.
+    return forms + [f"*License: *{x}" for x in names if any(map(str.isdigit, x))]
+
+
 LEAST_COVERAGE = 0.8
 _EDGES = ".,;:!?\"'()[]{}<>#*$%&|"
 
@@ -161,7 +178,7 @@ def notice_finder(least: float = LEAST_COVERAGE):
     """Function from a text to its notices: (license, coverage, first word, end word)."""
     notices = []
     for name, texts in NOTICES.items():
-        for words in map(str.split, texts):
+        for words in map(str.split, [*texts, *short_forms(name)]):
             notices.append((name, [_plain(w) for w in words], {i for i, w in enumerate(words) if w[0] == "*"}))
     vocabulary = {w for _, words, _ in notices for w in words}
     plain = WordTable(_plain)

@@ -116,6 +116,13 @@ def test_licenses_are_told_apart():
         "Released under the ISC License.": "ISC", "Released under the BSD 2-Clause License.": "BSD-2-Clause",
     }.items():
         assert names(text) == [name]
+    for text, name in {
+        "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "License: GPL-3.0-or-later": "GPL-3.0",
+        "This project is MIT licensed.": "MIT", licenses.NOTICES["BSD-4-Clause"][1].replace("*", ""): "BSD-4-Clause",
+        licenses.NOTICES["BSD"][0]: "BSD",
+    }.items():
+        assert names(text) == [name]
+    assert names("A license to MIT students") == []
     assert names("Released under the Example License.") == names("Licensed under CC BY 9.0.") == []
     for name, notices in licenses.NOTICES.items():
         for notice in notices:
