@@ -108,6 +108,25 @@ def test_vector_links_equal_brute_force(spark):
     assert vector_duplicates.near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_vectors_are_dealt_once_for_each_piece(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(60, 16)).astype("float32")
+    vectors = np.r_[base, np.repeat(base[:20], 6, 0) + rng.normal(scale=0.08, size=(120, 16)).astype("float32")]
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = unit @ unit.T >= 0.98
+    np.fill_diagonal(links, False)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<float>, label int")
+    dealt, deal = [], vector_duplicates.meetings
+    monkeypatch.setattr(vector_duplicates, "meetings", lambda rows: dealt.append(deal(rows)) or dealt[-1])
+    for piece, pieces in ((vector_duplicates.PIECE, 1), (60, 3)):
+        monkeypatch.setattr(vector_duplicates, "PIECE", piece)
+        found = vector_duplicates.near_duplicate_vectors(table).collect()
+        assert {r.vec_id: r.n_links for r in found} == dict(enumerate(links.sum(1).tolist()))
+        assert {r.vec_id: r.component_id for r in found} == _components(range(180), np.argwhere(links).tolist())
+        assert dealt[-1].count() == pieces * 180
+
+
 def test_vector_blocks_find_all_links_with_few_cosines():
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     table = pd.read_parquet(f"{folder}/embeddings.parquet").dropna()
