@@ -13,6 +13,7 @@ from stockroom.operators import inventory
 from stockroom.operators.sales import status_figures
 from stockroom.sources import tables
 from stockroom.sources.sinks import RunFolder
+from stockroom.sources.tables import shuffled_into
 
 SPLITS = ["month", "category", "client_type", "state"]
 #: What is counted once, by its id, and the columns that may differ between lines of one id.
@@ -70,20 +71,21 @@ def sales_cube(spark: SparkSession, data_dir: str, *, out_dir: str | None = None
              .fillna("uncategorised", ["category"]).fillna("unspecified", ["client_type", "state"]))
     run = RunFolder(spark, "sales_cube", out_dir)
     ids = [column for column, _ in COUNTED.values()]
-    # Every figure comes from these rows, fewer than the lines.
-    cells = run.write(lines.groupBy("tenant_code", *SPLITS, *ids).agg(
-        F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue")), "cells")
-
-    group = ["tenant_code", *SPLITS]
-    sums = cells.groupBy(*group).agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
-    parts = _every_split(sums, SPLITS)
-    for name, (column, free) in COUNTED.items():
-        once = _every_split(cells.select(*group, column).distinct(), free).distinct()
-        counts = once.groupBy(*group).agg(F.count("*").alias(name))
-        parts = parts.unionByName(_every_split(counts, [c for c in SPLITS if c not in free]), allowMissingColumns=True)
-    cube = parts.groupBy(*group).agg(*(F.sum(c).cast("bigint").alias(c) for c in (*COUNTED, "units")),
-                                     F.sum("revenue").cast("decimal(25,2)").alias("revenue"))
-    return run.write(cube, "sales_cube")
+    with shuffled_into(spark, t.parts("invoice_lines", "invoices")):
+        # Every figure comes from these rows, fewer than the lines.
+        cells = run.write(lines.groupBy("tenant_code", *SPLITS, *ids).agg(
+            F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue")), "cells")
+
+        group = ["tenant_code", *SPLITS]
+        sums = cells.groupBy(*group).agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+        parts = _every_split(sums, SPLITS)
+        for name, (column, free) in COUNTED.items():
+            once = _every_split(cells.select(*group, column).distinct(), free).distinct()
+            counts = once.groupBy(*group).agg(F.count("*").alias(name))
+            parts = parts.unionByName(_every_split(counts, [c for c in SPLITS if c not in free]), allowMissingColumns=True)
+        cube = parts.groupBy(*group).agg(*(F.sum(c).cast("bigint").alias(c) for c in (*COUNTED, "units")),
+                                         F.sum("revenue").cast("decimal(25,2)").alias("revenue"))
+        return run.write(cube, "sales_cube")
 
 
 def daily_sales(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
