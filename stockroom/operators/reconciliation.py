@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockroom.functions import clock
 from stockroom.functions.exprs import MONEY, eq
 from stockroom.sources import tables
+from stockroom.sources.tables import only_active
 
 
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,14 +21,19 @@ def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = tables(spark, data_dir)
     zero = lambda c: F.coalesce(c, F.lit(0))
-    lines = t.scoped("invoice_lines").select(
-        "tenant_code", "sale_id", "product_id", F.col("quantity").alias("sold"), F.lit(0).alias("issued"),
-        "line_total")
-    issues = t.scoped("inventory_movements", where=F.col("reference_type") == "venta").select(
-        "tenant_code", F.col("reference_id").alias("sale_id"), "product_id", F.lit(0).alias("sold"),
-        (-F.col("quantity")).alias("issued"), F.lit(None).cast("decimal(15,2)").alias("line_total"))
-    by_product = lines.unionByName(issues).filter(F.col("sale_id").isNotNull()).groupBy(
-        "tenant_code", "sale_id", "product_id").agg(
+    lines = only_active(t.raw("invoice_lines"), t).select(
+        "tenant_code", "id", "sale_id", "product_id", F.col("quantity").alias("sold"), F.lit(0).alias("issued"),
+        "line_total", F.lit("line").alias("kind"))
+    issues = only_active(t.raw("inventory_movements").filter(F.col("reference_type") == "venta"), t).select(
+        "tenant_code", "id", F.col("reference_id").alias("sale_id"), "product_id", F.lit(0).alias("sold"),
+        (-F.col("quantity")).alias("issued"), F.lit(None).cast("decimal(15,2)").alias("line_total"),
+        F.lit("issue").alias("kind"))
+    # Everything about a sale meets in one shuffle, also copies of its rows.
+    by_sale_id = (t.parts("invoice_lines", "inventory_movements", "invoices"), "tenant_code", "sale_id")
+    rows = lines.unionByName(issues).filter(F.col("sale_id").isNotNull()).repartition(*by_sale_id)
+    if not t.distinct:
+        rows = rows.dropDuplicates(["tenant_code", "sale_id", "kind", "id"])
+    by_product = rows.groupBy("tenant_code", "sale_id", "product_id").agg(
         *(zero(F.sum(c)).alias(c) for c in ("sold", "issued", "line_total")))
     by_sale = by_product.groupBy("tenant_code", "sale_id").agg(
         F.sum("sold").alias("units_sold"), F.sum("issued").alias("units_issued"),
@@ -35,7 +41,7 @@ def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = t.scoped("invoices").select(
         "tenant_code", F.col("id").alias("sale_id"), "sale_number", "subtotal",
         (zero(F.col("total_amount")) - (zero(F.col("subtotal")) + zero(F.col("tax_amount"))
-                                        - zero(F.col("discount_amount")))).alias("_gap"))
+                                        - zero(F.col("discount_amount")))).alias("_gap")).repartition(*by_sale_id)
     compared = headers.join(by_sale, ["tenant_code", "sale_id"], "full").select(
         "tenant_code", "sale_id", "sale_number", zero(F.col("_gap")).cast(MONEY).alias("header_gap"),
         (zero(F.col("subtotal")) - zero(F.col("_lines"))).cast(MONEY).alias("lines_gap"),

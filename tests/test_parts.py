@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import sys
 
 import pytest
 
 from conftest import data_root
+from stockroom.operators.reconciliation import sales_reconciliation
 from stockroom.plans import summaries
 from stockroom.sources import tables
 
@@ -21,6 +23,13 @@ def stored(spark, monkeypatch):
     return found
 
 
+def test_sales_meet_their_lines_and_issues_in_many_parts(spark, stored):
+    parts = stored.parts("invoice_lines", "inventory_movements", "invoices")
+    assert parts > 12 > int(spark.conf.get(PARTS))
+    plan = sales_reconciliation(spark, stored)._jdf.queryExecution().executedPlan().toString()
+    assert {int(n) for n in re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan)} == {parts}
+
+
 def test_sales_cube_is_summed_in_many_parts(spark, stored, monkeypatch, tmp_path):
     used, before, write = [], spark.conf.get(PARTS), summaries.RunFolder.write
     monkeypatch.setattr(summaries.RunFolder, "write", lambda *args: used.append(int(spark.conf.get(PARTS))) or write(*args))
