@@ -127,6 +127,28 @@ def test_sales_post_vat_example(spark, make_tables):
     assert (row.subtotal, row.tax_amount, row.total_amount) == (D("25.00"), D("4.00"), D("29.00"))
 
 
+def test_posting_reads_stored_orders_once(spark, make_tables, monkeypatch):
+    order = dict(tenant_code="acme", received_at=T0, client_id=1, sale_date=T0, details=[(1, 2, None), (1, 1, D("7.00"))])
+    root = make_tables(products=[dict(tenant_code="acme", id=1, current_stock=9)],
+                       buyers=[dict(tenant_code="acme", id=1)],
+                       inventory_movements=[dict(tenant_code="acme", id=40, product_id=1, movement_type="entrada", quantity=9)],
+                       order_requests=[order | dict(seq=n, sale_number=f"N-{n}") for n in (1, 2, 2)])
+    written, write = {}, ledger.RunFolder.write
+
+    def kept(run, df, name, **options):
+        reads = any("order_requests" in file for file in df.inputFiles())
+        written[name] = reads, write(run, df, name, **options)
+        return written[name][1]
+
+    monkeypatch.setattr(ledger.RunFolder, "write", kept)
+    ledger.sales_post(spark, root)
+    assert [name for name, (reads, _) in written.items() if reads] == ["orders"]
+    moves = written["ledger_append"][1].orderBy("id").collect()
+    assert [(m.id, m.quantity, m.new_stock) for m in moves] == [(41, -2, 7), (42, -1, 6), (43, -2, 4), (44, -1, 3)]
+    assert [r.id for r in written["lines_append"][1].orderBy("id").collect()] == [1, 2, 3, 4]
+    assert written["products"][1].first().current_stock == 3
+
+
 def test_legacy_movements(spark, make_tables):
     products = [dict(tenant_code="acme", id=1, current_stock=10),
                 dict(tenant_code="acme", id=2, current_stock=10, active=False)]
