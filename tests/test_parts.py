@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import re
 import sys
+from decimal import Decimal
 
 import pytest
 
-from conftest import data_root
 from stockroom.operators.reconciliation import sales_reconciliation
 from stockroom.plans import summaries
 from stockroom.sources import tables
@@ -17,10 +16,12 @@ PARTS = "spark.sql.shuffle.partitions"
 
 
 @pytest.fixture
-def stored(spark, monkeypatch):
-    found = tables(spark, os.path.join(data_root(), "sf0.001"))
-    monkeypatch.setattr(sys.modules["stockroom.sources.tables"], "TASK_ROWS", found.raw("invoice_lines").count() // 12)
-    return found
+def stored(spark, make_tables, monkeypatch):
+    lines = [dict(tenant_code="acme", id=i, sale_id=i // 3, product_id=i % 5, quantity=1, unit_price=Decimal(1), line_total=Decimal(1))
+             for i in range(120)]
+    root = make_tables(invoice_lines=lines, invoices=[dict(tenant_code="acme", id=i) for i in range(40)])
+    monkeypatch.setattr(sys.modules["stockroom.sources.tables"], "TASK_ROWS", 10)
+    return tables(spark, root)
 
 
 def test_sales_meet_their_lines_and_issues_in_many_parts(spark, stored):
