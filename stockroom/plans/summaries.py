Sales cube: count ids by sorting them, not by hashing copies of each row

Symptom: sales_cube spilled to disk when tasks had little memory.
Evidence: to count ids once in every subtotal, each row was copied up to eight times and the copies were hashed before and after a shuffle; lines were also hashed by sale and product, though few share both. Over 13.3 million lines with 3 GB for 8 tasks, 2236 MB were spilled and a task held up to 361 MB.
Fix: rows of an id meet in one task and are sorted there, so the first row of each part stands for it and copies go straight into the counts. Lines are written as they are, without summing them first.
Effect: at 1 GB of input CPU 1772 -> 1193 s, shuffle 4.87 -> 3.08 GB, spill 1.09 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 48 -> 25 s, peak JVM execution memory of a task 1024 -> 740 MB; at 6 GB of input CPU 7407 -> 4544 s, shuffle 28.90 -> 19.14 GB, spill 25.59 -> 2.06 GB, read 2.64 -> 2.55 GB, longest task 114 -> 36 s, peak JVM execution memory of a task 2047 -> 1779 MB; with hot keys, at 1 GB of input CPU 1064 -> 985 s, shuffle 4.21 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.45 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 991 -> 672 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,14 +45,42 @@ def _named(column: str, missing: str):
     return F.when(F.col(column) != "", F.col(column)).otherwise(missing).alias(column)
 
 
+def _split(by: list[str], some: list[str]):
+    """Values of ``by`` where a row is split by ``some`` of them; the others are NULL."""
+    return F.struct(*(F.when(F.lit(c in some), F.col(c)).alias(c) for c in by))
+
+
 def _every_split(df: DataFrame, by: list[str]) -> DataFrame:
     """Each row once for every choice of columns of ``by`` to split by; the others are NULL."""
-    chosen = [set(c) for n in range(len(by) + 1) for c in combinations(by, n)]
-    splits = F.array(*(F.struct(*(F.when(F.lit(c in some), F.col(c)).alias(c) for c in by)) for some in chosen))
+    splits = F.array(*(_split(by, some) for n in range(len(by) + 1) for some in combinations(by, n)))
     rest = [c for c in df.columns if c not in by]
     return df.select(*rest, F.explode(splits).alias("_split")).select(*rest, "_split.*")
 
 
+def _split_once(rows: DataFrame, column: str, free: list[str]) -> DataFrame:
+    """Distinct rows split in every way by up to three ``free`` columns, each id of ``column`` once in each part.
+
+    All rows of an id meet in one task; they are no more than the combinations of values that it has.
+    Sorted there, the first row of each part stands for it, so split rows are neither kept in memory nor shuffled.
+    """
+    rest = [c for c in rows.columns if c not in free]
+    key = [column, *(c for c in rest if c != column)]  # ids first, as they tell most rows apart when sorting
+    rows = rows.repartition("tenant_code", column)  # all sorts read this one shuffle
+    found, seen = [], set()
+    for start in range(len(free)):
+        # One sort serves every choice that begins with this column and takes the others in turn.
+        turn = free[start:] + free[:start]
+        splits = []
+        for n in range(len(turn) + 1):
+            if frozenset(turn[:n]) not in seen:
+                seen.add(frozenset(turn[:n]))
+                part = Window.partitionBy(*key, *turn[:n]).orderBy(*(turn[n:] or [column]))
+                splits.append(F.when(F.row_number().over(part) == 1, _split(free, turn[:n])))
+        found.append(rows.select(*rest, F.array(*splits).alias("_splits")))
+    return reduce(DataFrame.unionByName, found).select(*rest, F.explode("_splits").alias("_split")).where(
+        "_split is not null").select(*rest, "_split.*")
+
+
 def sales_cube(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write sales figures by month, category, client type and state, with every subtotal.
 
@@ -72,15 +101,15 @@ def sales_cube(spark: SparkSession, data_dir: str, *, out_dir: str | None = None
     run = RunFolder(spark, "sales_cube", out_dir)
     ids = [column for column, _ in COUNTED.values()]
     with shuffled_into(spark, t.parts("invoice_lines", "invoices")):
-        # Every figure comes from these rows, fewer than the lines.
-        cells = run.write(lines.groupBy("tenant_code", *SPLITS, *ids).agg(
-            F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue")), "cells")
+        # Every figure comes from these rows.  Few lines share a sale and product, so summing them would only take memory.
+        cells = run.write(lines.select("tenant_code", *SPLITS, *ids, F.col("quantity").alias("units"),
+                                       F.col("line_total").alias("revenue")), "cells")
 
         group = ["tenant_code", *SPLITS]
         sums = cells.groupBy(*group).agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
         parts = _every_split(sums, SPLITS)
         for name, (column, free) in COUNTED.items():
-            once = _every_split(cells.select(*group, column).distinct(), free).distinct()
+            once = _split_once(cells.select(*group, column).distinct(), column, free)
             counts = once.groupBy(*group).agg(F.count("*").alias(name))
             parts = parts.unionByName(_every_split(counts, [c for c in SPLITS if c not in free]), allowMissingColumns=True)
         cube = parts.groupBy(*group).agg(*(F.sum(c).cast("bigint").alias(c) for c in (*COUNTED, "units")),

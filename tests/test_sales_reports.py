@@ -6,6 +6,7 @@ import os
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal as D
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -80,6 +81,20 @@ def test_cube_counts_ids_once_in_every_subtotal(spark, make_tables):
     assert rows[None, None, "mayorista", "Jalisco"] == (2, 1, 2, 8, D(8))
 
 
+def test_ids_are_split_in_one_shuffle_without_keeping_split_rows(spark):
+    rng = random.Random(8)
+    names, free = ["tenant_code", "month", "category", "client_type", "state", "product_id"], ["month", "client_type", "state"]
+    rows = {("acme", rng.choice([1, 2, None]), rng.choice("xy"), rng.choice("ab"), rng.choice("cde"), rng.choice([1, 2, 3, None]))
+            for _ in range(90)}
+    df = spark.createDataFrame(list(rows), "tenant_code string, month int, category string, client_type string, state string, product_id bigint")
+    split = summaries._split_once(df, "product_id", free).select(*names)
+    want = {tuple(v if c not in free or c in some else None for c, v in zip(names, r, strict=True)) + (tuple(some),)
+            for r in rows for n in range(4) for some in combinations(free, n)}
+    assert sorted((tuple(r) for r in split.collect()), key=str) == sorted((w[:-1] for w in want), key=str)
+    plan = split._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan and "Aggregate" not in plan
+
+
 def test_spikes_need_four_weeks_before_and_late_lines_correct_them(spark, make_tables, tmp_path):
     def lines(start, units):
         return [dict(tenant_code="acme", id=start + i, sale_id=1, product_id=1, quantity=n, created_at=T0 + timedelta(weeks=w, days=2))
