@@ -52,18 +52,23 @@ def movement_list(
     offset: int = 0,
 ) -> DataFrame:
     """Filtered stock ledger with product details, newest first."""
-    return _movements(
-        spark, data_dir, product_id, movement_type, reference_type, date_from, date_to,
-        limit, offset,
-    ).select(
+    columns = [
         "tenant_code", "id", "product_id", "sku", "name", "movement_type", "quantity",
         "previous_stock", "new_stock", "cost_per_unit", "reference_type", "reference_id",
-        "created_at", "rank",
-    )
+        "created_at",
+    ]
+    return _movements(
+        spark, data_dir, columns, product_id, movement_type, reference_type, date_from, date_to,
+        limit, offset,
+    ).select(*columns, "rank")
 
 
-def _movements(spark, data_dir, product_id=None, movement_type=None, reference_type=None,
+def _movements(spark, data_dir, columns, product_id=None, movement_type=None, reference_type=None,
                date_from=None, date_to=None, limit=None, offset=0) -> DataFrame:
+    """The given columns of the filtered ledger with its products, and ``rank``.
+
+    Ranking writes its rows, so columns dropped only after it would be read, shuffled and written.
+    """
     cond = clock.day_range("created_at", date_from, date_to)
     if product_id is not None:
         cond = cond & (F.col("product_id") == product_id)
@@ -75,7 +80,7 @@ def _movements(spark, data_dir, product_id=None, movement_type=None, reference_t
     products = tables(spark, data_dir).scoped("products").select(
         "tenant_code", F.col("id").alias("product_id"), "sku", "name"
     )
-    df = df.join(products, ["tenant_code", "product_id"])
+    df = df.join(products, ["tenant_code", "product_id"]).select(*columns)
     return top_k(
         df, ["tenant_code"], [F.col("created_at").desc(), F.col("id").desc()], limit, offset
     )
@@ -105,7 +110,11 @@ def _document_number(spark, data_dir, df: DataFrame) -> DataFrame:
 
 def movement_valued(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Ledger rows with absolute quantity, value and source document number."""
-    df = _document_number(spark, data_dir, _movements(spark, data_dir, **filters))
+    columns = [
+        "tenant_code", "id", "product_id", "name", "movement_type", "quantity", "cost_per_unit",
+        "reference_type", "reference_id", "created_at",
+    ]
+    df = _document_number(spark, data_dir, _movements(spark, data_dir, columns, **filters))
     return df.select(
         "tenant_code", "id", "product_id", "name", "movement_type", "quantity",
         "abs_quantity", "cost_per_unit", "total_value", "reference_type", "reference_id",

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from conftest import data_root
+from stockroom.functions import ranking
 from stockroom.operators import clients, inventory, products, rules, sales
 from stockroom.plans import dashboards
 
@@ -35,3 +36,14 @@ def test_date_window_reaches_scan(spark):
     df = inventory.high_movement_products(spark, os.path.join(data_root(), "sf0.001"))
     plan = _plan(df)
     assert "GreaterThanOrEqual(created_at" in plan
+
+
+@pytest.mark.parametrize(("query", "unused"), [
+    (inventory.movement_list, {"notes"}),
+    (inventory.movement_valued, {"notes", "previous_stock", "new_stock", "sku"}),
+])
+def test_ranked_rows_hold_only_columns_of_the_list(spark, monkeypatch, query, unused):
+    ranked, pinned = [], ranking.pinned
+    monkeypatch.setattr(ranking, "pinned", lambda df: ranked.append(set(df.columns)) or pinned(df))
+    query(spark, os.path.join(data_root(), "sf0.001"))
+    assert len(ranked) == 1 and not unused & ranked[0]
